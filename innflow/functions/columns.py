@@ -50,7 +50,7 @@ def month_key(d: str | Column) -> Column:
 def strict_date(text: str | Column) -> Column:
     """Parse ``yyyy-MM-dd`` text; null for anything else."""
     c = col(text)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
