@@ -466,16 +466,6 @@ def double_bookings(reservations: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clashes"), F.min("b.checkin").alias("first_clash")))
 
 
-def confirmation_body(name, reservation_id, checkin, checkout, room_type, guests, total):
-    """Plain-text confirmation naming the booking's values."""
-    return F.format_string(
-        "Olá %s, sua reserva %s foi confirmada: check-in %s, check-out %s, quarto %s, "
-        "%s hóspede(s), valor total $%s.",
-        F.coalesce(name, F.lit("")), reservation_id, checkin.cast("string"),
-        checkout.cast("string"), room_type, guests.cast("string"),
-        F.coalesce(total.cast("string"), F.lit("-")))
-
-
 # ------------------------------------------------ reference SQL (DuckDB)
 
 ROUTE_REQUESTS_SQL = r"""
