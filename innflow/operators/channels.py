@@ -477,3 +477,37 @@ SELECT event_id, json_extract_string(j, '$.reservation_id') AS reservation_id,
   NULL::VARCHAR AS bed_type
 FROM g
 """
+
+
+# ------------------------------------------------- saved channel responses
+
+def read_channel_bookings(responses: DataFrame, start, end) -> DataFrame:
+    """Bookings listed in saved booking-list responses, as canonical channel
+    reservation fields, with check-in in ``[start, end]``.
+
+    ``responses`` has ``channel``, ``property_id`` and ``body`` (the response
+    JSON with a ``bookings`` list of hostelworld-shaped bookings).  A missing
+    or null list contributes no rows.
+    """
+    listed = responses.select(
+        "channel", "property_id",
+        F.explode(F.from_json("body", "bookings array<string>")["bookings"]).alias("booking"))
+    as_webhooks = listed.select(
+        F.lit(None).cast("long").alias("event_id"), F.lit("hostelworld").alias("channel"),
+        F.col("channel").alias("source_channel"), "property_id",
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.concat(F.lit('{"booking":'), F.col("booking"), F.lit("}")).alias("body"))
+    n = normalize_webhooks(as_webhooks)
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    return (n.where(F.col("parsed") & F.col("checkin").between(lo, hi))
+            .select(F.col("source_channel").alias("channel"), "property_id", *CANONICAL))
+
+
+def read_channel_room_types(responses: DataFrame) -> DataFrame:
+    """One row per property, channel and room type from saved room-type responses
+    (a ``roomTypes`` list of ``{id, name}``); a missing list is empty."""
+    types = F.from_json("body", "roomTypes array<struct<id:string,name:string>>")["roomTypes"]
+    return (responses.select("channel", "property_id", F.inline(types))
+            .select("property_id", "channel", F.col("id").alias("room_type_id"),
+                    F.col("name").alias("room_type"))
+            .dropDuplicates(["property_id", "channel", "room_type_id"]))
