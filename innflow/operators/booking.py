@@ -281,34 +281,66 @@ def quote_stays(routed: DataFrame, prices: dict[str, int] | None = None) -> Data
 
 ADMISSION_SCHEMA = "request_id string, room_id string"
 
+# Order of the admission stream: one (property, room type) group after
+# another, requests by arrival inside a group, rooms ascending per request.
+ADMISSION_ORDER = ("property_id", "room_type", "received_at", "request_id", "room_id")
 
-def _allocate_in_order(pdf):
-    """Sequential allocation inside one (property, room type) group.
 
-    Rows are (request, free candidate room) pairs.  Requests are taken in
-    arrival order; each gets its smallest candidate room that no earlier
-    admitted request of the group overlaps.  Admitted intervals per room are
-    kept sorted, so each test is a binary search.
+def _admit_in_order(batches):
+    """Sequential allocation over a sorted stream of (request, free room) pairs.
+
+    Rows arrive ordered by :data:`ADMISSION_ORDER`.  Each request takes its
+    first candidate room that no earlier admitted request of the group
+    overlaps.  The only state is the admitted stays of the current group, kept
+    per room as sorted, disjoint ``(lo, hi)`` day spans, so memory grows with
+    rooms times calendar days, not with the number of requests; a request's
+    rows may span Arrow batches.
     """
     import bisect
 
     import pandas as pd
 
-    pdf = pdf.sort_values(["received_at", "request_id", "room_id"])
+    group = None
     booked: dict[str, list[tuple[int, int]]] = {}
-    out_ids, out_rooms = [], []
-    for request_id, grp in pdf.groupby(["received_at", "request_id"], sort=False):
-        lo, hi = int(grp["lo"].iloc[0]), int(grp["hi"].iloc[0])
-        for room in grp["room_id"]:
+    current, decided = None, False
+    for pdf in batches:
+        out_ids, out_rooms = [], []
+        rows = zip(pdf["property_id"].to_numpy(), pdf["room_type"].to_numpy(),
+                   pdf["request_id"].to_numpy(), pdf["room_id"].to_numpy(),
+                   pdf["lo"].to_numpy(), pdf["hi"].to_numpy())
+        for prop, room_type, request_id, room, lo, hi in rows:
+            if (prop, room_type) != group:
+                group, booked, current = (prop, room_type), {}, None
+            if request_id != current:
+                current, decided = request_id, False
+            if decided:
+                continue
             spans = booked.setdefault(room, [])
             i = bisect.bisect_left(spans, (hi, -1))
             if i > 0 and spans[i - 1][1] > lo:
                 continue
-            spans.insert(i, (lo, hi))
-            out_ids.append(request_id[1])
+            spans.insert(i, (int(lo), int(hi)))
+            out_ids.append(request_id)
             out_rooms.append(room)
-            break
-    return pd.DataFrame({"request_id": out_ids, "room_id": out_rooms})
+            decided = True
+        yield pd.DataFrame({"request_id": pd.Series(out_ids, dtype=object),
+                            "room_id": pd.Series(out_rooms, dtype=object)})
+
+
+def allocate_rooms(pairs: DataFrame) -> DataFrame:
+    """``(request_id, room_id)`` for the admitted requests among free candidate pairs.
+
+    ``pairs`` holds ``property_id, room_type, request_id, received_at,
+    room_id, lo, hi`` (stay bounds as day numbers).  The pairs are hash
+    partitioned by group and sorted inside each partition with Spark's
+    spilling sort, then swept by :func:`_admit_in_order` through Arrow
+    batches.  Groups are independent and run in parallel; a single busy
+    group is one sequential task, as arrival-order admission requires, but
+    it is streamed rather than held in memory.
+    """
+    ordered = (pairs.repartition("property_id", "room_type")
+               .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in ADMISSION_ORDER]))
+    return ordered.mapInPandas(_admit_in_order, ADMISSION_SCHEMA)
 
 
 def admit_bookings(routed: DataFrame, rooms: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -317,9 +349,9 @@ def admit_bookings(routed: DataFrame, rooms: DataFrame, reservations: DataFrame)
     Rejection reasons: the first failing ``required`` check, else
     ``no_room``.  Rooms clashing with stored stays are removed in Spark
     (bucketed interval join); the order-dependent part, where an admitted
-    request blocks later ones, runs per ``(property_id, room type)`` group as
-    a pandas sweep over candidate pairs.  Admitted rows carry the room and
-    the price of :func:`price_stays`.
+    request blocks later ones, is the sorted sweep of
+    :func:`allocate_rooms`.  Admitted rows carry the room and the price of
+    :func:`price_stays`.
     """
     creates = routed.where(F.col("route") == "create").withColumn(
         "reason", reject_reason("required"))
@@ -330,8 +362,7 @@ def admit_bookings(routed: DataFrame, rooms: DataFrame, reservations: DataFrame)
                       ["request_id", "room_id"], "left_anti")
     pairs = free.select("property_id", "room_type", "request_id", "received_at", "room_id",
                         F.unix_date("req_in").alias("lo"), F.unix_date("req_out").alias("hi"))
-    admitted = (pairs.groupBy("property_id", "room_type")
-                .applyInPandas(_allocate_in_order, ADMISSION_SCHEMA))
+    admitted = allocate_rooms(pairs)
     rates = first_room_rates(rooms)
     n = nights(strict_date("checkin"), strict_date("checkout"))
     return (creates.join(admitted, "request_id", "left")
