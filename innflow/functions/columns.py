@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions.rules import BLOCKING_STATUSES
@@ -47,6 +47,19 @@ def month_key(d: str | Column) -> Column:
     return F.date_format(col(d), "yyyy-MM")
 
 
+def with_evaluated_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    The optimizer pushes later filters below projections by substituting each
+    alias with its expression, so an expensive value (a JSON parse) referenced
+    by several predicates would be recomputed for every reference.  Producing
+    the value from a one-element generator keeps it a single evaluation:
+    predicates on generated columns are not pushed below the generator.  A
+    null value still yields its row.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def strict_date(text: str | Column) -> Column:
     """Parse ``yyyy-MM-dd`` text; null for anything else."""
     c = col(text)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innflow.functions import rules
-from innflow.functions.columns import is_blocking, nights, strict_date
+from innflow.functions.columns import is_blocking, nights, strict_date, with_evaluated_once
 
 ACTIONS = {
     "criar_reserva": "create",
@@ -44,12 +44,14 @@ def route_requests(log: DataFrame) -> DataFrame:
     ``route`` is create/search/list/cancel for the four known actions,
     ``unknown`` for anything else and ``error`` for unparsable requests.
     """
-    event = F.try_parse_json("event")
+    base = log.select("request_id", "client", "received_at", "property_id", "event")
+    event = F.col("_e")
     inner = F.try_variant_get(event, "$.body", "string")
-    body = F.when(inner.isNull(), event).otherwise(F.try_parse_json(inner))
-    parsed = log.select(
-        "request_id", "client", "received_at", "property_id",
-        F.when(event.isNull(), F.lit(None)).otherwise(body).alias("_b"))
+    body = F.when(event.isNull(), F.lit(None)).when(inner.isNull(), event).otherwise(
+        F.try_parse_json(inner))
+    # Each parse runs once per row, however many later filters read its fields.
+    parsed = with_evaluated_once(
+        with_evaluated_once(base, "_e", F.try_parse_json("event")), "_b", body)
     b = F.col("_b")
 
     def text(path):
@@ -57,9 +59,8 @@ def route_requests(log: DataFrame) -> DataFrame:
 
     guests_type = F.schema_of_variant(F.variant_get(b, "$.num_hospedes", "variant"))
     whole = guests_type.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$")
-    route = F.lit("unknown")
-    for action, name in reversed(list(ACTIONS.items())):
-        route = F.when(text("action") == action, F.lit(name)).otherwise(route)
+    routes = F.create_map(*[F.lit(x) for pair in ACTIONS.items() for x in pair])
+    route = F.coalesce(routes[text("action")], F.lit("unknown"))
     ok = b.isNotNull()
     return parsed.select(
         "request_id", "client", "received_at", "property_id",

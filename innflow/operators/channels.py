@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions import rules
-from innflow.functions.columns import empty_to, month_key
+from innflow.functions.columns import empty_to, month_key, with_evaluated_once
 from innflow.functions.hmac import hmac_sha256_hex, padded_keys
 
 CANONICAL = ("reservation_id", "guest_name", "guest_email", "guest_phone", "checkin", "checkout",
@@ -135,8 +135,7 @@ def normalize_webhooks(webhooks: DataFrame) -> DataFrame:
     present) and ``version_ts`` (body timestamp for hostelworld, receipt time
     for booking).  Other channels get null fields.
     """
-    v = F.try_parse_json("body")
-    df = webhooks.withColumn("_v", v)
+    df = with_evaluated_once(webhooks, "_v", F.try_parse_json("body"))
     v = F.col("_v")
     bk, hw = _booking_fields(v), _hostelworld_fields(v)
     is_hw = F.col("channel") == "hostelworld"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from innflow.functions import rules
+from innflow.functions.columns import with_evaluated_once
 from innflow.operators import channels, reports
 from innflow.sources.tables import stream_table
 from innflow.streaming import chat_state
@@ -95,11 +96,12 @@ def read_chat_sessions(spark: SparkSession, out: str) -> DataFrame:
 def decode_reservation_events(events: DataFrame) -> DataFrame:
     """``nova_reserva`` messages whose ``data`` string parses, with the fields
     the daily counts need; other messages are dropped."""
-    body = F.try_parse_json("body")
+    parsed = with_evaluated_once(events.select("message_id", "sent_at", "body"), "_v",
+                                 F.try_parse_json("body"))
+    body = F.col("_v")
     data = F.try_parse_json(F.try_variant_get(body, "$.data", "string"))
-    decoded = events.select(
-        "message_id", "sent_at",
-        F.try_variant_get(body, "$.tipo", "string").alias("tipo"), data.alias("d"))
+    decoded = with_evaluated_once(parsed, "d", data).select(
+        "message_id", "sent_at", F.try_variant_get(body, "$.tipo", "string").alias("tipo"), "d")
     d = F.col("d")
     return (decoded.where((F.col("tipo") == "nova_reserva") & d.isNotNull())
             .select("message_id", "sent_at",
