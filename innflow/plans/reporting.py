@@ -69,7 +69,9 @@ def consolidated_report(spark: SparkSession, root: str, as_of: dt.date | None =
     KPIs, room types, months, weekdays, tiers, retention, top guests, a
     forecast (fitted on ``history_days`` of history), insights and alerts."""
     as_of = as_of or latest_checkin(spark, root)
-    win = _window(spark, root, as_of, rules.REPORT_LOOKBACK_DAYS)
+    # A dozen sections read the same month of stays: materialise it once in
+    # the shared checkpoint folder instead of scanning the table per section.
+    win = _window(spark, root, as_of, rules.REPORT_LOOKBACK_DAYS).checkpoint()
     kpis = _kpis_all_properties(spark, root, win)
     value = guests.guest_value(win)
     occ = stays.occupancy_by_room_type(win)
