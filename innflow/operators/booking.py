@@ -471,31 +471,86 @@ def monthly_occupancy_rate(inventory: DataFrame) -> DataFrame:
             .withColumn("occupancy_rate", F.col("occupied") / F.col("room_nights")))
 
 
-def double_bookings(reservations: DataFrame) -> DataFrame:
+# Days per block of the double-booking sweep: a room's history is cut into
+# blocks that are swept in parallel and stitched with per-block totals.
+SWEEP_BLOCK_DAYS = 28
+
+# Event kinds of the sweep, in the order they sort on the same day: a stay's
+# checkout probe (stays starting that day do not start before it), checkouts,
+# check-ins, then a stay's check-in probe (stays ending that day are over and
+# stays starting that day have begun).
+PROBE_OUT, END, START, PROBE_IN = 0, 1, 2, 3
+
+
+def double_bookings(reservations: DataFrame, block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
     """Blocking stays that overlap another blocking stay of the same room.
 
-    Each stay is cut into the weeks it covers; pairs are formed only within a
-    room-week and each clashing pair is kept once, in the week of its first
-    shared night.  Per stay: number of clashing stays and their earliest check-in.
+    Per stay ``a``: ``clashes = #{b: b.in < a.out} - #{b: b.out <= a.in} - 1``
+    (every stay ending by ``a.in`` also starts before ``a.out``, and ``a``
+    counts itself once).  The first clash is the smallest check-in among
+    stays still open after ``a.in`` when another stay was already open then,
+    else the next check-in after ``a.in``.
+
+    Both come from one sorted stream of check-in, checkout and probe events
+    per room, with no pairs of stays formed: running counts and minima are
+    taken inside ``(room, block)`` partitions and completed with prefix and
+    suffix totals over the room's blocks, so a busy room is split by time
+    across tasks.
     """
+    room = ["property_id", "room_id"]
     st = (reservations.where(is_blocking("status") & F.col("room_id").isNotNull()
                              & (F.col("checkout") > F.col("checkin")))
-          .select("reservation_id", "property_id", "room_id", "checkin", "checkout"))
-    bucketed = st.select("*", _weeks(F.col("checkin"), F.date_sub("checkout", 1)).alias("week"))
-    a = bucketed.alias("a")
-    b = bucketed.alias("b")
-    pairs = a.join(b, (F.col("a.property_id") == F.col("b.property_id"))
-                   & (F.col("a.room_id") == F.col("b.room_id"))
-                   & (F.col("a.week") == F.col("b.week"))
-                   & (F.col("a.reservation_id") != F.col("b.reservation_id"))
-                   & (F.col("a.checkin") < F.col("b.checkout"))
-                   & (F.col("b.checkin") < F.col("a.checkout")), "inner")
-    first_shared = F.floor(F.unix_date(F.greatest("a.checkin", "b.checkin")) / WEEK_DAYS)
-    return (pairs.where(F.col("a.week") == first_shared)
-            .groupBy(F.col("a.reservation_id").alias("reservation_id"),
-                     F.col("a.property_id").alias("property_id"),
-                     F.col("a.room_id").alias("room_id"))
-            .agg(F.count(F.lit(1)).alias("clashes"), F.min("b.checkin").alias("first_clash")))
+          .select("reservation_id", *room, F.unix_date("checkin").alias("lo"),
+                  F.unix_date("checkout").alias("hi")))
+    events = st.select("reservation_id", *room, "lo", F.inline(F.array(
+        *[F.struct(F.lit(kind).alias("kind"), F.col(day).alias("day"))
+          for kind, day in ((PROBE_OUT, "hi"), (END, "hi"), (START, "lo"), (PROBE_IN, "lo"))])))
+    events = events.withColumn("block", F.floor(F.col("day") / block_days))
+    is_start, is_end = F.col("kind") == START, F.col("kind") == END
+    start_day = F.when(is_start, F.col("day"))
+    end_lo = F.when(is_end, F.col("lo"))
+
+    blocks = events.groupBy(*room, "block").agg(
+        F.count_if(is_start).alias("b_starts"), F.count_if(is_end).alias("b_ends"),
+        F.min(start_day).alias("b_first_start"), F.min(end_lo).alias("b_min_end_lo"))
+    earlier = Window.partitionBy(*room).orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*room).orderBy(F.col("block").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *room, "block",
+        F.coalesce(F.sum("b_starts").over(earlier), F.lit(0)).alias("starts_before"),
+        F.coalesce(F.sum("b_ends").over(earlier), F.lit(0)).alias("ends_before"),
+        F.min("b_first_start").over(later).alias("later_first_start"),
+        F.min("b_min_end_lo").over(later).alias("later_min_end_lo"))
+
+    part = [*room, "block"]
+    upto = Window.partitionBy(*part).orderBy("day", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy(*part).orderBy(F.col("day").desc(), F.col("kind").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    probes = (events.select(
+        "reservation_id", *part, "kind",
+        F.sum(is_start.cast("long")).over(upto).alias("starts"),
+        F.sum(is_end.cast("long")).over(upto).alias("ends"),
+        F.min(start_day).over(after).alias("next_start"),
+        F.min(end_lo).over(after).alias("open_min_lo"))
+        .where(F.col("kind").isin(PROBE_OUT, PROBE_IN))
+        .join(offsets, part, "left"))
+    out_probe, in_probe = F.col("kind") == PROBE_OUT, F.col("kind") == PROBE_IN
+    starts = F.col("starts_before") + F.col("starts")
+    per_stay = probes.groupBy("reservation_id", *room).agg(
+        F.max(F.when(out_probe, starts)).alias("started_before_out"),
+        F.max(F.when(in_probe, F.col("ends_before") + F.col("ends"))).alias("ended_by_in"),
+        F.max(F.when(in_probe, starts)).alias("started_by_in"),
+        F.max(F.when(in_probe, F.coalesce("next_start", "later_first_start"))).alias("next_in"),
+        F.max(F.when(in_probe, F.least("open_min_lo", "later_min_end_lo"))).alias("open_lo"))
+    clashes = F.col("started_before_out") - F.col("ended_by_in") - 1
+    open_at_in = F.col("started_by_in") - F.col("ended_by_in") - 1
+    first = F.when(open_at_in > 0, F.col("open_lo")).otherwise(F.col("next_in"))
+    return (per_stay.where(clashes > 0)
+            .select("reservation_id", *room, clashes.cast("long").alias("clashes"),
+                    F.date_from_unix_date(first.cast("int")).alias("first_clash")))
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

@@ -173,3 +173,39 @@ def test_double_bookings_equals_pairwise_scan(spark):
     got = {r["reservation_id"]: (r["clashes"], r["first_clash"])
            for r in booking.double_bookings(res).collect()}
     assert got == expected
+
+
+def brute_force_clashes(stays):
+    out = {}
+    for a in stays:
+        clash = [b for b in stays if b[0] != a[0] and (b[1], b[2]) == (a[1], a[2])
+                 and a[3] < b[4] and b[3] < a[4]]
+        if clash:
+            out[a[0]] = (len(clash), min(b[3] for b in clash))
+    return out
+
+
+@pytest.mark.parametrize("seed,block_days", [(1, 1), (2, 3), (3, 28), (4, 2)])
+def test_double_bookings_dense_room_any_block_size(spark, seed, block_days):
+    import random
+    rnd = random.Random(seed)
+    base = dt.date(2024, 1, 1)
+    stays = []
+    for i in range(120):
+        room = rnd.choice(["dorm", "dorm", "dorm", "r2", "r3"])
+        start = base + dt.timedelta(days=rnd.randint(0, 40))
+        stays.append((f"s{i}", "p", room, start, start + dt.timedelta(days=rnd.randint(1, 6))))
+    # back-to-back and identical stays, and rows that never block
+    stays += [("t1", "p", "r9", base, base + dt.timedelta(days=2)),
+              ("t2", "p", "r9", base + dt.timedelta(days=2), base + dt.timedelta(days=3)),
+              ("t3", "p", "r8", base, base + dt.timedelta(days=2)),
+              ("t4", "p", "r8", base, base + dt.timedelta(days=2))]
+    rows = [(i, p, r, a, b, " Confirmada ") for i, p, r, a, b in stays]
+    rows += [("x1", "p", "dorm", base, base + dt.timedelta(days=90), "cancelada"),
+             ("x2", "p", None, base, base + dt.timedelta(days=90), "confirmada"),
+             ("x3", "p", "dorm", base + dt.timedelta(days=5), base, "confirmada")]
+    df = spark.createDataFrame(rows, "reservation_id string, property_id string, room_id string, "
+                                     "checkin date, checkout date, status string")
+    got = {r["reservation_id"]: (r["clashes"], r["first_clash"])
+           for r in booking.double_bookings(df, block_days=block_days).collect()}
+    assert got == brute_force_clashes(stays)
