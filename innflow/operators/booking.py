@@ -2,10 +2,10 @@
 pricing, admission in arrival order, guest upserts, listings, cancellations,
 room-night inventory and double-booking audits.
 
-Interval overlap between requested and stored stays is evaluated as an
-equi-join on ``(property_id, room_id, week)``: both sides are cut into the
-7-day buckets they touch, so a busy room compares only the stays of the same
-week instead of its whole history.
+Interval overlap (a requested or stored stay against the stored stays of
+its room) is counted by a sorted event sweep per room and time block, never
+by pairing stays, so its cost grows with the number of stays and requests
+even when one room holds many overlapping bookings.
 """
 
 from __future__ import annotations
@@ -183,16 +183,30 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame, any_type_words=("todo
 
 def taken_pairs(candidates: DataFrame, stays: DataFrame) -> DataFrame:
     """Distinct ``(request_id, room_id)`` whose room has a stored stay with
-    ``checkin < requested checkout`` and ``checkout > requested checkin``."""
+    ``checkin < requested checkout`` and ``checkout > requested checkin``.
+
+    Ordinary stays (checkout after check-in) are counted against each
+    candidate by :func:`overlap_sweep`, without pairing requests and stays.
+    Stays whose checkout is not after their check-in break the counting
+    identity and are matched by an equi-join on the weeks they span.
+    """
+    room = ["property_id", "room_id"]
+    probes = candidates.select(F.col("request_id").alias("probe_id"), *room,
+                               F.unix_date("req_in").alias("lo"),
+                               F.unix_date("req_out").alias("hi"))
+    ordinary = stays.where(F.col("checkout") > F.col("checkin")).select(
+        *room, F.unix_date("checkin").alias("lo"), F.unix_date("checkout").alias("hi"))
+    swept = (overlap_sweep(ordinary, probes, room).where(F.col("overlaps") > 0)
+             .select(F.col("probe_id").alias("request_id"), "room_id"))
     cand = candidates.select("request_id", "property_id", "room_id", "req_in", "req_out",
                              _weeks(F.col("req_in"), F.col("req_out")).alias("week"))
-    st = stays.select("property_id", "room_id", F.col("checkin").alias("s_in"),
-                      F.col("checkout").alias("s_out"),
-                      _weeks(F.least("checkin", "checkout"),
-                             F.greatest("checkin", "checkout")).alias("week"))
-    hits = cand.join(st, ["property_id", "room_id", "week"], "inner").where(
+    st = (stays.where(F.col("checkout") <= F.col("checkin"))
+          .select("property_id", "room_id", F.col("checkin").alias("s_in"),
+                  F.col("checkout").alias("s_out"),
+                  _weeks(F.col("checkout"), F.col("checkin")).alias("week")))
+    reversed_hits = cand.join(st, ["property_id", "room_id", "week"], "inner").where(
         (F.col("s_in") < F.col("req_out")) & (F.col("s_out") > F.col("req_in")))
-    return hits.select("request_id", "room_id").distinct()
+    return swept.unionByName(reversed_hits.select("request_id", "room_id")).distinct()
 
 
 def find_conflicts(routed: DataFrame, rooms: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -471,66 +485,72 @@ def monthly_occupancy_rate(inventory: DataFrame) -> DataFrame:
             .withColumn("occupancy_rate", F.col("occupied") / F.col("room_nights")))
 
 
-# Days per block of the double-booking sweep: a room's history is cut into
-# blocks that are swept in parallel and stitched with per-block totals.
+# Days per block of the overlap sweep: a room's history is cut into blocks
+# that are swept in parallel and stitched with per-block totals.
 SWEEP_BLOCK_DAYS = 28
 
-# Event kinds of the sweep, in the order they sort on the same day: a stay's
-# checkout probe (stays starting that day do not start before it), checkouts,
-# check-ins, then a stay's check-in probe (stays ending that day are over and
-# stays starting that day have begun).
+# Event kinds of the sweep, in the order they sort on the same day: a probe's
+# end (stays starting that day do not start before it), stay checkouts, stay
+# check-ins, then a probe's start (stays ending that day are over and stays
+# starting that day have begun).
 PROBE_OUT, END, START, PROBE_IN = 0, 1, 2, 3
 
 
-def double_bookings(reservations: DataFrame, block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
-    """Blocking stays that overlap another blocking stay of the same room.
-
-    Per stay ``a``: ``clashes = #{b: b.in < a.out} - #{b: b.out <= a.in} - 1``
-    (every stay ending by ``a.in`` also starts before ``a.out``, and ``a``
-    counts itself once).  The first clash is the smallest check-in among
-    stays still open after ``a.in`` when another stay was already open then,
-    else the next check-in after ``a.in``.
-
-    Both come from one sorted stream of check-in, checkout and probe events
-    per room, with no pairs of stays formed: running counts and minima are
-    taken inside ``(room, block)`` partitions and completed with prefix and
-    suffix totals over the room's blocks, so a busy room is split by time
-    across tasks.
+def overlap_sweep(stays: DataFrame, probes: DataFrame, keys: Sequence[str],
+                  block_days: int = SWEEP_BLOCK_DAYS, self_count: int = 0) -> DataFrame:
+    """For each probe interval, the stays of the same ``keys`` that overlap it.
+
+    ``stays`` has ``keys, lo, hi`` and ``probes`` has ``keys, probe_id, lo,
+    hi``, all day numbers with ``lo < hi``.  Returns ``keys, probe_id,
+    overlaps, first_lo``: the number of stays with ``lo < probe.hi`` and
+    ``hi > probe.lo``, less ``self_count`` (1 when the probes are the stays
+    themselves), and the smallest ``lo`` among them.
+
+    No pairs are formed.  ``overlaps = #{lo < p.hi} - #{hi <= p.lo}`` (a stay
+    over by ``p.lo`` also began before ``p.hi``).  The first overlapping stay
+    is the earliest-starting stay still open after ``p.lo`` when one was open
+    at ``p.lo``, else the next stay to start after ``p.lo``.  Running counts
+    and minima come from one sorted stream of events per ``(keys, block)``,
+    completed by prefix and suffix totals over the key's blocks, so a busy
+    room is split across tasks by time.
     """
-    room = ["property_id", "room_id"]
-    st = (reservations.where(is_blocking("status") & F.col("room_id").isNotNull()
-                             & (F.col("checkout") > F.col("checkin")))
-          .select("reservation_id", *room, F.unix_date("checkin").alias("lo"),
-                  F.unix_date("checkout").alias("hi")))
-    events = st.select("reservation_id", *room, "lo", F.inline(F.array(
-        *[F.struct(F.lit(kind).alias("kind"), F.col(day).alias("day"))
-          for kind, day in ((PROBE_OUT, "hi"), (END, "hi"), (START, "lo"), (PROBE_IN, "lo"))])))
-    events = events.withColumn("block", F.floor(F.col("day") / block_days))
+    keys = list(keys)
+    pid = probes.schema["probe_id"].dataType.simpleString()
+
+    def events_of(df, probe_id, val, kinds):
+        return df.select(*keys, probe_id.alias("probe_id"), val.alias("val"), F.inline(F.array(
+            *[F.struct(F.lit(kind).alias("kind"), F.col(day).alias("day"))
+              for kind, day in kinds])))
+
+    events = (events_of(stays, F.lit(None).cast(pid), F.col("lo"), ((END, "hi"), (START, "lo")))
+              .unionByName(events_of(probes, F.col("probe_id"), F.lit(None).cast("int"),
+                                     ((PROBE_OUT, "hi"), (PROBE_IN, "lo"))))
+              .withColumn("block", F.floor(F.col("day") / block_days)))
     is_start, is_end = F.col("kind") == START, F.col("kind") == END
     start_day = F.when(is_start, F.col("day"))
-    end_lo = F.when(is_end, F.col("lo"))
+    end_lo = F.when(is_end, F.col("val"))
 
-    blocks = events.groupBy(*room, "block").agg(
+    blocks = events.groupBy(*keys, "block").agg(
         F.count_if(is_start).alias("b_starts"), F.count_if(is_end).alias("b_ends"),
         F.min(start_day).alias("b_first_start"), F.min(end_lo).alias("b_min_end_lo"))
-    earlier = Window.partitionBy(*room).orderBy("block").rowsBetween(
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*room).orderBy(F.col("block").desc()).rowsBetween(
+    later = Window.partitionBy(*keys).orderBy(F.col("block").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        *room, "block",
+        *keys, "block",
         F.coalesce(F.sum("b_starts").over(earlier), F.lit(0)).alias("starts_before"),
         F.coalesce(F.sum("b_ends").over(earlier), F.lit(0)).alias("ends_before"),
         F.min("b_first_start").over(later).alias("later_first_start"),
         F.min("b_min_end_lo").over(later).alias("later_min_end_lo"))
 
-    part = [*room, "block"]
+    part = [*keys, "block"]
     upto = Window.partitionBy(*part).orderBy("day", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     after = Window.partitionBy(*part).orderBy(F.col("day").desc(), F.col("kind").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    probes = (events.select(
-        "reservation_id", *part, "kind",
+    probed = (events.select(
+        "probe_id", *part, "kind",
         F.sum(is_start.cast("long")).over(upto).alias("starts"),
         F.sum(is_end.cast("long")).over(upto).alias("ends"),
         F.min(start_day).over(after).alias("next_start"),
@@ -539,18 +559,38 @@ def double_bookings(reservations: DataFrame, block_days: int = SWEEP_BLOCK_DAYS)
         .join(offsets, part, "left"))
     out_probe, in_probe = F.col("kind") == PROBE_OUT, F.col("kind") == PROBE_IN
     starts = F.col("starts_before") + F.col("starts")
-    per_stay = probes.groupBy("reservation_id", *room).agg(
+    per_probe = probed.groupBy(*keys, "probe_id").agg(
         F.max(F.when(out_probe, starts)).alias("started_before_out"),
         F.max(F.when(in_probe, F.col("ends_before") + F.col("ends"))).alias("ended_by_in"),
         F.max(F.when(in_probe, starts)).alias("started_by_in"),
         F.max(F.when(in_probe, F.coalesce("next_start", "later_first_start"))).alias("next_in"),
         F.max(F.when(in_probe, F.least("open_min_lo", "later_min_end_lo"))).alias("open_lo"))
-    clashes = F.col("started_before_out") - F.col("ended_by_in") - 1
-    open_at_in = F.col("started_by_in") - F.col("ended_by_in") - 1
-    first = F.when(open_at_in > 0, F.col("open_lo")).otherwise(F.col("next_in"))
-    return (per_stay.where(clashes > 0)
-            .select("reservation_id", *room, clashes.cast("long").alias("clashes"),
-                    F.date_from_unix_date(first.cast("int")).alias("first_clash")))
+    overlaps = F.col("started_before_out") - F.col("ended_by_in") - self_count
+    open_at_in = F.col("started_by_in") - F.col("ended_by_in") - self_count
+    first = F.when(overlaps > 0, F.when(open_at_in > 0, F.col("open_lo"))
+                   .otherwise(F.col("next_in")))
+    return per_probe.select(*keys, "probe_id", overlaps.cast("long").alias("overlaps"),
+                            first.cast("int").alias("first_lo"))
+
+
+def double_bookings(reservations: DataFrame, block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
+    """Blocking stays that overlap another blocking stay of the same room: per
+    stay, the number of such stays and their earliest check-in.
+
+    Each stay probes the stays of its own room through :func:`overlap_sweep`
+    (counting itself once), so no pairs of stays are formed and a dormitory
+    with many overlapping bookings costs a sort rather than a square.
+    """
+    room = ["property_id", "room_id"]
+    st = (reservations.where(is_blocking("status") & F.col("room_id").isNotNull()
+                             & (F.col("checkout") > F.col("checkin")))
+          .select(F.col("reservation_id").alias("probe_id"), *room,
+                  F.unix_date("checkin").alias("lo"), F.unix_date("checkout").alias("hi")))
+    swept = overlap_sweep(st.drop("probe_id"), st, room, block_days, self_count=1)
+    return (swept.where(F.col("overlaps") > 0)
+            .select(F.col("probe_id").alias("reservation_id"), *room,
+                    F.col("overlaps").alias("clashes"),
+                    F.date_from_unix_date("first_lo").alias("first_clash")))
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

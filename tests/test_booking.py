@@ -209,3 +209,32 @@ def test_double_bookings_dense_room_any_block_size(spark, seed, block_days):
     got = {r["reservation_id"]: (r["clashes"], r["first_clash"])
            for r in booking.double_bookings(df, block_days=block_days).collect()}
     assert got == brute_force_clashes(stays)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_taken_pairs_equals_brute_force(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    base = dt.date(2024, 3, 1)
+    def day(n):
+        return base + dt.timedelta(days=n)
+    rooms = ["dorm", "r2", "r3"]
+    stays = []
+    for _ in range(150):
+        a = rnd.randint(0, 60)
+        stays.append(("p", rnd.choice(rooms), day(a), day(a + rnd.randint(1, 5))))
+    # a zero-night and two reversed stays still block when they straddle a request
+    stays += [("p", "r2", day(10), day(10)), ("p", "r3", day(20), day(15)),
+              ("p", "dorm", day(70), day(64))]
+    cands = []
+    for i in range(200):
+        a = rnd.randint(-5, 75)
+        cands.append((f"q{i}", "p", rnd.choice(rooms), day(a), day(a + rnd.randint(1, 8))))
+    st = spark.createDataFrame(stays, "property_id string, room_id string, checkin date, "
+                                      "checkout date")
+    cd = spark.createDataFrame(cands, "request_id string, property_id string, room_id string, "
+                                      "req_in date, req_out date")
+    got = {tuple(r) for r in booking.taken_pairs(cd, st).collect()}
+    expected = {(q, r) for q, p, r, qi, qo in cands
+                for sp, sr, si, so in stays if (sp, sr) == (p, r) and si < qo and so > qi}
+    assert got == expected
