@@ -147,6 +147,17 @@ def dated_requests(routed: DataFrame, routes: Sequence[str]) -> DataFrame:
             .where(F.col("req_out") > F.col("req_in")))
 
 
+# Days per block of the overlap sweep: a room's history is cut into blocks
+# that are swept in parallel and stitched with per-block totals.
+SWEEP_BLOCK_DAYS = 28
+
+# Event kinds of the sweep, in the order they sort on the same day: a probe's
+# end (stays starting that day do not start before it), stay checkouts, stay
+# check-ins, then a probe's start (stays ending that day are over and stays
+# starting that day have begun).
+PROBE_OUT, END, START, PROBE_IN = 0, 1, 2, 3
+
+
 # ----------------------------------------------------------- availability
 
 def _weeks(lo, hi):
@@ -181,32 +192,43 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame, any_type_words=("todo
     return typed.unionByName(untyped)
 
 
-def taken_pairs(candidates: DataFrame, stays: DataFrame) -> DataFrame:
+def taken_pairs(candidates: DataFrame, stays: DataFrame,
+                block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
     """Distinct ``(request_id, room_id)`` whose room has a stored stay with
     ``checkin < requested checkout`` and ``checkout > requested checkin``.
 
-    Ordinary stays (checkout after check-in) are counted against each
-    candidate by :func:`overlap_sweep`, without pairing requests and stays.
-    Stays whose checkout is not after their check-in break the counting
-    identity and are matched by an equi-join on the weeks they span.
+    A room is taken for ``[in, out)`` exactly when the latest checkout among
+    its stays checking in before ``out`` is after ``in``.  Stays (at their
+    check-in) and candidates (at their checkout) form one stream per room and
+    time block; a running maximum of checkouts, completed by the maxima of
+    earlier blocks, answers every candidate in one pass without pairing
+    requests and stays.  This holds for any stored dates, reversed ones too.
     """
     room = ["property_id", "room_id"]
-    probes = candidates.select(F.col("request_id").alias("probe_id"), *room,
-                               F.unix_date("req_in").alias("lo"),
-                               F.unix_date("req_out").alias("hi"))
-    ordinary = stays.where(F.col("checkout") > F.col("checkin")).select(
-        *room, F.unix_date("checkin").alias("lo"), F.unix_date("checkout").alias("hi"))
-    swept = (overlap_sweep(ordinary, probes, room).where(F.col("overlaps") > 0)
-             .select(F.col("probe_id").alias("request_id"), "room_id"))
-    cand = candidates.select("request_id", "property_id", "room_id", "req_in", "req_out",
-                             _weeks(F.col("req_in"), F.col("req_out")).alias("week"))
-    st = (stays.where(F.col("checkout") <= F.col("checkin"))
-          .select("property_id", "room_id", F.col("checkin").alias("s_in"),
-                  F.col("checkout").alias("s_out"),
-                  _weeks(F.col("checkout"), F.col("checkin")).alias("week")))
-    reversed_hits = cand.join(st, ["property_id", "room_id", "week"], "inner").where(
-        (F.col("s_in") < F.col("req_out")) & (F.col("s_out") > F.col("req_in")))
-    return swept.unionByName(reversed_hits.select("request_id", "room_id")).distinct()
+    probes = candidates.select("request_id", *room, F.lit(PROBE_OUT).alias("kind"),
+                               F.unix_date("req_out").alias("day"),
+                               F.unix_date("req_in").alias("val"))
+    events = (stays.where(F.col("checkin").isNotNull() & F.col("checkout").isNotNull())
+              .select(F.lit(None).cast("string").alias("request_id"), *room,
+                      F.lit(START).alias("kind"), F.unix_date("checkin").alias("day"),
+                      F.unix_date("checkout").alias("val"))
+              .unionByName(probes)
+              .withColumn("block", F.floor(F.col("day") / block_days)))
+    is_start = F.col("kind") == START
+    part = [*room, "block"]
+    earlier = Window.partitionBy(*room).orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    latest_before = (events.groupBy(*part)
+                     .agg(F.max(F.when(is_start, F.col("val"))).alias("b_max"))
+                     .select(*part, F.max("b_max").over(earlier).alias("max_before")))
+    upto = Window.partitionBy(*part).orderBy("day", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    probed = (events.select("request_id", *part, "kind", "val",
+                            F.max(F.when(is_start, F.col("val"))).over(upto).alias("max_here"))
+              .where(F.col("kind") == PROBE_OUT)
+              .join(latest_before, part, "left"))
+    latest = F.greatest("max_here", "max_before")
+    return probed.where(latest > F.col("val")).select("request_id", "room_id").distinct()
 
 
 def find_conflicts(routed: DataFrame, rooms: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -485,17 +507,6 @@ def monthly_occupancy_rate(inventory: DataFrame) -> DataFrame:
             .withColumn("occupancy_rate", F.col("occupied") / F.col("room_nights")))
 
 
-# Days per block of the overlap sweep: a room's history is cut into blocks
-# that are swept in parallel and stitched with per-block totals.
-SWEEP_BLOCK_DAYS = 28
-
-# Event kinds of the sweep, in the order they sort on the same day: a probe's
-# end (stays starting that day do not start before it), stay checkouts, stay
-# check-ins, then a probe's start (stays ending that day are over and stays
-# starting that day have begun).
-PROBE_OUT, END, START, PROBE_IN = 0, 1, 2, 3
-
-
 def overlap_sweep(stays: DataFrame, probes: DataFrame, keys: Sequence[str],
                   block_days: int = SWEEP_BLOCK_DAYS, self_count: int = 0) -> DataFrame:
     """For each probe interval, the stays of the same ``keys`` that overlap it.

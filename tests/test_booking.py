@@ -211,8 +211,8 @@ def test_double_bookings_dense_room_any_block_size(spark, seed, block_days):
     assert got == brute_force_clashes(stays)
 
 
-@pytest.mark.parametrize("seed", [5, 6])
-def test_taken_pairs_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,block_days", [(5, 28), (6, 1), (7, 3)])
+def test_taken_pairs_equals_brute_force(spark, seed, block_days):
     import random
     rnd = random.Random(seed)
     base = dt.date(2024, 3, 1)
@@ -234,7 +234,7 @@ def test_taken_pairs_equals_brute_force(spark, seed):
                                       "checkout date")
     cd = spark.createDataFrame(cands, "request_id string, property_id string, room_id string, "
                                       "req_in date, req_out date")
-    got = {tuple(r) for r in booking.taken_pairs(cd, st).collect()}
+    got = {tuple(r) for r in booking.taken_pairs(cd, st, block_days).collect()}
     expected = {(q, r) for q, p, r, qi, qo in cands
                 for sp, sr, si, so in stays if (sp, sr) == (p, r) and si < qo and so > qi}
     assert got == expected
