@@ -178,8 +178,12 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame, any_type_words=("todo
     room of the property when the type is absent or ``todos``.
 
     Written as two equi-joins (by type, and by property for untyped requests)
-    so neither becomes a nested loop.
+    so neither becomes a nested loop.  The requests are first hash
+    partitioned by their unique id: every branch and every later use of the
+    candidates then shares that one exchange, so the request log is parsed
+    once, and no property's traffic lands in a single task.
     """
+    requests = requests.repartition("request_id")
     room_cols = rooms.select("property_id", "room_id", F.col("room_type").alias("room_room_type"),
                              "capacity", "nightly_rate", "amenities")
     typed = requests.join(room_cols.withColumn("room_type", F.col("room_room_type")),
