@@ -122,7 +122,7 @@ def confirmation_outbox(spark: SparkSession, root: str, outbox: str | None = Non
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if lake.path_exists(spark, path) else None
+    return spark.read.parquet(path) if lake.is_written(spark, path) else None
 
 
 # ---------------------------------------------------------------- lake jobs
