@@ -136,8 +136,15 @@ def read_daily_bookings(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------- rate limits
 
 def rate_limit_counts(requests: DataFrame, limit: int = rules.RATE_LIMIT,
-                      window: str = rules.RATE_WINDOW) -> DataFrame:
-    """Requests per client and epoch-aligned window, kept when over ``limit``."""
+                      window: str = rules.RATE_WINDOW, late_after: str | None = None) -> DataFrame:
+    """Requests per client and epoch-aligned window, kept when over ``limit``.
+
+    Without ``late_after`` every window stays open, so requests arriving
+    arbitrarily late still count; a long-running stream can pass a delay
+    (for example ``"1 day"``) to let Spark drop the state of older windows.
+    """
+    if late_after:
+        requests = requests.withWatermark("received_at", late_after)
     return (requests.groupBy(F.window("received_at", window).alias("w"), "client")
             .agg(F.count(F.lit(1)).alias("requests"))
             .where(F.col("requests") > limit)
@@ -147,10 +154,12 @@ def rate_limit_counts(requests: DataFrame, limit: int = rules.RATE_LIMIT,
 
 
 def watch_rate_limits(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      limit: int = rules.RATE_LIMIT, max_files: int | None = None) -> None:
+                      limit: int = rules.RATE_LIMIT, max_files: int | None = None,
+                      late_after: str | None = None) -> None:
     """Report clients over the request limit; nothing is blocked."""
     reqs = _source(spark, source, "request_log", max_files)
-    run_until_caught_up(rate_limit_counts(reqs, limit), write_batch(out), checkpoint)
+    run_until_caught_up(rate_limit_counts(reqs, limit, late_after=late_after), write_batch(out),
+                        checkpoint)
 
 
 def read_rate_limit_breaches(spark: SparkSession, out: str) -> DataFrame:
