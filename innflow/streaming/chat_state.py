@@ -7,7 +7,9 @@ ten messages with the greatest turns.  Full history stays in the message table.
 
 from __future__ import annotations
 
+import bisect
 import json
+import math
 import sys
 
 from pyspark import cloudpickle
@@ -20,18 +22,26 @@ OUTPUT_SCHEMA = "session_id string, messages long, last_activity_us long, contex
 
 
 def _seen(ranges: list[list[int]], turn: int) -> bool:
-    return any(lo <= turn <= hi for lo, hi in ranges)
+    """Whether ``turn`` lies in one of the sorted, disjoint ``[lo, hi]`` ranges."""
+    i = bisect.bisect_right(ranges, [turn, math.inf]) - 1
+    return i >= 0 and ranges[i][0] <= turn <= ranges[i][1]
 
 
 def _add(ranges: list[list[int]], turn: int) -> list[list[int]]:
-    ranges = sorted(ranges + [[turn, turn]])
-    merged: list[list[int]] = []
-    for lo, hi in ranges:
-        if merged and lo <= merged[-1][1] + 1:
-            merged[-1][1] = max(merged[-1][1], hi)
-        else:
-            merged.append([lo, hi])
-    return merged
+    """Insert an unseen ``turn``, merging it with adjacent ranges (in place)."""
+    i = bisect.bisect_right(ranges, [turn, math.inf])
+    joins_left = i > 0 and ranges[i - 1][1] == turn - 1
+    joins_right = i < len(ranges) and ranges[i][0] == turn + 1
+    if joins_left and joins_right:
+        ranges[i - 1][1] = ranges[i][1]
+        del ranges[i]
+    elif joins_left:
+        ranges[i - 1][1] = turn
+    elif joins_right:
+        ranges[i][0] = turn
+    else:
+        ranges.insert(i, [turn, turn])
+    return ranges
 
 
 def make_state_function(keep: int):

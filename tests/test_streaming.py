@@ -112,3 +112,25 @@ def test_webhook_ingest_equals_batch_ledger(spark, work):
     expected = channels.channel_ledger(hooks, secrets)
     key = ["channel", "reservation_id"]
     assert rows(got.select(*expected.columns), key) == rows(expected, key)
+
+
+def test_seen_turn_ranges_match_a_set():
+    import random
+
+    from innflow.streaming.chat_state import _add, _seen
+    for seed in range(50):
+        rnd = random.Random(seed)
+        ranges, seen = [], set()
+        for _ in range(80):
+            turn = rnd.randint(0, 50)
+            assert _seen(ranges, turn) == (turn in seen)
+            if turn not in seen:
+                _add(ranges, turn)
+                seen.add(turn)
+        merged = []
+        for t in sorted(seen):
+            if merged and merged[-1][1] == t - 1:
+                merged[-1][1] = t
+            else:
+                merged.append([t, t])
+        assert ranges == merged
