@@ -227,3 +227,28 @@ def recommend_for_audience(audience: DataFrame, history: DataFrame) -> DataFrame
         F.when(known, F.col("activities")).otherwise(string_array(cs["activities"]))
         .alias("activities"),
     ))
+
+
+def _sql_list(values) -> str:
+    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
+
+
+_ACTIVITIES_SQL = (
+    f"list_concat(CASE WHEN mean_spend > {rules.PREMIUM_SPEND} "
+    f"THEN {_sql_list(rules.PREMIUM_ACTIVITIES)} ELSE []::VARCHAR[] END, "
+    f"CASE WHEN mean_guests > {rules.GROUP_SIZE} THEN {_sql_list(rules.GROUP_ACTIVITIES)} "
+    f"ELSE []::VARCHAR[] END, {_sql_list(rules.BASIC_ACTIVITIES)})[1:{rules.MAX_ACTIVITIES}]")
+
+SUGGEST_ACTIVITIES_SQL = "WITH p AS (" + GUEST_PROFILES_SQL + f""")
+SELECT property_id, guest_email, {_ACTIVITIES_SQL} AS activities FROM p
+"""
+
+RECOMMEND_OFFERS_SQL = "WITH p AS (" + GUEST_PROFILES_SQL + f""")
+SELECT property_id, guest_email, room_type, extras[1:{rules.MAX_SERVICES}] AS services,
+       {_sql_list(rules.MONTH_NAMES)}[fav_month] AS best_month,
+       CASE {" ".join(f"WHEN mean_spend > {t} THEN '{o}'" for t, o in rules.SPEND_OFFERS)}
+            ELSE '{rules.DEFAULT_OFFER}' END AS offer,
+       least({rules.LOYALTY_STEP} * stays, {rules.LOYALTY_CAP})::INTEGER AS loyalty_discount,
+       {_ACTIVITIES_SQL} AS activities
+FROM p
+"""
