@@ -138,3 +138,61 @@ def complaint_topics(negatives: DataFrame, topics=rules.COMPLAINT_TOPICS, k: int
             .select(*by, "rank", "topic", "points"))
 
 
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+def _sql_words(words: Iterable[str]) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in _with_plain_forms(words)) + "]"
+
+
+SCORE_SENTIMENT_SQL = f"""
+WITH t AS (
+  SELECT review_id, property_id, text,
+         regexp_extract_all(regexp_replace(lower(coalesce(text, '')), '\\p{{M}}', '', 'g'),
+                            '\\p{{L}}+') AS w
+  FROM reviews),
+c AS (
+  SELECT *, len(list_filter(w, lambda x: list_contains({_sql_words(POSITIVE_WORDS)}, x)))::DOUBLE AS p,
+         len(list_filter(w, lambda x: list_contains({_sql_words(NEGATIVE_WORDS)}, x)))::DOUBLE AS n
+  FROM t)
+SELECT review_id, property_id, text,
+       CASE WHEN p + n = 0 THEN 'NEUTRAL' WHEN p > 2 * n THEN 'POSITIVE'
+            WHEN n > 2 * p THEN 'NEGATIVE' ELSE 'MIXED' END AS label,
+       p / (p + n + {NEUTRAL_BIAS}) AS positive_score,
+       n / (p + n + {NEUTRAL_BIAS}) AS negative_score
+FROM c
+"""
+
+STRONG_NEGATIVE_REVIEWS_SQL = "WITH s AS (" + SCORE_SENTIMENT_SQL + f""")
+SELECT review_id, property_id, text, negative_score FROM s
+WHERE label = 'NEGATIVE' AND negative_score > {rules.STRONG_NEGATIVE_SCORE}
+"""
+
+SENTIMENT_SUMMARY_SQL = "WITH s AS (" + SCORE_SENTIMENT_SQL + f"""),
+a AS (
+  SELECT property_id, count(*) AS total,
+         count(*) FILTER (WHERE label = 'POSITIVE') AS positive,
+         count(*) FILTER (WHERE label = 'NEGATIVE') AS negative,
+         count(*) FILTER (WHERE label = 'NEUTRAL') AS neutral,
+         count(*) FILTER (WHERE label = 'MIXED') AS mixed,
+         avg(positive_score) AS mean_positive_score,
+         count(*) FILTER (WHERE label = 'NEGATIVE'
+                          AND negative_score > {rules.STRONG_NEGATIVE_SCORE}) AS strong_negatives
+  FROM s GROUP BY property_id)
+SELECT property_id, total, positive, negative, neutral, mixed,
+       100.0 * positive / total AS satisfaction_pct, mean_positive_score, strong_negatives,
+       CASE {" ".join(f"WHEN 100.0 * positive / total >= {m} THEN '{a}'"
+                      for m, a in rules.SATISFACTION_BANDS)}
+            ELSE '{rules.LOW_SATISFACTION_ACTION}' END AS action
+FROM a
+"""
+
+SENTIMENT_BY_MONTH_SQL = "WITH s AS (" + SCORE_SENTIMENT_SQL + """)
+SELECT r.property_id, strftime(r.created_at, '%Y-%m') AS month, count(*) AS total,
+       count(*) FILTER (WHERE s.label = 'POSITIVE') AS positive,
+       count(*) FILTER (WHERE s.label = 'NEGATIVE') AS negative,
+       100.0 * count(*) FILTER (WHERE s.label = 'POSITIVE') / count(*) AS satisfaction_pct
+FROM s JOIN reviews r USING (review_id)
+GROUP BY ALL
+"""
