@@ -510,3 +510,34 @@ def read_channel_room_types(responses: DataFrame) -> DataFrame:
             .select("property_id", "channel", F.col("id").alias("room_type_id"),
                     F.col("name").alias("room_type"))
             .dropDuplicates(["property_id", "channel", "room_type_id"]))
+
+# HMAC-SHA256 in DuckDB: the key (hashed when longer than the 64-byte block)
+# is zero-padded in hex, XORed byte by byte with the pads, and hashed twice.
+_PADDED_KEYS_SQL = """
+k AS (
+  SELECT channel, CASE WHEN octet_length(encode(secret)) > 64 THEN unhex(sha256(encode(secret)))
+                       ELSE encode(secret) END AS kb
+  FROM channel_secrets WHERE secret IS NOT NULL),
+kh AS (SELECT channel, rpad(hex(kb), 128, '0') AS khex FROM k),
+pads AS (
+  SELECT channel,
+    unhex(array_to_string(list_transform(range(64), lambda i: lpad(to_hex(xor(
+      ('0x' || substr(khex, 2 * i + 1, 2))::INTEGER, 54)), 2, '0')), '')) AS ipad,
+    unhex(array_to_string(list_transform(range(64), lambda i: lpad(to_hex(xor(
+      ('0x' || substr(khex, 2 * i + 1, 2))::INTEGER, 92)), 2, '0')), '')) AS opad
+  FROM kh)"""
+
+VERIFY_WEBHOOKS_SQL = "WITH" + _PADDED_KEYS_SQL + """
+SELECT w.event_id, w.channel,
+  CASE WHEN p.channel IS NULL THEN 'missing_secret'
+       WHEN w.signature IS NULL THEN 'missing_signature'
+       WHEN w.body IS NULL OR w.signature IS DISTINCT FROM
+            sha256(p.opad || unhex(sha256(p.ipad || encode(w.body)))) THEN 'bad_signature'
+  END IS NULL AS valid,
+  CASE WHEN p.channel IS NULL THEN 'missing_secret'
+       WHEN w.signature IS NULL THEN 'missing_signature'
+       WHEN w.body IS NULL OR w.signature IS DISTINCT FROM
+            sha256(p.opad || unhex(sha256(p.ipad || encode(w.body)))) THEN 'bad_signature'
+  END AS reason
+FROM webhooks w LEFT JOIN pads p USING (channel)
+"""
