@@ -541,3 +541,103 @@ SELECT w.event_id, w.channel,
   END AS reason
 FROM webhooks w LEFT JOIN pads p USING (channel)
 """
+
+
+def _status_sql(path: str, known: Sequence[str]) -> str:
+    values = ", ".join(f"'{s}'" for s in known)
+    return (f"CASE WHEN json_extract_string(j, '{path}') IN ({values}) "
+            f"THEN json_extract_string(j, '{path}') ELSE 'unknown' END")
+
+
+# Canonical fields of hostelworld bodies, as DuckDB expressions over ``j``.
+_HOSTELWORLD_FIELDS_SQL = f"""
+  json_extract_string(j, '$.booking.bookingId') AS reservation_id,
+  concat_ws(' ', json_extract_string(j, '$.booking.guest.firstName'),
+                 json_extract_string(j, '$.booking.guest.lastName')) AS guest_name,
+  json_extract_string(j, '$.booking.guest.email') AS guest_email,
+  coalesce(json_extract_string(j, '$.booking.guest.phone'), '') AS guest_phone,
+  TRY_CAST(json_extract_string(j, '$.booking.checkInDate') AS DATE) AS checkin,
+  TRY_CAST(json_extract_string(j, '$.booking.checkOutDate') AS DATE) AS checkout,
+  json_extract_string(j, '$.booking.roomType.id') AS room_id,
+  json_extract_string(j, '$.booking.roomType.name') AS room_type,
+  TRY_CAST(json_extract_string(j, '$.booking.totalAmount') AS DECIMAL(18,2)) AS total,
+  json_extract_string(j, '$.booking.currency') AS currency,
+  {_status_sql('$.booking.status', rules.HOSTELWORLD_STATUSES)} AS status,
+  TRY_CAST(json_extract_string(j, '$.booking.numberOfGuests') AS INTEGER) AS guests,
+  coalesce(json_extract_string(j, '$.booking.specialRequests'), '') AS notes,
+  TRY_CAST(json_extract_string(j, '$.booking.bookingDate') AS TIMESTAMPTZ) AS created_at,
+  'hostelworld' AS source,
+  coalesce(TRY_CAST(json_extract_string(j, '$.booking.commission') AS DECIMAL(18,2)), 0)
+    ::DECIMAL(18,2) AS commission,
+  coalesce(nullif(json_extract_string(j, '$.booking.paymentMethod'), ''),
+           '{rules.DEFAULT_PAYMENT_METHOD}') AS payment_method,
+  coalesce(nullif(json_extract_string(j, '$.booking.bedType'), ''),
+           '{rules.DEFAULT_BED_TYPE}') AS bed_type"""
+
+NORMALIZE_HOSTELWORLD_WEBHOOKS_SQL = f"""
+WITH w AS (SELECT event_id, body::JSON AS j FROM webhooks
+           WHERE channel = 'hostelworld' AND json_valid(body)),
+g AS (SELECT * FROM w WHERE json_type(j, '$.booking.guest') = 'OBJECT')
+SELECT event_id, {_HOSTELWORLD_FIELDS_SQL}
+FROM g
+"""
+
+# The canonical booking fields: the projection of the booking normalisation.
+_BOOKING_FIELDS_SQL = NORMALIZE_BOOKING_WEBHOOKS_SQL[
+    NORMALIZE_BOOKING_WEBHOOKS_SQL.rindex("SELECT event_id,") + len("SELECT event_id,"):
+    NORMALIZE_BOOKING_WEBHOOKS_SQL.rindex("FROM g")]
+
+CHANNEL_LEDGER_SQL = "WITH" + _PADDED_KEYS_SQL + f""",
+ok AS (
+  SELECT w.*, w.body::JSON AS j FROM webhooks w JOIN pads p USING (channel)
+  WHERE w.signature = sha256(p.opad || unhex(sha256(p.ipad || encode(w.body))))
+    AND json_valid(w.body)),
+n AS (
+  SELECT channel, property_id, event_id, received_at AS version_ts, {_BOOKING_FIELDS_SQL}
+  FROM ok WHERE channel = 'booking' AND json_type(j, '$.guest') = 'OBJECT'
+  UNION ALL
+  SELECT channel, property_id, event_id,
+         TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS version_ts,
+         {_HOSTELWORLD_FIELDS_SQL}
+  FROM ok WHERE channel = 'hostelworld' AND json_type(j, '$.booking.guest') = 'OBJECT'),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY channel, reservation_id
+                               ORDER BY version_ts DESC NULLS LAST, event_id DESC) AS rn
+  FROM n WHERE reservation_id IS NOT NULL)
+SELECT channel, reservation_id, property_id, status, guest_name, guest_email, checkin, checkout,
+       room_id, room_type, guests, total, currency, commission, payment_method, bed_type,
+       event_id
+FROM r WHERE rn = 1
+"""
+
+_CANONICAL_STATUS_SQL = """CASE lower(trim(status)) WHEN 'confirmada' THEN 'confirmed'
+       WHEN 'cancelada' THEN 'cancelled' ELSE lower(trim(status)) END"""
+
+_UNIFIED_WITH_COMMISSION_SQL = "WITH l AS (" + CHANNEL_LEDGER_SQL + f"""),
+u AS (
+  SELECT 'direct' AS channel, reservation_id, property_id, guest_email, checkin, checkout,
+         room_type, guests, total, NULL::VARCHAR AS currency, status,
+         0::DECIMAL(18,2) AS commission
+  FROM reservations
+  UNION ALL
+  SELECT channel, reservation_id, property_id, guest_email, checkin, checkout, room_type,
+         guests, total, currency, status, commission
+  FROM l)
+SELECT channel, reservation_id, property_id, guest_email, checkin, checkout, room_type, guests,
+       total, currency, {_CANONICAL_STATUS_SQL} AS status, commission
+FROM u"""
+
+UNIFY_RESERVATIONS_SQL = "WITH x AS (" + _UNIFIED_WITH_COMMISSION_SQL + """)
+SELECT channel, reservation_id, property_id, guest_email, checkin, checkout, room_type, guests,
+       total, currency, status FROM x
+"""
+
+CHANNEL_REVENUE_BY_MONTH_SQL = "WITH x AS (" + _UNIFIED_WITH_COMMISSION_SQL + """)
+SELECT property_id, channel, currency, strftime(checkin, '%Y-%m') AS checkin_month,
+       count(*) AS bookings, count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       coalesce(sum(total) FILTER (WHERE status IS DISTINCT FROM 'cancelled'), 0)
+         ::DECIMAL(28,2) AS revenue,
+       coalesce(sum(commission) FILTER (WHERE status IS DISTINCT FROM 'cancelled'), 0)
+         ::DECIMAL(28,2) AS commission
+FROM x GROUP BY ALL
+"""
