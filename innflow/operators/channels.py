@@ -641,3 +641,32 @@ SELECT property_id, channel, currency, strftime(checkin, '%Y-%m') AS checkin_mon
          ::DECIMAL(28,2) AS commission
 FROM x GROUP BY ALL
 """
+
+WEBHOOK_QUARANTINE_REPORT_SQL = "WITH" + _PADDED_KEYS_SQL + """,
+d AS (SELECT DISTINCT * FROM webhooks),
+c AS (
+  SELECT d.*, p.channel IS NOT NULL AS has_secret,
+         coalesce(d.signature = sha256(p.opad || unhex(sha256(p.ipad || encode(d.body)))),
+                  false) AS signature_ok,
+         coalesce(json_valid(d.body), false) AS parsed
+  FROM d LEFT JOIN pads p USING (channel)),
+j AS (SELECT *, CASE WHEN parsed THEN body::JSON END AS j FROM c),
+r AS (
+  SELECT channel, property_id, received_at::DATE AS day,
+    CASE WHEN NOT has_secret THEN 'missing_secret'
+         WHEN NOT signature_ok THEN 'bad_signature'
+         WHEN NOT parsed THEN 'bad_json'
+         WHEN coalesce(json_type(j, CASE WHEN channel = 'hostelworld' THEN '$.booking.guest'
+                                         ELSE '$.guest' END) = 'OBJECT', false) = false
+           THEN 'missing_guest'
+         WHEN (CASE channel WHEN 'booking' THEN json_extract_string(j, '$.reservation_id')
+                            WHEN 'hostelworld' THEN json_extract_string(j, '$.booking.bookingId')
+               END) IS NULL THEN 'missing_reservation_id' END AS reason
+  FROM j)
+SELECT channel, property_id, day, reason, count(*) AS rejected
+FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+QUEUE_TOTALS_SQL = "WITH s AS (" + SYNC_JOB_STATUS_SQL + """)
+SELECT queue, status, count(*) AS jobs FROM s GROUP BY ALL
+"""

@@ -210,3 +210,31 @@ def publish_events(spark: SparkSession, source: str, queue: str, checkpoint: str
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+RATE_LIMIT_BREACHES_SQL = f"""
+WITH b AS (
+  SELECT client, to_timestamp(floor(epoch(received_at) / 900) * 900) AS window_start
+  FROM request_log)
+SELECT client, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
+       count(*) AS requests, count(*) - {rules.RATE_LIMIT} AS excess
+FROM b GROUP BY ALL HAVING count(*) > {rules.RATE_LIMIT}
+"""
+
+DAILY_BOOKINGS_SQL = """
+WITH m AS (SELECT DISTINCT message_id, body FROM reservation_events WHERE json_valid(body)),
+t AS (SELECT message_id, json_extract_string(body::JSON, '$.tipo') AS tipo,
+             json_extract_string(body::JSON, '$.data') AS ds FROM m),
+d AS (SELECT message_id, ds::JSON AS dj FROM t WHERE tipo = 'nova_reserva' AND json_valid(ds)),
+k AS (
+  SELECT DISTINCT coalesce(json_extract_string(dj, '$.reserva_id'), 'message:' || message_id)
+           AS booking_key,
+         json_extract_string(dj, '$.property_id') AS property_id,
+         TRY_CAST(json_extract_string(dj, '$.data_criacao') AS TIMESTAMPTZ)::DATE AS day,
+         TRY_CAST(json_extract_string(dj, '$.valor_total') AS DECIMAL(18,2)) AS value
+  FROM d)
+SELECT property_id, day, count(*) AS bookings, coalesce(sum(value), 0)::DECIMAL(28,2) AS revenue
+FROM k GROUP BY ALL
+"""
