@@ -771,3 +771,19 @@ FROM b a JOIN b o ON o.property_id = a.property_id AND o.room_id = a.room_id
  AND o.reservation_id <> a.reservation_id AND a.checkin < o.checkout AND o.checkin < a.checkout
 GROUP BY ALL
 """
+
+SEARCH_AVAILABLE_ROOMS_SQL = ("WITH r AS (" + ROUTE_REQUESTS_SQL + ")," + _DATED + "," + _CANDIDATES
+                              + """,
+f AS (
+  SELECT c.request_id,
+         list_sort(list(struct_pack(room_id := m.room_id, room_type := m.room_type,
+                                    capacity := m.capacity, nightly_rate := m.nightly_rate,
+                                    amenities := m.amenities))) AS rooms
+  FROM c LEFT JOIN t USING (request_id, room_id)
+  JOIN rooms m ON m.property_id = c.property_id AND m.room_id = c.room_id
+  WHERE t.request_id IS NULL AND c.route = 'search'
+  GROUP BY c.request_id)
+SELECT q.request_id, coalesce(len(f.rooms), 0)::INTEGER AS rooms_found,
+       coalesce(f.rooms, []) AS rooms
+FROM q LEFT JOIN f USING (request_id) WHERE q.route = 'search'
+""")
