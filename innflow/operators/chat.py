@@ -73,3 +73,22 @@ c AS (SELECT session_id, turn, role,
       FROM m)
 SELECT session_id, turn, context FROM c WHERE role = 'user'
 """
+
+_ACTION_CASES = ", ".join(
+    "CASE WHEN " + " OR ".join(f"contains(lower(text), '{w}')" for w in words)
+    + f" THEN '{name}' END" for name, words in rules.ACTION_RULES)
+
+DETECT_ACTIONS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (session_id, turn) * FROM chat_messages),
+a AS (
+  SELECT session_id, turn, client_info,
+         list_filter([{_ACTION_CASES}], lambda x: x IS NOT NULL) AS acts
+  FROM m WHERE role = 'assistant'),
+u AS (
+  SELECT session_id, turn, client_info, unnest(acts) AS action,
+         generate_subscripts(acts, 1) AS seq
+  FROM a)
+SELECT session_id, turn, seq::INTEGER AS seq, action,
+       CASE WHEN action = 'redirect_booking' THEN client_info END AS client_info
+FROM u
+"""

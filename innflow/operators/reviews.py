@@ -196,3 +196,23 @@ SELECT r.property_id, strftime(r.created_at, '%Y-%m') AS month, count(*) AS tota
 FROM s JOIN reviews r USING (review_id)
 GROUP BY ALL
 """
+
+_TOPICS_VALUES = ", ".join(
+    f"('{name}', {i}, [{', '.join(repr(w) for w in words)}])"
+    for i, (name, words) in enumerate(rules.COMPLAINT_TOPICS))
+
+COMPLAINT_TOPICS_SQL = "WITH s AS (" + STRONG_NEGATIVE_REVIEWS_SQL + f"""),
+k(topic, pos, words) AS (VALUES {_TOPICS_VALUES}),
+h AS (
+  SELECT s.property_id, s.review_id, k.topic, k.pos,
+         len(list_filter(k.words, lambda w: contains(lower(s.text), w))) AS points
+  FROM s, k),
+a AS (
+  SELECT property_id, topic, pos, sum(points)::BIGINT AS points, min(review_id) AS first_review
+  FROM h WHERE points > 0 GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY property_id
+                               ORDER BY points DESC, first_review, pos) AS rank
+  FROM a)
+SELECT property_id, rank::INTEGER AS rank, topic, points FROM r WHERE rank <= 5
+"""
