@@ -3,8 +3,9 @@ reservation ledger, inventory and rate feeds, call statistics and sync jobs.
 
 Webhook bodies are parsed once into Spark's VARIANT type and fields are read
 with typed ``try_variant_get``, so a malformed field yields null instead of
-failing the batch.  The secrets table holds one row per channel; it is the
-only side broadcast explicitly, as its size is fixed by the channel list.
+failing the batch.  The secrets table holds one row per channel; its join
+carries no broadcast hint, so Spark broadcasts it only when its measured size is
+under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merges it otherwise.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def secret_keys(secrets: DataFrame) -> DataFrame:
 
 def with_signature_check(webhooks: DataFrame, secrets: DataFrame) -> DataFrame:
     """Adds ``has_secret`` and ``signature_ok`` (exact, case-sensitive hex match)."""
-    keyed = webhooks.join(F.broadcast(secret_keys(secrets)), "channel", "left")
+    keyed = webhooks.join(secret_keys(secrets), "channel", "left")
     expected = hmac_sha256_hex(F.col("ipad_key"), F.col("opad_key"), F.col("body"))
     return keyed.withColumns({
         "has_secret": F.coalesce("has_secret", F.lit(False)),
