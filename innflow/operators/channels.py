@@ -448,6 +448,53 @@ SELECT update_id, kind,
 FROM channel_updates
 """
 
+BUILD_INVENTORY_FEED_SQL = """
+WITH inv AS (
+  SELECT * FROM channel_updates
+  WHERE kind = 'inventory' AND NOT (room_id IS NULL OR room_id IN ('', '0'))
+    AND date IS NOT NULL AND available IS NOT NULL AND price IS NOT NULL AND price <> 0
+)
+SELECT update_id, 'booking' AS channel,
+  json_object('hotel_id', property_id, 'room_id', room_id,
+              'date', strftime(date, '%Y-%m-%d'), 'availability', available,
+              'rate', price, 'currency', coalesce(currency, 'USD'),
+              'close_out', CASE WHEN available = 0 THEN 1 ELSE 0 END)::VARCHAR AS payload
+FROM inv
+UNION ALL
+SELECT update_id, 'hostelworld' AS channel,
+  json_object('propertyId', property_id, 'roomTypeId', room_id,
+              'date', strftime(date, '%Y-%m-%d'), 'availability', available,
+              'rate', json_object('amount', price, 'currency', coalesce(currency, 'USD')),
+              'restrictions', json_object('closed', available = 0, 'minStay', 1,
+                                          'maxStay', 30))::VARCHAR AS payload
+FROM inv
+"""
+
+BUILD_RATE_FEED_SQL = """
+WITH rt AS (
+  SELECT * FROM channel_updates
+  WHERE kind = 'rates' AND NOT (room_id IS NULL OR room_id IN ('', '0'))
+    AND date_from IS NOT NULL AND date_to IS NOT NULL AND rates IS NOT NULL
+)
+SELECT update_id, 'booking' AS channel,
+  json_object('hotel_id', property_id, 'room_id', room_id,
+              'date_from', strftime(date_from, '%Y-%m-%d'),
+              'date_to', strftime(date_to, '%Y-%m-%d'),
+              'rates', list_transform(rates, lambda r: json_object(
+                  'date', strftime(r.date, '%Y-%m-%d'), 'rate', r.price,
+                  'currency', coalesce(r.currency, 'USD'))))::VARCHAR AS payload
+FROM rt
+UNION ALL
+SELECT update_id, 'hostelworld' AS channel,
+  json_object('propertyId', property_id, 'roomTypeId', room_id,
+              'dateFrom', strftime(date_from, '%Y-%m-%d'),
+              'dateTo', strftime(date_to, '%Y-%m-%d'),
+              'rates', list_transform(rates, lambda r: json_object(
+                  'date', strftime(r.date, '%Y-%m-%d'), 'amount', r.price,
+                  'currency', coalesce(r.currency, 'USD'))))::VARCHAR AS payload
+FROM rt
+"""
+
 NORMALIZE_BOOKING_WEBHOOKS_SQL = """
 WITH w AS (SELECT event_id, body::JSON AS j FROM webhooks
            WHERE channel = 'booking' AND json_valid(body)),
