@@ -135,28 +135,35 @@ def guest_profiles(stays: DataFrame, by: Sequence[str] = BY) -> DataFrame:
             .withColumn("extras", F.coalesce("extras", F.array().cast("array<string>"))))
 
 
-GUEST_PROFILES_SQL = """
+def guest_profiles_sql(by: Sequence[str] = BY) -> str:
+    """DuckDB SQL for ``guest_profiles`` over ``reservations`` keyed by ``by``."""
+    keys = ", ".join([*by, "guest_email"])
+    prefixed = ", ".join(f"b.{k}" for k in [*by, "guest_email"])
+    return f"""
 WITH base AS (
-  SELECT property_id, guest_email,
+  SELECT {keys},
          avg(total::DOUBLE) AS mean_spend, avg(guests::DOUBLE) AS mean_guests,
          count(*) AS stays
   FROM reservations GROUP BY ALL),
-rt AS (SELECT property_id, guest_email, arg_min(room_type, (-n, room_type)) AS room_type
-       FROM (SELECT property_id, guest_email, room_type, count(*) AS n
+rt AS (SELECT {keys}, arg_min(room_type, (-n, room_type)) AS room_type
+       FROM (SELECT {keys}, room_type, count(*) AS n
              FROM reservations GROUP BY ALL) GROUP BY ALL),
-fm AS (SELECT property_id, guest_email, arg_min(m, (-n, m))::INTEGER AS fav_month
-       FROM (SELECT property_id, guest_email, month(checkin) AS m, count(*) AS n
+fm AS (SELECT {keys}, arg_min(m, (-n, m))::INTEGER AS fav_month
+       FROM (SELECT {keys}, month(checkin) AS m, count(*) AS n
              FROM reservations GROUP BY ALL) GROUP BY ALL),
-ex AS (SELECT property_id, guest_email, list_sort(list(DISTINCT e)) AS extras
-       FROM (SELECT property_id, guest_email, unnest(extras) AS e FROM reservations)
+ex AS (SELECT {keys}, list_sort(list(DISTINCT e)) AS extras
+       FROM (SELECT {keys}, unnest(extras) AS e FROM reservations)
        WHERE e IS NOT NULL GROUP BY ALL)
-SELECT b.property_id, b.guest_email, rt.room_type, fm.fav_month, b.mean_spend, b.mean_guests,
+SELECT {prefixed}, rt.room_type, fm.fav_month, b.mean_spend, b.mean_guests,
        b.stays, coalesce(ex.extras, []::VARCHAR[]) AS extras
-FROM base b JOIN rt USING (property_id, guest_email) JOIN fm USING (property_id, guest_email)
-LEFT JOIN ex USING (property_id, guest_email)
+FROM base b JOIN rt USING ({keys}) JOIN fm USING ({keys})
+LEFT JOIN ex USING ({keys})
 """
 
 
+GUEST_PROFILES_SQL = guest_profiles_sql()
+
+
 def activities_expr(mean_spend: str = "mean_spend", mean_guests: str = "mean_guests"):
     """Activity list: premium ones for high spenders, group ones for larger parties,
     then the basic ones; distinct, at most five."""
@@ -243,8 +250,11 @@ SUGGEST_ACTIVITIES_SQL = "WITH p AS (" + GUEST_PROFILES_SQL + f""")
 SELECT property_id, guest_email, {_ACTIVITIES_SQL} AS activities FROM p
 """
 
-RECOMMEND_OFFERS_SQL = "WITH p AS (" + GUEST_PROFILES_SQL + f""")
-SELECT property_id, guest_email, room_type, extras[1:{rules.MAX_SERVICES}] AS services,
+def recommend_offers_sql(by: Sequence[str] = BY) -> str:
+    """DuckDB SQL for ``recommend_offers`` keyed by ``by``."""
+    keys = ", ".join([*by, "guest_email"])
+    return "WITH p AS (" + guest_profiles_sql(by) + f""")
+SELECT {keys}, room_type, extras[1:{rules.MAX_SERVICES}] AS services,
        {_sql_list(rules.MONTH_NAMES)}[fav_month] AS best_month,
        CASE {" ".join(f"WHEN mean_spend > {t} THEN '{o}'" for t, o in rules.SPEND_OFFERS)}
             ELSE '{rules.DEFAULT_OFFER}' END AS offer,
@@ -252,3 +262,26 @@ SELECT property_id, guest_email, room_type, extras[1:{rules.MAX_SERVICES}] AS se
        {_ACTIVITIES_SQL} AS activities
 FROM p
 """
+
+
+RECOMMEND_OFFERS_SQL = recommend_offers_sql()
+
+
+_COLD = rules.COLD_START
+
+RECOMMEND_FOR_AUDIENCE_SQL = "WITH o AS (" + recommend_offers_sql(()) + f"""),
+a AS (SELECT DISTINCT email FROM guests)
+SELECT a.email, o.guest_email IS NULL AS cold_start,
+  CASE WHEN o.guest_email IS NULL THEN '{_COLD["room_type"]}' ELSE o.room_type END AS room_type,
+  CASE WHEN o.guest_email IS NULL THEN {_sql_list(_COLD["services"])} ELSE o.services END
+    AS services,
+  CASE WHEN o.guest_email IS NULL THEN '{_COLD["best_month"]}' ELSE o.best_month END
+    AS best_month,
+  CASE WHEN o.guest_email IS NULL THEN '{_COLD["offer"]}' ELSE o.offer END AS offer,
+  CASE WHEN o.guest_email IS NULL THEN {_COLD["loyalty_discount"]}
+       ELSE o.loyalty_discount END::INTEGER AS loyalty_discount,
+  CASE WHEN o.guest_email IS NULL THEN {_sql_list(_COLD["activities"])} ELSE o.activities END
+    AS activities
+FROM a LEFT JOIN o ON a.email = o.guest_email
+"""
+
