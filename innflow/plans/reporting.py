@@ -141,6 +141,14 @@ def land_reservations(spark: SparkSession, root: str, source: str = "reservation
                     "start", "end"))
 
 
+# The landed partition of a valid request: the range's rows, both ends inclusive.
+LAND_RESERVATIONS_SQL = """
+SELECT reservation_id, property_id, checkin, total, '{source}' AS source,
+       DATE '{start}' AS start, DATE '{end}' AS "end"
+FROM reservations WHERE checkin BETWEEN DATE '{start}' AND DATE '{end}'
+"""
+
+
 def discover_lake_tables(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Land reservations and marts into a lake folder, then infer and register
     every table found there."""
@@ -178,6 +186,17 @@ def refresh_marts(spark: SparkSession, root: str, marts_root: str | None = None)
     return out
 
 
+# Rows per mart and property of a full refresh.
+REFRESH_MARTS_SQL = f"""
+SELECT 'occupancy' AS mart, property_id, count(*) AS rows
+FROM ({stays.OCCUPANCY_BY_ROOM_TYPE_SQL}) GROUP BY property_id
+UNION ALL
+SELECT 'revenue', property_id, count(*) FROM ({stays.MONTHLY_SEASONALITY_SQL}) GROUP BY property_id
+UNION ALL
+SELECT 'guests', property_id, count(*) FROM ({guests.GUEST_VALUE_SQL}) GROUP BY property_id
+"""
+
+
 def daily_report_rows(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Per property: the 31-day window's KPIs and the alert types that fire."""
     win = _window(spark, root, as_of, rules.REPORT_LOOKBACK_DAYS)
