@@ -241,3 +241,33 @@ def bi_daily_run(spark: SparkSession, root: str, as_of: dt.date | None = None,
     write_report_snapshots(spark, root, as_of, f"{out}/snapshots")
     refresh_marts(spark, root, f"{out}/marts")
     return daily_report_rows(spark, root, as_of)
+
+
+# The report rows of a run on the latest check-in day: the 31-day window's
+# KPIs for every property in rooms or the window, and its alerts in rule order.
+_ALERT_LIST_SQL = ", ".join(f"CASE WHEN {metric} < {threshold} THEN '{kind}' END"
+                            for kind, _, metric, threshold, _ in rules.ALERT_RULES)
+
+BI_DAILY_RUN_SQL = f"""
+WITH d AS (SELECT max(checkin) AS as_of FROM reservations),
+w AS (SELECT * FROM reservations
+      WHERE checkin BETWEEN (SELECT as_of FROM d) - {rules.REPORT_LOOKBACK_DAYS}
+                        AND (SELECT as_of FROM d)),
+p AS (SELECT property_id FROM rooms UNION SELECT property_id FROM w),
+s AS (SELECT property_id, count(*) AS reservations,
+             coalesce(sum(total), 0)::DECIMAL(28,2) AS revenue,
+             avg(total::DOUBLE) AS mean_revenue,
+             sum(checkout - checkin)::BIGINT AS nights,
+             avg(floor(((checkin - DATE '1970-01-01')::BIGINT * 86400000000
+                 - epoch_us(created_at)) / 86400000000.0)) AS mean_lead_days
+      FROM w GROUP BY property_id),
+k AS (SELECT p.property_id, coalesce(s.reservations, 0) AS reservations,
+             coalesce(s.revenue, 0)::DECIMAL(28,2) AS revenue, s.mean_revenue,
+             coalesce(s.nights, 0)::BIGINT AS nights,
+             coalesce(s.mean_lead_days, 0) AS mean_lead_days
+      FROM p LEFT JOIN s USING (property_id) WHERE p.property_id IS NOT NULL)
+SELECT property_id, (SELECT as_of FROM d) AS run_date, reservations, revenue, mean_revenue,
+       nights, mean_lead_days,
+       list_filter([{_ALERT_LIST_SQL}], lambda a: a IS NOT NULL) AS alerts
+FROM k
+"""
