@@ -221,9 +221,7 @@ def write_report_snapshots(spark: SparkSession, root: str, run_date: dt.date | N
     }
     for kind, df in kinds.items():
         lake.write_snapshot(df, kind, run_date, snapshot_root)
-    written = (spark.read.json(snapshot_root)
-               .where(F.col("run_date") == F.lit(run_date.isoformat()))
-               .groupBy("kind").agg(F.count(F.lit(1)).alias("records")))
+    written = lake.count_snapshot_records(spark, snapshot_root, run_date)
     return written.select("kind", F.lit(run_date).alias("run_date"), "records")
 
 

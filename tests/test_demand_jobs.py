@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from innflow.operators import demand
 from innflow.plans import analytics, booking, booking_run, reporting
+from innflow.sources import lake
 
 DAILY_DDL = ("property_id string, day date, reservations long, revenue decimal(28,2), "
              "guests long")
@@ -123,3 +124,20 @@ def test_landing_rerun_replaces_partition(spark):
     first = reporting.land_reservations(spark, mid_root(), lake_root=lake_root).count()
     again = reporting.land_reservations(spark, mid_root(), lake_root=lake_root).count()
     assert first == again > 0
+
+
+def test_snapshots_rerun_replaces_only_its_day(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day, other = dt.date(2024, 6, 30), dt.date(2024, 6, 29)
+    first = {r["kind"]: r["records"]
+             for r in reporting.write_report_snapshots(spark, mid_root(), day, root).collect()}
+    reporting.write_report_snapshots(spark, mid_root(), other, root)
+    again = {r["kind"]: r["records"]
+             for r in reporting.write_report_snapshots(spark, mid_root(), day, root).collect()}
+    assert first == again
+    assert set(first) == {"report", "recommendations", "sentiment"}
+    expected = reporting.daily_report_rows(spark, mid_root(), day).count()
+    assert first["report"] == expected
+    stored = lake.read_snapshot(spark, root, "report", day)
+    assert stored.count() == expected
+    assert lake.read_snapshot(spark, root, "report", other).count() > 0
