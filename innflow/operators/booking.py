@@ -177,28 +177,32 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame, any_type_words=("todo
     """Rooms a request may take: same property and the requested type, or any
     room of the property when the type is absent or ``todos``.
 
-    Written as two equi-joins (by type, and by property for untyped requests)
-    so neither becomes a nested loop.  The requests are first hash
-    partitioned by their unique id: every branch and every later use of the
-    candidates then shares that one exchange, so the request log is parsed
-    once, and no property's traffic lands in a single task.
+    One equi-join on ``(property_id, any_type, type_key)``: every room is
+    listed once under its own type and once as a room of any type, and a
+    request asks for one of the two.  Typed and untyped requests thus come
+    from one scan of the requests, and no branch becomes a nested loop.
     """
-    requests = requests.repartition("request_id")
     room_cols = rooms.select("property_id", "room_id", F.col("room_type").alias("room_room_type"),
                              "capacity", "nightly_rate", "amenities")
-    typed = requests.join(room_cols.withColumn("room_type", F.col("room_room_type")),
-                          ["property_id", "room_type"], "inner")
     if exact_only:
-        return typed
-    untyped_req = requests.where(F.col("room_type").isNull()
-                                 | F.col("room_type").isin(*any_type_words))
-    untyped = untyped_req.join(room_cols, "property_id", "inner")
-    return typed.unionByName(untyped)
-
-
-def taken_pairs(candidates: DataFrame, stays: DataFrame,
-                block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
-    """Distinct ``(request_id, room_id)`` whose room has a stored stay with
+        return requests.join(room_cols.withColumn("room_type", F.col("room_room_type")),
+                             ["property_id", "room_type"], "inner")
+    listings = F.array(
+        F.struct(F.lit(False).alias("any_type"), F.col("room_room_type").alias("type_key")),
+        F.struct(F.lit(True).alias("any_type"), F.lit("").alias("type_key")))
+    listed = room_cols.select("*", F.inline(listings))
+    any_type = F.col("room_type").isNull() | F.col("room_type").isin(*any_type_words)
+    asks = requests.withColumns({
+        "any_type": any_type,
+        "type_key": F.when(any_type, F.lit("")).otherwise(F.col("room_type"))})
+    return (asks.join(listed, ["property_id", "any_type", "type_key"], "inner")
+            .drop("any_type", "type_key"))
+
+
+def probe_candidates(candidates: DataFrame, stays: DataFrame, keep: Sequence[str] = (),
+                     block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
+    """Every candidate row (``request_id``, ``property_id``, ``room_id``, the
+    ``keep`` columns) with ``taken``: whether its room has a stored stay with
     ``checkin < requested checkout`` and ``checkout > requested checkin``.
 
     A room is taken for ``[in, out)`` exactly when the latest checkout among
@@ -206,51 +210,62 @@ def taken_pairs(candidates: DataFrame, stays: DataFrame,
     check-in) and candidates (at their checkout) form one stream per room and
     time block; a running maximum of checkouts, completed by the maxima of
     earlier blocks, answers every candidate in one pass without pairing
-    requests and stays.  This holds for any stored dates, reversed ones too.
+    requests and stays.  Every candidate comes out once with its flag, so
+    callers need no join back to the candidate list.  This holds for any
+    stored dates, reversed ones too.
     """
     room = ["property_id", "room_id"]
-    probes = candidates.select("request_id", *room, F.lit(PROBE_OUT).alias("kind"),
+    keep = list(keep)
+    types = {f.name: f.dataType for f in candidates.schema.fields}
+    probes = candidates.select("request_id", *room, *keep, F.lit(PROBE_OUT).alias("kind"),
                                F.unix_date("req_out").alias("day"),
                                F.unix_date("req_in").alias("val"))
     events = (stays.where(F.col("checkin").isNotNull() & F.col("checkout").isNotNull())
               .select(F.lit(None).cast("string").alias("request_id"), *room,
+                      *[F.lit(None).cast(types[c]).alias(c) for c in keep],
                       F.lit(START).alias("kind"), F.unix_date("checkin").alias("day"),
                       F.unix_date("checkout").alias("val"))
               .unionByName(probes)
               .withColumn("block", F.floor(F.col("day") / block_days)))
-    is_start = F.col("kind") == START
+    start_val = F.when(F.col("kind") == START, F.col("val"))
     part = [*room, "block"]
+    upto = Window.partitionBy(*part).orderBy("day", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    swept = events.withColumn("max_here", F.max(start_val).over(upto))
     earlier = Window.partitionBy(*room).orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
-    latest_before = (events.groupBy(*part)
-                     .agg(F.max(F.when(is_start, F.col("val"))).alias("b_max"))
+    latest_before = (swept.groupBy(*part).agg(F.max(start_val).alias("b_max"))
                      .select(*part, F.max("b_max").over(earlier).alias("max_before")))
-    upto = Window.partitionBy(*part).orderBy("day", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    probed = (events.select("request_id", *part, "kind", "val",
-                            F.max(F.when(is_start, F.col("val"))).over(upto).alias("max_here"))
-              .where(F.col("kind") == PROBE_OUT)
-              .join(latest_before, part, "left"))
     latest = F.greatest("max_here", "max_before")
-    return probed.where(latest > F.col("val")).select("request_id", "room_id").distinct()
+    return (swept.where(F.col("kind") == PROBE_OUT)
+            .join(latest_before, part, "left")
+            .select("request_id", *room, *keep,
+                    F.coalesce(latest > F.col("val"), F.lit(False)).alias("taken")))
+
+
+def taken_pairs(candidates: DataFrame, stays: DataFrame,
+                block_days: int = SWEEP_BLOCK_DAYS) -> DataFrame:
+    """Distinct ``(request_id, room_id)`` whose room is taken for the request."""
+    return (probe_candidates(candidates, stays, block_days=block_days)
+            .where("taken").select("request_id", "room_id").distinct())
 
 
 def find_conflicts(routed: DataFrame, rooms: DataFrame, reservations: DataFrame) -> DataFrame:
     """For each dated search or booking request and candidate room, whether a
     blocking stored stay in that room overlaps the requested dates."""
     reqs = dated_requests(routed, ("search", "create"))
-    cands = candidate_rooms(reqs, rooms)
-    taken = taken_pairs(cands, blocking_stays(reservations)).withColumn("taken", F.lit(True))
-    return (cands.select("request_id", "room_id")
-            .join(taken, ["request_id", "room_id"], "left")
-            .select("request_id", "room_id", F.coalesce("taken", F.lit(False)).alias("taken")))
+    return (probe_candidates(candidate_rooms(reqs, rooms), blocking_stays(reservations))
+            .select("request_id", "room_id", "taken"))
+
+
+FREE_ROOM_COLUMNS = ("room_room_type", "capacity", "nightly_rate", "amenities")
 
 
 def _free_candidates(routed, rooms, reservations, routes, exact_only=False):
     reqs = dated_requests(routed, routes)
     cands = candidate_rooms(reqs, rooms, exact_only=exact_only)
-    taken = taken_pairs(cands, blocking_stays(reservations))
-    return reqs, cands.join(taken, ["request_id", "room_id"], "left_anti")
+    free = probe_candidates(cands, blocking_stays(reservations), keep=FREE_ROOM_COLUMNS)
+    return reqs, free.where(~F.col("taken"))
 
 
 def search_available_rooms(routed: DataFrame, rooms: DataFrame,
@@ -399,10 +414,11 @@ def admit_bookings(routed: DataFrame, rooms: DataFrame, reservations: DataFrame)
     valid = (creates.where(F.col("reason").isNull())
              .withColumns({"req_in": strict_date("checkin"), "req_out": strict_date("checkout")}))
     cands = candidate_rooms(valid, rooms, exact_only=True)
-    free = cands.join(taken_pairs(cands, blocking_stays(reservations)),
-                      ["request_id", "room_id"], "left_anti")
-    pairs = free.select("property_id", "room_type", "request_id", "received_at", "room_id",
-                        F.unix_date("req_in").alias("lo"), F.unix_date("req_out").alias("hi"))
+    free = probe_candidates(cands, blocking_stays(reservations),
+                            keep=("room_type", "received_at", "req_in", "req_out"))
+    pairs = free.where(~F.col("taken")).select(
+        "property_id", "room_type", "request_id", "received_at", "room_id",
+        F.unix_date("req_in").alias("lo"), F.unix_date("req_out").alias("hi"))
     admitted = allocate_rooms(pairs)
     rates = first_room_rates(rooms)
     n = nights(strict_date("checkin"), strict_date("checkout"))
