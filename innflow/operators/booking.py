@@ -527,6 +527,55 @@ def monthly_occupancy_rate(inventory: DataFrame) -> DataFrame:
             .withColumn("occupancy_rate", F.col("occupied") / F.col("room_nights")))
 
 
+def revenue_per_available_room(rooms: DataFrame, reservations: DataFrame, start, end) -> DataFrame:
+    """Per property and month of ``[start, end]``: room-nights on offer, nights
+    sold, room revenue, average daily rate (ADR), revenue per available room
+    (RevPAR) and occupancy.
+
+    The offer is the property's distinct rooms times the month's days in the
+    range.  A blocking stay of a listed room spreads its total evenly over
+    its nights; each month gets the nights inside it and the range.  Stays
+    are expanded by month, not by night, so a stay adds one or two rows and
+    the monthly sums are combined map-side before the shuffle.  ADR divides
+    revenue by nights sold (null when none sold); totals that are null add
+    nights but no revenue.
+    """
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    month = F.expr("interval 1 month")
+    listed = (rooms.where(F.col("property_id").isNotNull() & F.col("room_id").isNotNull())
+              .select("property_id", "room_id").distinct())
+    offer = (listed.groupBy("property_id").agg(F.count(F.lit(1)).alias("rooms"))
+             .select("property_id", "rooms",
+                     F.explode(F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), month))
+                     .alias("m"))
+             .select("property_id", F.date_format("m", "yyyy-MM").alias("month"),
+                     (F.col("rooms") * F.datediff(F.least(F.add_months("m", 1), F.date_add(hi, 1)),
+                                                  F.greatest("m", lo))).cast("long")
+                     .alias("room_nights")))
+    stays = (reservations.where(is_blocking("status") & F.col("room_id").isNotNull()
+                                & (F.col("checkout") > F.col("checkin"))
+                                & (F.col("checkin") <= hi) & (F.col("checkout") > lo))
+             .join(listed, ["property_id", "room_id"], "inner")
+             .select("property_id", "checkin", "checkout", "total",
+                     F.greatest("checkin", lo).alias("first"),
+                     F.least("checkout", F.date_add(hi, 1)).alias("past")))
+    per_month = stays.select(
+        "*", F.explode(F.sequence(F.trunc("first", "month"),
+                                  F.trunc(F.date_sub("past", 1), "month"), month)).alias("m"))
+    inside = F.datediff(F.least(F.add_months("m", 1), F.col("past")), F.greatest("m", "first"))
+    share = F.col("total").cast("double") * inside / F.datediff("checkout", "checkin")
+    sold = per_month.groupBy("property_id", F.date_format("m", "yyyy-MM").alias("month")).agg(
+        F.sum(inside).cast("long").alias("sold_nights"), F.sum(share).alias("room_revenue"))
+    revenue = F.coalesce("room_revenue", F.lit(0.0))
+    nights_sold = F.coalesce("sold_nights", F.lit(0)).cast("long")
+    return (offer.join(sold, ["property_id", "month"], "left")
+            .select("property_id", "month", "room_nights", nights_sold.alias("sold_nights"),
+                    revenue.alias("room_revenue"),
+                    F.when(nights_sold > 0, revenue / nights_sold).alias("adr"),
+                    (revenue / F.col("room_nights")).alias("revpar"),
+                    (nights_sold / F.col("room_nights")).alias("occupancy")))
+
+
 def overlap_sweep(stays: DataFrame, probes: DataFrame, keys: Sequence[str],
                   block_days: int = SWEEP_BLOCK_DAYS, self_count: int = 0) -> DataFrame:
     """For each probe interval, the stays of the same ``keys`` that overlap it.
@@ -778,6 +827,35 @@ SELECT property_id, strftime(night, '%Y-%m') AS month, sum(rooms)::BIGINT AS roo
 FROM i GROUP BY ALL
 """
 
+# Night by night: each sold night carries its stay's total over its nights.
+REVENUE_PER_AVAILABLE_ROOM_SQL = """
+WITH k AS (SELECT DISTINCT property_id, room_id FROM rooms
+           WHERE property_id IS NOT NULL AND room_id IS NOT NULL),
+c AS (SELECT property_id, count(*) AS rooms FROM k GROUP BY ALL),
+ms AS (SELECT unnest(generate_series(date_trunc('month', DATE '{start}'),
+                                     date_trunc('month', DATE '{end}'), INTERVAL 1 MONTH))::DATE AS m),
+o AS (SELECT c.property_id, strftime(ms.m, '%Y-%m') AS month,
+             (c.rooms * datediff('day', greatest(ms.m, DATE '{start}'),
+                                 least((ms.m + INTERVAL 1 MONTH)::DATE, DATE '{end}' + 1)))::BIGINT
+               AS room_nights
+      FROM c CROSS JOIN ms),
+s AS (SELECT r.* FROM reservations r JOIN k USING (property_id, room_id)
+      WHERE lower(trim(r.status)) IN ('confirmada', 'confirmed') AND r.checkout > r.checkin
+        AND r.checkin <= DATE '{end}' AND r.checkout > DATE '{start}'),
+d AS (SELECT property_id, total::DOUBLE / (checkout - checkin) AS per_night,
+             unnest(generate_series(greatest(checkin, DATE '{start}'),
+                                    least(checkout - 1, DATE '{end}'), INTERVAL 1 DAY))::DATE AS night
+      FROM s),
+n AS (SELECT property_id, strftime(night, '%Y-%m') AS month, count(*) AS sold_nights,
+             sum(per_night) AS room_revenue FROM d GROUP BY ALL)
+SELECT o.property_id, o.month, o.room_nights, coalesce(n.sold_nights, 0)::BIGINT AS sold_nights,
+       coalesce(n.room_revenue, 0) AS room_revenue,
+       coalesce(n.room_revenue, 0) / nullif(coalesce(n.sold_nights, 0), 0) AS adr,
+       coalesce(n.room_revenue, 0) / o.room_nights AS revpar,
+       coalesce(n.sold_nights, 0) / o.room_nights AS occupancy
+FROM o LEFT JOIN n USING (property_id, month)
+"""
+
 DOUBLE_BOOKINGS_SQL = """
 WITH b AS (SELECT * FROM reservations WHERE room_id IS NOT NULL AND checkout > checkin
              AND lower(trim(status)) IN ('confirmada', 'confirmed'))

@@ -79,5 +79,11 @@ def monthly_occupancy_rate(spark: SparkSession, root: str) -> DataFrame:
     return booking.monthly_occupancy_rate(room_night_inventory(spark, root))
 
 
+def revenue_per_available_room(spark: SparkSession, root: str, start: str = HISTORY_START,
+                               end: str = HISTORY_END) -> DataFrame:
+    return booking.revenue_per_available_room(read_table(spark, root, "rooms"),
+                                              read_table(spark, root, "reservations"), start, end)
+
+
 def double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return booking.double_bookings(read_table(spark, root, "reservations"))

@@ -238,3 +238,30 @@ def test_taken_pairs_equals_brute_force(spark, seed, block_days):
     expected = {(q, r) for q, p, r, qi, qo in cands
                 for sp, sr, si, so in stays if (sp, sr) == (p, r) and si < qo and so > qi}
     assert got == expected
+
+
+def test_revenue_per_available_room_by_hand(spark):
+    d = dt.date
+    rooms = spark.createDataFrame(
+        [("p", "1", "dorm"), ("p", "2", "dorm"), ("p", "2", "dorm"), ("q", "9", "suite")],
+        "property_id string, room_id string, room_type string")
+    stays = spark.createDataFrame([
+        # three nights across a month end: 2 in January, 1 in February
+        ("p", "1", d(2024, 1, 30), d(2024, 2, 2), 300, "confirmada"),
+        # starts before the range: only its night inside counts, at the stay's rate
+        ("p", "2", d(2023, 12, 31), d(2024, 1, 2), 100, " Confirmed "),
+        # null total: a sold night without revenue
+        ("p", "2", d(2024, 2, 10), d(2024, 2, 11), None, "confirmada"),
+        # not blocking, reversed, unlisted room: none count
+        ("p", "1", d(2024, 1, 5), d(2024, 1, 6), 999, "cancelada"),
+        ("p", "1", d(2024, 1, 9), d(2024, 1, 7), 999, "confirmada"),
+        ("p", "7", d(2024, 1, 5), d(2024, 1, 6), 999, "confirmada"),
+    ], "property_id string, room_id string, checkin date, checkout date, total int, status string")
+    got = {(r["property_id"], r["month"]): tuple(r)[2:]
+           for r in booking.revenue_per_available_room(
+               rooms, stays, "2024-01-01", "2024-02-10").collect()}
+    # p has two distinct rooms; the range holds 31 January and 10 February days
+    assert got[("p", "2024-01")] == (62, 3, 250.0, 250.0 / 3, 250.0 / 62, 3 / 62)
+    assert got[("p", "2024-02")] == (20, 2, 100.0, 50.0, 5.0, 0.1)
+    assert got[("q", "2024-01")] == (31, 0, 0.0, None, 0.0, 0.0)
+    assert len(got) == 4
