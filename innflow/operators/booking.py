@@ -27,8 +27,6 @@ ACTIONS = {
     "cancelar_reserva": "cancel",
 }
 
-WEEK_DAYS = 7
-
 # The admission sweep runs in Python workers; ship this module's code with the
 # task so executors need no separate install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -160,11 +158,6 @@ PROBE_OUT, END, START, PROBE_IN = 0, 1, 2, 3
 
 # ----------------------------------------------------------- availability
 
-def _weeks(lo, hi):
-    return F.explode(F.sequence(F.floor(F.unix_date(lo) / WEEK_DAYS),
-                                F.floor(F.unix_date(hi) / WEEK_DAYS)))
-
-
 def blocking_stays(reservations: DataFrame,
                    statuses: Sequence[str] = rules.BLOCKING_STATUSES) -> DataFrame:
     """Stored stays that hold their room: blocking status and a known room."""
