@@ -17,7 +17,8 @@ from innflow.functions.columns import with_evaluated_once
 from innflow.operators import channels, reports
 from innflow.sources.tables import stream_table
 from innflow.streaming import chat_state
-from innflow.streaming.runner import latest_per_key, run_until_caught_up, stream_path, write_batch
+from innflow.streaming.runner import (compact, latest_per_key, run_until_caught_up, stream_path,
+                                      write_batch)
 
 
 def _source(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
@@ -66,6 +67,9 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------- chat state
 
+CHAT_KEYS = ("session_id",)
+
+
 def track_chat_sessions(spark: SparkSession, source: str, out: str, checkpoint: str,
                         keep: int = rules.CHAT_CONTEXT, max_files: int | None = None) -> None:
     """Keep per-session state (count, last activity, last ``keep`` messages)."""
@@ -75,13 +79,14 @@ def track_chat_sessions(spark: SparkSession, source: str, out: str, checkpoint:
         chat_state.make_state_function(keep), chat_state.OUTPUT_SCHEMA,
         chat_state.STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     run_until_caught_up(states, write_batch(out), checkpoint)
+    compact(spark, out, CHAT_KEYS)
 
 
 CONTEXT_SCHEMA = "array<struct<turn:bigint,role:string,text:string,ts_us:bigint>>"
 
 
 def read_chat_sessions(spark: SparkSession, out: str) -> DataFrame:
-    latest = latest_per_key(spark, out, ["session_id"])
+    latest = latest_per_key(spark, out, CHAT_KEYS)
     ctx = F.from_json("context", CONTEXT_SCHEMA)
     return latest.select(
         "session_id", "messages", F.timestamp_micros("last_activity_us").alias("last_activity"),
@@ -120,6 +125,9 @@ def daily_bookings(decoded: DataFrame) -> DataFrame:
         F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
 
 
+DAILY_KEYS = ("property_id", "day")
+
+
 def count_daily_bookings(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files: int | None = None) -> None:
     """Consume the BI queue: decode, drop redeliveries (same reservation counted
@@ -127,10 +135,11 @@ def count_daily_bookings(spark: SparkSession, source: str, out: str, checkpoint:
     decoded = decode_reservation_events(_source(spark, source, "reservation_events", max_files))
     counts = daily_bookings(decoded.dropDuplicates(["booking_key"]))
     run_until_caught_up(counts, write_batch(out), checkpoint)
+    compact(spark, out, DAILY_KEYS)
 
 
 def read_daily_bookings(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["property_id", "day"])
+    return latest_per_key(spark, out, DAILY_KEYS)
 
 
 # ---------------------------------------------------------- rate limits
@@ -153,6 +162,9 @@ def rate_limit_counts(requests: DataFrame, limit: int = rules.RATE_LIMIT,
                     (F.col("requests") - limit).alias("excess")))
 
 
+RATE_KEYS = ("client", "window_start")
+
+
 def watch_rate_limits(spark: SparkSession, source: str, out: str, checkpoint: str,
                       limit: int = rules.RATE_LIMIT, max_files: int | None = None,
                       late_after: str | None = None) -> None:
@@ -160,27 +172,35 @@ def watch_rate_limits(spark: SparkSession, source: str, out: str, checkpoint: st
     reqs = _source(spark, source, "request_log", max_files)
     run_until_caught_up(rate_limit_counts(reqs, limit, late_after=late_after), write_batch(out),
                         checkpoint)
+    compact(spark, out, RATE_KEYS)
 
 
 def read_rate_limit_breaches(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["client", "window_start"])
+    return latest_per_key(spark, out, RATE_KEYS)
 
 
 # ------------------------------------------------------- channel health
 
+HEALTH_KEYS = ("property_id", "channel")
+
+
 def watch_channel_health(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files: int | None = None) -> None:
     """Channel call statistics and health, one state row per property and channel."""
     calls = _source(spark, source, "channel_calls", max_files)
     run_until_caught_up(channels.channel_stats(calls), write_batch(out), checkpoint)
+    compact(spark, out, HEALTH_KEYS)
 
 
 def read_channel_health(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["property_id", "channel"])
+    return latest_per_key(spark, out, HEALTH_KEYS)
 
 
 # ------------------------------------------------------------ sync jobs
 
+JOB_KEYS = ("job_id",)
+
+
 def watch_sync_jobs(spark: SparkSession, source: str, out: str, checkpoint: str,
                     max_files: int | None = None) -> None:
     """Current queue and state of each job from its event log, one state row per job."""
@@ -189,10 +209,11 @@ def watch_sync_jobs(spark: SparkSession, source: str, out: str, checkpoint: str,
               .agg(F.max_by(F.struct("queue", "status"), F.struct("ts", "event_id")).alias("l"))
               .select("job_id", "l.queue", "l.status"))
     run_until_caught_up(latest, write_batch(out), checkpoint)
+    compact(spark, out, JOB_KEYS)
 
 
 def read_queue_totals(spark: SparkSession, out: str) -> DataFrame:
-    return channels.queue_totals(latest_per_key(spark, out, ["job_id"]))
+    return channels.queue_totals(latest_per_key(spark, out, JOB_KEYS))
 
 
 # ---------------------------------------------------------- publishing

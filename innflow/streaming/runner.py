@@ -4,6 +4,13 @@ Stateful results are written per micro-batch into ``<out>/batch_id=<n>`` and
 each batch folder is overwritten as a whole, so a batch replayed after a
 failure replaces its own output instead of adding to it.  Readers take the
 row of the latest batch per key.
+
+After a run catches up, :func:`compact` folds the latest row per key into a
+snapshot ``<out>/_compacted/through=<n>``; readers then read the newest
+committed snapshot and only the batch folders after it (pruned by the
+``batch_id`` partition column), so a read costs the number of keys plus the
+recent updates, not the whole history.  Nothing is deleted: older snapshots
+and batches stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -45,9 +52,56 @@ def write_batch(out: str) -> BatchFn:
     return _write
 
 
+SNAPSHOTS = "_compacted"
+
+
+def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The ``n`` of every ``<prefix><n>`` sub-folder holding a success marker."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if (status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            ids.append(int(name[len(prefix):]))
+    return ids
+
+
+def _latest_with_batch(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+    snapshots = _committed_ids(spark, f"{out}/{SNAPSHOTS}", "through=")
+    rows = spark.read.parquet(out)
+    if snapshots:
+        through = max(snapshots)
+        snapshot = spark.read.parquet(f"{out}/{SNAPSHOTS}/through={through}")
+        rows = (rows.where(F.col("batch_id") > through)
+                .unionByName(snapshot.withColumn("batch_id",
+                                                 F.col("batch_id").cast(rows.schema["batch_id"]
+                                                                        .dataType))))
+    cols = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*cols, "batch_id"), "batch_id").alias("_r"))
+            .select(*keys, "_r.*"))
+
+
 def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
     """Rows of the newest batch per key from a folder written by :func:`write_batch`."""
-    df = spark.read.parquet(out)
-    cols = [c for c in df.columns if c not in (*keys, "batch_id")]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-            .select(*keys, "_r.*"))
+    return _latest_with_batch(spark, out, keys).drop("batch_id")
+
+
+def compact(spark: SparkSession, out: str, keys: Sequence[str]) -> None:
+    """Fold the latest row per key, through the newest committed batch, into a
+    snapshot that later reads start from.  Run it between stream runs; a
+    snapshot cut short leaves no marker and is ignored."""
+    batches = _committed_ids(spark, out, "batch_id=")
+    if not batches:
+        return
+    through = max(batches)
+    done = _committed_ids(spark, f"{out}/{SNAPSHOTS}", "through=")
+    if done and max(done) >= through:
+        return
+    (_latest_with_batch(spark, out, keys).where(F.col("batch_id") <= through)
+     .write.mode("overwrite").parquet(f"{out}/{SNAPSHOTS}/through={through}"))

@@ -134,3 +134,27 @@ def test_seen_turn_ranges_match_a_set():
             else:
                 merged.append([t, t])
         assert ranges == merged
+
+
+def test_compaction_keeps_latest_rows_and_skips_unfinished_snapshots(spark):
+    import glob
+    from innflow.streaming import runner
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    ddl = "k string, v long"
+    write = runner.write_batch(out)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], ddl), 0)
+    write(spark.createDataFrame([("a", 2)], ddl), 1)
+    runner.compact(spark, out, ["k"])
+    assert glob.glob(f"{out}/_compacted/through=1/_SUCCESS")
+    write(spark.createDataFrame([("b", 3), ("c", 3)], ddl), 2)
+    # a snapshot whose write was cut short (no success marker) must be ignored
+    spark.createDataFrame([("a", 99)], ddl).withColumn("batch_id", F.lit(2)) \
+        .write.parquet(f"{out}/_compacted/through=2")
+    for marker in glob.glob(f"{out}/_compacted/through=2/_SUCCESS"):
+        os.remove(marker)
+    expected = {("a", 2), ("b", 3), ("c", 3)}
+    assert {tuple(r) for r in runner.latest_per_key(spark, out, ["k"]).collect()} == expected
+    runner.compact(spark, out, ["k"])
+    assert {tuple(r) for r in runner.latest_per_key(spark, out, ["k"]).collect()} == expected
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/_compacted/through=2")
+            .select("k", "v").collect()} == expected
