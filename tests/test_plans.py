@@ -59,3 +59,25 @@ def test_admission_is_the_only_python_stage_of_booking(spark):
     text = plan_of(booking.admit_bookings(spark, root()))
     assert text.count("MapInPandas") == 1
     assert "FlatMapGroupsInPandas" not in text and "BatchEvalPython" not in text
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_guests_close_to_exact(spark, scale):
+    """The sketch covers exactly the (property, month) groups of an exact
+    distinct count. Each estimate stays within four standard errors (1%
+    each) plus two guests, since hash collisions in the small-count range
+    cost whole guests; the total over all groups stays within 1%."""
+    from pyspark.sql import functions as F
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    keys = ["property_id", "checkin_month"]
+    exact = (analytics.all_stays(spark, root).groupBy(*keys)
+             .agg(F.countDistinct("guest_email").alias("exact")))
+    est = analytics.approx_distinct_guests_by_month(spark, root)
+    rows = est.join(exact, keys, "full_outer").collect()
+    assert rows
+    for r in rows:
+        assert r["distinct_guests"] is not None and r["exact"] is not None
+        assert abs(r["distinct_guests"] - r["exact"]) <= 2 + 0.04 * r["exact"]
+    total_est = sum(r["distinct_guests"] for r in rows)
+    total_exact = sum(r["exact"] for r in rows)
+    assert abs(total_est - total_exact) <= 0.01 * total_exact
