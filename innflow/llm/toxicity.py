@@ -32,11 +32,11 @@ class Ftrl:
     fitted on; with more, an even share of them is taken by a hash of their id."""
 
     bits: int = 20
-    alpha: float = 1.0
+    alpha: float = 8.0
     beta: float = 1.0
-    l1: float = 1.5
-    l2: float = 1.0
-    epochs: int = 4
+    l1: float = 6.0
+    l2: float = 0.0
+    epochs: int = 6
     max_examples: int = 30_000
 
 
