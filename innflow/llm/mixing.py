@@ -129,7 +129,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_col: str = "do
     filled = (_draws(sources, seed, repeats).groupBy("source_key", "block")
               .agg(F.sort_array(F.collect_list("shard")).alias("shards")))
     piece = F.struct((F.col("from") - F.col("start")).alias("first"), "words", "shards")
-    return (held.join(filled, ["source_key", "block"], "left")
+    # The planner can't tell that a row of a source becomes many slots, so it is told not to broadcast.
+    return (held.join(filled.hint("merge"), ["source_key", "block"], "left")
             .groupBy("doc_id", "source_key", "start", "size", "source_size", "target")
             .agg(F.coalesce(F.sum(F.when(F.col("shards").isNotNull(),
                                          F.col("words") * F.size("shards"))), F.lit(0)).alias("taken"),
