@@ -22,7 +22,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import regex
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 RUNS = [regex.compile(p) for p in (r"\p{L}+", r"\p{N}+", r"[^\s\p{L}\p{N}]+", r"\s+")]
 SPLIT_LOOKAHEAD = 4       # characters after a word's end that can still move it
 BLOCK_CHARS = 1 << 16     # text read at a time
-CACHED_WORDS = 400_000    # words whose ids a task remembers
+CACHED_WORDS = 1_000_000  # words whose ids a task remembers
 
 
 def _byte_letters() -> dict[str, int]:
@@ -58,7 +58,7 @@ class ByteBpe:
             self.first[byte] = vocab[letter]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.parts = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
-        self.rank = {(a, b): (r, ab) for r, (a, b, ab) in enumerate(self.parts)}
+        self.rank = {(a, b): r for r, (a, b, _) in enumerate(self.parts)}
         self.lookahead = self._sufficient_lookahead()
         self.window = 2 * self.lookahead + max(map(len, self.bytes_of.values()))
         self.special = (regex.compile("|".join(map(regex.escape, self.specials)))
@@ -95,26 +95,31 @@ class ByteBpe:
         return longest
 
     def merge(self, data: bytes) -> list[int]:
-        """Token ids of one word, the lowest-ranked pair merging first."""
+        """Token ids of one word: the leftmost of the lowest-ranked pairs merges first."""
         ids = [self.first[b] for b in data]
-        rank = self.rank
+        rank, none = self.rank.get, len(self.parts)
         while len(ids) > 1:
-            found = [rank[p] for p in zip(ids, ids[1:]) if p in rank]
-            if not found:
+            ranks = list(map(rank, zip(ids, ids[1:]), repeat(none)))
+            best = min(ranks)
+            if best == none:
                 break
-            best, merged = min(found)
-            left, right, _ = self.parts[best]
-            out, i, last = [], 0, len(ids) - 1
-            while i <= last:
-                if i < last and ids[i] == left and ids[i + 1] == right:
-                    out.append(merged)
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+            at = ranks.index(best)
+            if len(ids) < 40:
+                ids[at:at + 2] = self.parts[best][2:]
+            else:
+                ids[at:] = self._merge_all(ids[at:], *self.parts[best])
         return ids
 
+    @staticmethod
+    def _merge_all(ids: list[int], left: int, right: int, merged: int) -> list[int]:
+        """Merge every occurrence of a pair in one pass, from left to right."""
+        out, i, last = [], 0, len(ids) - 1
+        while i <= last:
+            pair = i < last and ids[i] == left and ids[i + 1] == right
+            out.append(merged if pair else ids[i])
+            i += 1 + pair
+        return out
+
     def _stable(self, data: bytes) -> tuple[list[int], bytes]:
         """The stable ids at the start of an unfinished word, and its other bytes."""
         out: list[int] = []
@@ -229,7 +234,7 @@ def encode_round_trip(docs: DataFrame, definition: str, id_col: str = "doc_id",
                 nonlocal n
                 for ids in bpe.encode(blocks(data.decode("utf-8", "replace"))):
                     if ids:
-                        joined = ",".join([number[i] for i in ids])
+                        joined = ",".join(map(number.__getitem__, ids))
                         ids_hash.update(f",{joined}".encode() if n else joined.encode())
                         n += len(ids)
                         yield ids
