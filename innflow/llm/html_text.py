@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innflow.llm.text import stored
+
 MIN_PAGES = 5          # pages of a host that share a subtree before it is template
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,8 +40,8 @@ NO_CONTENT_NAMES = regex.compile(
     r"sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", regex.IGNORECASE)
 ARTICLE, MAIN, BODY = 2, 1, 0
 
-PARSED_SCHEMA = ("page_id {kind}, url string, page_key long, region int, "
-                 "blocks array<struct<text:string,region:int,content:boolean,subtrees:array<long>>>")
+PARSED_SCHEMA = ("page_id {kind}, url string, page_key long, subtrees array<long>, "
+                 "blocks array<struct<text:string,subtrees:array<long>>>")
 
 
 class _Element:
@@ -132,25 +134,33 @@ def host_of(url: str) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^.*?://([^/?#]*)", 1))
 
 
+def allowed(blocks: list[dict]) -> list[dict]:
+    """Blocks that may be main text: those in the article if there is one, else in
+    the main part, else in the body."""
+    content = [b for b in blocks if b["content"]]
+    region = max((b["region"] for b in content), default=BODY)
+    return [{"text": b["text"], "subtrees": b["subtrees"]} for b in content if b["region"] == region]
+
+
 def parse(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """Blocks of every page.  ``page_key`` stands for its URL and HTML, so pages
-    need no unique id."""
+    """Every page's subtrees, and those of its text blocks that its markup allows
+    as main text.  ``page_key`` stands for its URL and HTML, so pages need no
+    unique id."""
     kind = pages.schema[id_col].dataType.simpleString()
     schema = PARSED_SCHEMA.format(kind=kind)
-    blocks_type = pa.list_(pa.struct([
-        ("text", pa.string()), ("region", pa.int32()), ("content", pa.bool_()),
-        ("subtrees", pa.list_(pa.int64()))]))
+    numbers = pa.list_(pa.int64())
+    blocks_type = pa.list_(pa.struct([("text", pa.string()), ("subtrees", numbers)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                blocks = [Page().read(html.as_py() or "") for html in part.column(3)]
-                regions = [max((b["region"] for b in page if b["content"]), default=BODY)
-                           for page in blocks]
+                pages = [Page().read(html.as_py() or "") for html in part.column(3)]
+                subtrees = [{s for b in page for s in b["subtrees"]} for page in pages]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], pa.array(regions, pa.int32()), pa.array(blocks, blocks_type)],
-                    ["page_id", "url", "page_key", "region", "blocks"])
+                    [*part.columns[:3], pa.array(map(list, subtrees), numbers),
+                     pa.array([allowed(page) for page in pages], blocks_type)],
+                    ["page_id", "url", "page_key", "subtrees", "blocks"])
 
     return pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                         F.xxhash64(url_col, html_col).alias("page_key"),
@@ -159,8 +169,8 @@ def parse(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFra
 
 def template_parts(parsed: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page_key, template``: each page's subtrees that recur on its host."""
-    held = parsed.select(host_of("url").alias("host"), "page_key", F.explode(
-        F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree")).distinct()
+    held = stored(parsed.select(host_of("url").alias("host"), "page_key",
+                                F.explode("subtrees").alias("subtree")).distinct(), "page-subtrees")
     common = (held.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
               .where(F.col("pages") >= min_pages))
     return (held.join(common, ["host", "subtree"])
@@ -176,10 +186,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     text; pages without a host count as one site.
     """
     parsed = parse(pages, id_col, url_col, html_col)
-    marked = parsed.join(template_parts(parsed, min_pages), "page_key", "left")
+    marked = parsed.drop("subtrees").join(template_parts(parsed, min_pages), "page_key", "left")
     template = F.coalesce("template", F.array().cast("array<long>"))
-    own = F.filter("blocks", lambda b: b["content"] & (b["region"] == F.col("region"))
-                   & ~F.arrays_overlap(b["subtrees"], template))
+    own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], template))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
     return (marked.select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
