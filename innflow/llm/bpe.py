@@ -96,30 +96,19 @@ class ByteBpe:
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of one word: the leftmost of the lowest-ranked pairs merges first."""
-        ids = [self.first[b] for b in data]
+        ids = list(map(self.first.__getitem__, data))
         rank, none = self.rank.get, len(self.parts)
-        while len(ids) > 1:
-            ranks = list(map(rank, zip(ids, ids[1:]), repeat(none)))
-            best = min(ranks)
-            if best == none:
-                break
+        ranks = list(map(rank, zip(ids, ids[1:]), repeat(none)))
+        while ranks and (best := min(ranks)) < none:
             at = ranks.index(best)
-            if len(ids) < 40:
-                ids[at:at + 2] = self.parts[best][2:]
-            else:
-                ids[at:] = self._merge_all(ids[at:], *self.parts[best])
+            ids[at] = self.parts[best][2]
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank((ids[at - 1], ids[at]), none)
+            if at < len(ranks):
+                ranks[at] = rank((ids[at], ids[at + 1]), none)
         return ids
 
-    @staticmethod
-    def _merge_all(ids: list[int], left: int, right: int, merged: int) -> list[int]:
-        """Merge every occurrence of a pair in one pass, from left to right."""
-        out, i, last = [], 0, len(ids) - 1
-        while i <= last:
-            pair = i < last and ids[i] == left and ids[i + 1] == right
-            out.append(merged if pair else ids[i])
-            i += 1 + pair
-        return out
-
     def _stable(self, data: bytes) -> tuple[list[int], bytes]:
         """The stable ids at the start of an unfinished word, and its other bytes."""
         out: list[int] = []
