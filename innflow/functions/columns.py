@@ -47,6 +47,12 @@ def month_key(d: str | Column) -> Column:
     return F.date_format(col(d), "yyyy-MM")
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def with_evaluated_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add ``expr`` as column ``name``, computed exactly once per row.
 

@@ -1,7 +1,7 @@
 """Default business rules: thresholds, lexicons and fixed texts.
 
-The values are the house rules of the original hostel system and stay in
-Portuguese where they are data.  Operators take them as parameter defaults,
+The values are one hostel's house rules and stay in Portuguese where they are
+data.  Operators take them as parameter defaults,
 so a property group can pass its own.
 """
 
@@ -133,3 +133,7 @@ FORECAST_CONFIDENCE = 0.8
 RECENT_ROWS = 30
 CHAT_CONTEXT = 10
 REPORT_LOOKBACK_DAYS = 30
+
+# List price of each extra service; those sold per day count as one unit.
+EXTRA_PRICES = {"cafe_manha": 8, "kayak": 15, "bicicleta": 10, "bike": 10, "lavanderia": 5,
+                "tour_cenotes": 45, "tour_lancha": 35}

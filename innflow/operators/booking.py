@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innflow.functions import rules
-from innflow.functions.columns import is_blocking, nights, strict_date, with_evaluated_once
+from innflow.functions.columns import (is_blocking, nights, strict_date, utc_date,
+                                       with_evaluated_once)
 
 ACTIONS = {
     "criar_reserva": "create",
@@ -92,7 +93,7 @@ def _empty(c):
 def rejection_checks(level: str):
     """Ordered (reason, failing condition) pairs for a validation level."""
     ci, co = strict_date("checkin"), strict_date("checkout")
-    as_of = F.to_date("received_at")
+    as_of = utc_date("received_at")
     dates_missing = ci.isNull() | co.isNull()
     search = [
         ("missing_dates", dates_missing),
@@ -166,14 +167,15 @@ def blocking_stays(reservations: DataFrame,
 
 
 def candidate_rooms(requests: DataFrame, rooms: DataFrame, any_type_words=("todos",),
-                    exact_only: bool = False) -> DataFrame:
+                    exact_only: bool = False, how: str = "inner") -> DataFrame:
     """Rooms a request may take: same property and the requested type, or any
     room of the property when the type is absent or ``todos``.
 
     One equi-join on ``(property_id, any_type, type_key)``: every room is
     listed once under its own type and once as a room of any type, and a
     request asks for one of the two.  Typed and untyped requests thus come
-    from one scan of the requests, and no branch becomes a nested loop.
+    from one scan of the requests, and no branch becomes a nested loop.  With
+    ``how="left"`` a request without any such room keeps one row, its room null.
     """
     room_cols = rooms.select("property_id", "room_id", F.col("room_type").alias("room_room_type"),
                              "capacity", "nightly_rate", "amenities")
@@ -188,7 +190,7 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame, any_type_words=("todo
     asks = requests.withColumns({
         "any_type": any_type,
         "type_key": F.when(any_type, F.lit("")).otherwise(F.col("room_type"))})
-    return (asks.join(listed, ["property_id", "any_type", "type_key"], "inner")
+    return (asks.join(listed, ["property_id", "any_type", "type_key"], how)
             .drop("any_type", "type_key"))
 
 
@@ -203,7 +205,8 @@ def probe_candidates(candidates: DataFrame, stays: DataFrame, keep: Sequence[str
     check-in) and candidates (at their checkout) form one stream per room and
     time block; a running maximum of checkouts, completed by the maxima of
     earlier blocks, answers every candidate in one pass without pairing
-    requests and stays.  Every candidate comes out once with its flag, so
+    requests and stays.  Those maxima come from the stays alone, one short list
+    per room, so the requests are read once.  Every candidate comes out once with its flag, so
     callers need no join back to the candidate list.  This holds for any
     stored dates, reversed ones too.
     """
@@ -213,7 +216,8 @@ def probe_candidates(candidates: DataFrame, stays: DataFrame, keep: Sequence[str
     probes = candidates.select("request_id", *room, *keep, F.lit(PROBE_OUT).alias("kind"),
                                F.unix_date("req_out").alias("day"),
                                F.unix_date("req_in").alias("val"))
-    events = (stays.where(F.col("checkin").isNotNull() & F.col("checkout").isNotNull())
+    dated = stays.where(F.col("checkin").isNotNull() & F.col("checkout").isNotNull())
+    events = (dated
               .select(F.lit(None).cast("string").alias("request_id"), *room,
                       *[F.lit(None).cast(types[c]).alias(c) for c in keep],
                       F.lit(START).alias("kind"), F.unix_date("checkin").alias("day"),
@@ -225,13 +229,14 @@ def probe_candidates(candidates: DataFrame, stays: DataFrame, keep: Sequence[str
     upto = Window.partitionBy(*part).orderBy("day", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     swept = events.withColumn("max_here", F.max(start_val).over(upto))
-    earlier = Window.partitionBy(*room).orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    latest_before = (swept.groupBy(*part).agg(F.max(start_val).alias("b_max"))
-                     .select(*part, F.max("b_max").over(earlier).alias("max_before")))
-    latest = F.greatest("max_here", "max_before")
+    blocks = (dated.groupBy(*room, F.floor(F.unix_date("checkin") / block_days).alias("block"))
+              .agg(F.max(F.unix_date("checkout")).alias("latest"))
+              .groupBy(*room).agg(F.collect_list(F.struct("block", "latest")).alias("blocks")))
+    max_before = F.array_max(F.transform(
+        F.filter("blocks", lambda b: b["block"] < F.col("block")), lambda b: b["latest"]))
+    latest = F.greatest("max_here", max_before)
     return (swept.where(F.col("kind") == PROBE_OUT)
-            .join(latest_before, part, "left")
+            .join(blocks, room, "left")
             .select("request_id", *room, *keep,
                     F.coalesce(latest > F.col("val"), F.lit(False)).alias("taken")))
 
@@ -254,33 +259,31 @@ def find_conflicts(routed: DataFrame, rooms: DataFrame, reservations: DataFrame)
 FREE_ROOM_COLUMNS = ("room_room_type", "capacity", "nightly_rate", "amenities")
 
 
-def _free_candidates(routed, rooms, reservations, routes, exact_only=False):
-    reqs = dated_requests(routed, routes)
-    cands = candidate_rooms(reqs, rooms, exact_only=exact_only)
-    free = probe_candidates(cands, blocking_stays(reservations), keep=FREE_ROOM_COLUMNS)
-    return reqs, free.where(~F.col("taken"))
+def _is_free():
+    return F.col("room_id").isNotNull() & ~F.col("taken")
+
+
+def _searched_rooms(routed, rooms, reservations, keep=()):
+    """Every dated search with its candidate rooms, or once without a room."""
+    cands = candidate_rooms(dated_requests(routed, ("search",)), rooms, how="left")
+    return probe_candidates(cands, blocking_stays(reservations), keep=keep)
 
 
 def search_available_rooms(routed: DataFrame, rooms: DataFrame,
                            reservations: DataFrame) -> DataFrame:
     """Free rooms (sorted by room_id) and their number for each dated search."""
-    reqs, free = _free_candidates(routed, rooms, reservations, ("search",))
-    found = free.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct(
-        "room_id", F.col("room_room_type").alias("room_type"), "capacity", "nightly_rate",
-        "amenities"))).alias("rooms"))
-    return (reqs.select("request_id").join(found, "request_id", "left")
-            .select("request_id",
-                    F.coalesce(F.size("rooms"), F.lit(0)).cast("int").alias("rooms_found"),
-                    F.coalesce("rooms", F.array().cast(
-                        "array<struct<room_id:string,room_type:string,capacity:int,"
-                        "nightly_rate:decimal(18,2),amenities:array<string>>>")).alias("rooms")))
+    room = F.struct("room_id", F.col("room_room_type").alias("room_type"), "capacity",
+                    "nightly_rate", "amenities")
+    return (_searched_rooms(routed, rooms, reservations, keep=FREE_ROOM_COLUMNS)
+            .groupBy("request_id")
+            .agg(F.array_sort(F.collect_list(F.when(_is_free(), room))).alias("rooms"))
+            .select("request_id", F.size("rooms").cast("int").alias("rooms_found"), "rooms"))
 
 
 def first_available_room(routed: DataFrame, rooms: DataFrame, reservations: DataFrame) -> DataFrame:
     """Per dated search: whether a candidate room is free and the smallest free room_id."""
-    reqs, free = _free_candidates(routed, rooms, reservations, ("search",))
-    first = free.groupBy("request_id").agg(F.min("room_id").alias("room_id"))
-    return (reqs.select("request_id").join(first, "request_id", "left")
+    return (_searched_rooms(routed, rooms, reservations)
+            .groupBy("request_id").agg(F.min(F.when(_is_free(), F.col("room_id"))).alias("room_id"))
             .select("request_id", F.col("room_id").isNotNull().alias("available"), "room_id"))
 
 
@@ -298,6 +301,12 @@ def stay_total(rate, guests, n):
     return ((rate + extra) * n).cast("decimal(18,2)")
 
 
+def booking_total(rate, guests, n):
+    """Price of a booking; 0 where its room type has no rate."""
+    return (F.when(rate.isNull(), F.lit(0).cast("decimal(18,2)"))
+            .otherwise(stay_total(rate, F.coalesce(guests, F.lit(0)), n)))
+
+
 def price_stays(routed: DataFrame, rooms: DataFrame) -> DataFrame:
     """``(rate + 15 * max(guests - 2, 0)) * nights`` for each dated booking request,
     the rate being that of the type's first room; an unknown type costs 0."""
@@ -307,9 +316,7 @@ def price_stays(routed: DataFrame, rooms: DataFrame) -> DataFrame:
     return (reqs.join(rates, ["property_id", "room_type"], "left")
             .select("request_id", n.cast("int").alias("nights"),
                     F.coalesce("rate", F.lit(0)).cast("decimal(18,2)").alias("rate"),
-                    F.when(F.col("rate").isNull(), F.lit(0).cast("decimal(18,2)"))
-                    .otherwise(stay_total(F.col("rate"), F.coalesce("guests", F.lit(0)), n))
-                    .alias("total")))
+                    booking_total(F.col("rate"), F.col("guests"), n).alias("total")))
 
 
 def quote_stays(routed: DataFrame, prices: dict[str, int] | None = None) -> DataFrame:
@@ -424,8 +431,7 @@ def admit_bookings(routed: DataFrame, rooms: DataFrame, reservations: DataFrame)
                 .otherwise(F.coalesce("reason", F.lit("no_room"))).alias("reason"),
                 "room_id",
                 F.when(F.col("room_id").isNotNull(),
-                       stay_total(F.coalesce("rate", F.lit(0)),
-                                  F.coalesce("guests", F.lit(0)), n)).alias("total")))
+                       booking_total(F.col("rate"), F.col("guests"), n)).alias("total")))
 
 
 # ------------------------------------------------------------ guest table
@@ -825,19 +831,19 @@ REVENUE_PER_AVAILABLE_ROOM_SQL = """
 WITH k AS (SELECT DISTINCT property_id, room_id FROM rooms
            WHERE property_id IS NOT NULL AND room_id IS NOT NULL),
 c AS (SELECT property_id, count(*) AS rooms FROM k GROUP BY ALL),
-ms AS (SELECT unnest(generate_series(date_trunc('month', DATE '{start}'),
-                                     date_trunc('month', DATE '{end}'), INTERVAL 1 MONTH))::DATE AS m),
+ms AS (SELECT unnest(generate_series(date_trunc('month', (SELECT min(checkin) FROM reservations)),
+                                     date_trunc('month', (SELECT max(checkout) - 1 FROM reservations)), INTERVAL 1 MONTH))::DATE AS m),
 o AS (SELECT c.property_id, strftime(ms.m, '%Y-%m') AS month,
-             (c.rooms * datediff('day', greatest(ms.m, DATE '{start}'),
-                                 least((ms.m + INTERVAL 1 MONTH)::DATE, DATE '{end}' + 1)))::BIGINT
+             (c.rooms * datediff('day', greatest(ms.m, (SELECT min(checkin) FROM reservations)),
+                                 least((ms.m + INTERVAL 1 MONTH)::DATE, (SELECT max(checkout) - 1 FROM reservations) + 1)))::BIGINT
                AS room_nights
       FROM c CROSS JOIN ms),
 s AS (SELECT r.* FROM reservations r JOIN k USING (property_id, room_id)
       WHERE lower(trim(r.status)) IN ('confirmada', 'confirmed') AND r.checkout > r.checkin
-        AND r.checkin <= DATE '{end}' AND r.checkout > DATE '{start}'),
+        AND r.checkin <= (SELECT max(checkout) - 1 FROM reservations) AND r.checkout > (SELECT min(checkin) FROM reservations)),
 d AS (SELECT property_id, total::DOUBLE / (checkout - checkin) AS per_night,
-             unnest(generate_series(greatest(checkin, DATE '{start}'),
-                                    least(checkout - 1, DATE '{end}'), INTERVAL 1 DAY))::DATE AS night
+             unnest(generate_series(greatest(checkin, (SELECT min(checkin) FROM reservations)),
+                                    least(checkout - 1, (SELECT max(checkout) - 1 FROM reservations)), INTERVAL 1 DAY))::DATE AS night
       FROM s),
 n AS (SELECT property_id, strftime(night, '%Y-%m') AS month, count(*) AS sold_nights,
              sum(per_night) AS room_revenue FROM d GROUP BY ALL)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions import rules
-from innflow.functions.columns import empty_to, month_key, with_evaluated_once
+from innflow.functions.columns import empty_to, month_key, utc_date, with_evaluated_once
 from innflow.functions.hmac import hmac_sha256_hex, padded_keys
 
 CANONICAL = ("reservation_id", "guest_name", "guest_email", "guest_phone", "checkin", "checkout",
@@ -204,7 +204,7 @@ def webhook_quarantine_report(webhooks: DataFrame, secrets: DataFrame) -> DataFr
     """Rejected deliveries per channel, property, UTC day and reason (repeats once)."""
     rejected = (intake(webhooks.dropDuplicates(["event_id"]), secrets)
                 .where(F.col("reject_reason").isNotNull()))
-    return (rejected.groupBy("channel", "property_id", F.to_date("received_at").alias("day"),
+    return (rejected.groupBy("channel", "property_id", utc_date("received_at").alias("day"),
                              F.col("reject_reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("rejected")))
 
@@ -364,6 +364,31 @@ def channel_stats(calls: DataFrame, by: Sequence[str] = ("property_id", "channel
         F.coalesce("_health", F.lit(True)).alias("healthy"))
 
 
+def api_error_rate_daily(calls: DataFrame) -> DataFrame:
+    """Calls, errors and latency percentiles per property, channel, operation and
+    UTC day of the call.  A call without a 2xx answer is an error; a percentile is
+    the smallest latency that covers that share of the calls with one."""
+    def percentile(share: float):
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY latency_ms)").cast("int")
+
+    keys = ["property_id", "channel", "operation", "day"]
+    return (calls.withColumn("day", utc_date("ts")).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("calls"), F.count_if(~_success()).alias("errors"),
+                 percentile(0.5).alias("p50_ms"), percentile(0.95).alias("p95_ms"))
+            .select(*keys, "calls", "errors",
+                    (F.lit(100.0) * F.col("errors") / F.col("calls")).alias("error_pct"),
+                    "p50_ms", "p95_ms"))
+
+
+API_ERROR_RATE_DAILY_SQL = """
+SELECT property_id, channel, operation, ts::DATE AS day, count(*) AS calls,
+       count(*) FILTER (WHERE NOT coalesce(http_status BETWEEN 200 AND 299, false)) AS errors,
+       100.0::DOUBLE * errors / calls AS error_pct,
+       quantile_disc(latency_ms, 0.5) AS p50_ms, quantile_disc(latency_ms, 0.95) AS p95_ms
+FROM channel_calls GROUP BY ALL
+"""
+
+
 # ------------------------------------------------------------------- jobs
 
 def job_states(events: DataFrame) -> DataFrame:

@@ -187,16 +187,11 @@ def offer_expr(mean_spend: str = "mean_spend"):
     return expr
 
 
-def recommend_offers(profiles: DataFrame, by: Sequence[str] = BY,
-                     limit: int | None = None) -> DataFrame:
+def recommend_offers(profiles: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Suggested room type, up to three extras, favourite month name, a spend-based
-    offer, a loyalty discount and activities, for every profiled guest.
-
-    ``limit`` optionally keeps the top guests by stays (then email) for a
-    bounded mailing; by default every guest is answered.
-    """
+    offer, a loyalty discount and activities, for every profiled guest."""
     months = string_array(rules.MONTH_NAMES)
-    out = profiles.select(
+    return profiles.select(
         *by, "guest_email", "room_type",
         F.slice("extras", 1, rules.MAX_SERVICES).alias("services"),
         F.element_at(months, F.col("fav_month")).alias("best_month"),
@@ -205,9 +200,6 @@ def recommend_offers(profiles: DataFrame, by: Sequence[str] = BY,
         .cast("int").alias("loyalty_discount"),
         activities_expr().alias("activities"),
     )
-    if limit is not None:
-        out = out.orderBy(F.col("loyalty_discount").desc(), "guest_email").limit(limit)
-    return out
 
 
 def recommend_for_audience(audience: DataFrame, history: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innflow.functions import rules
-from innflow.functions.columns import month_key, string_array
+from innflow.functions.columns import month_key, string_array, utc_date, with_evaluated_once
 
 # Default polarity lexicon for Portuguese guest reviews (lower case).
 POSITIVE_WORDS = (
@@ -62,11 +62,10 @@ def score_sentiment(reviews: DataFrame, positive: Sequence[str] = POSITIVE_WORDS
     pos = string_array(_with_plain_forms(positive))
     neg = string_array(_with_plain_forms(negative))
     words = _tokens(F.coalesce(F.col("text"), F.lit("")))
-    scored = reviews.withColumns({
-        "_p": F.size(F.filter(words, lambda w: F.array_contains(pos, w))).cast("double"),
-        "_n": F.size(F.filter(words, lambda w: F.array_contains(neg, w))).cast("double"),
-    })
-    p, n = F.col("_p"), F.col("_n")
+    hits = F.transform(F.array(pos, neg), lambda known: F.size(
+        F.filter(F.col("_words"), lambda w: F.array_contains(known, w))).cast("double"))
+    scored = with_evaluated_once(with_evaluated_once(reviews, "_words", words), "_hits", hits)
+    p, n = F.col("_hits")[0], F.col("_hits")[1]
     denom = p + n + NEUTRAL_BIAS
     label = (F.when((p + n) == 0, F.lit("NEUTRAL"))
              .when(p > 2 * n, F.lit("POSITIVE"))
@@ -111,7 +110,7 @@ def sentiment_by_month(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     review month (UTC)."""
     joined = scored.select("review_id", "label").join(
         reviews.select("review_id", "property_id", "created_at"), "review_id")
-    agg = joined.groupBy("property_id", month_key("created_at").alias("month")).agg(
+    agg = joined.groupBy("property_id", month_key(utc_date("created_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("label") == "POSITIVE").alias("positive"),
         F.count_if(F.col("label") == "NEGATIVE").alias("negative"))

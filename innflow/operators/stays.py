@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innflow.functions import rules
 from innflow.functions.columns import lead_days, month_key, nights
 
 BY = ("property_id",)
@@ -160,6 +161,33 @@ GROUP BY property_id
 """
 
 
+def extras_revenue_by_month(reservations: DataFrame,
+                            prices: dict[str, int] | None = None) -> DataFrame:
+    """Per property, check-in month and extra: reservations with it, their share of all
+    reservations and their value at list price, null where an extra has none.
+
+    A null entry beside each reservation's extras counts the reservation itself, so
+    one scan gives both counts.
+    """
+    prices = rules.EXTRA_PRICES if prices is None else prices
+    chosen = F.array_distinct(F.coalesce("extras", F.array().cast("array<string>")))
+    named = F.filter(chosen, lambda e: e.isNotNull())
+    month = ["property_id", "checkin_month"]
+    counts = (reservations.select("property_id", month_key("checkin").alias("checkin_month"),
+                                  F.explode(F.array_append(named, F.lit(None))).alias("extra"))
+              .groupBy(*month, "extra").agg(F.count(F.lit(1)).alias("reservations")))
+    everyone = F.max(F.when(F.col("extra").isNull(), F.col("reservations"))).over(
+        Window.partitionBy(*month))
+    price = F.lit(None).cast("decimal(18,2)")
+    for extra, value in prices.items():
+        price = F.when(F.col("extra") == extra, F.lit(value).cast("decimal(18,2)")).otherwise(price)
+    return (counts.withColumn("everyone", everyone).where(F.col("extra").isNotNull())
+            .select(*month, "extra", "reservations",
+                    (F.lit(100.0) * F.col("reservations") / F.col("everyone")).alias("uptake_pct"),
+                    price.alias("list_price"),
+                    (price * F.col("reservations")).cast("decimal(28,2)").alias("list_value")))
+
+
 def daily_demand(stays: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Reservations, revenue and guests per check-in day; days without bookings are absent."""
     return stays.groupBy(*by, F.col("checkin").alias("day")).agg(
@@ -204,3 +232,18 @@ FROM s LEFT JOIN d USING (property_id, day)
 
 def series_window(by: Sequence[str] = BY):
     return Window.partitionBy(*by).orderBy("day")
+
+_PRICES_SQL = ", ".join(f"('{extra}', {price})" for extra, price in rules.EXTRA_PRICES.items())
+
+EXTRAS_REVENUE_BY_MONTH_SQL = f"""
+WITH p(extra, list_price) AS (VALUES {_PRICES_SQL}),
+r AS (SELECT property_id, strftime(checkin, '%Y-%m') AS checkin_month, extras FROM reservations),
+t AS (SELECT property_id, checkin_month, count(*) AS everyone FROM r GROUP BY ALL),
+e AS (SELECT property_id, checkin_month, unnest(list_distinct(extras)) AS extra FROM r),
+n AS (SELECT property_id, checkin_month, extra, count(*) AS reservations FROM e
+      WHERE extra IS NOT NULL GROUP BY ALL)
+SELECT property_id, checkin_month, extra, reservations,
+       100.0::DOUBLE * reservations / everyone AS uptake_pct,
+       list_price::DECIMAL(18,2) AS list_price, (list_price * reservations)::DECIMAL(28,2) AS list_value
+FROM n JOIN t USING (property_id, checkin_month) LEFT JOIN p USING (extra)
+"""

@@ -134,3 +134,7 @@ def forecast_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def score_demand_batch(spark: SparkSession, root: str) -> DataFrame:
     return demand.score_demand_batch(demand_features(spark, root))
+
+
+def extras_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return stays.extras_revenue_by_month(read_table(spark, root, "reservations"))

@@ -79,10 +79,14 @@ def monthly_occupancy_rate(spark: SparkSession, root: str) -> DataFrame:
     return booking.monthly_occupancy_rate(room_night_inventory(spark, root))
 
 
-def revenue_per_available_room(spark: SparkSession, root: str, start: str = HISTORY_START,
-                               end: str = HISTORY_END) -> DataFrame:
-    return booking.revenue_per_available_room(read_table(spark, root, "rooms"),
-                                              read_table(spark, root, "reservations"), start, end)
+def revenue_per_available_room(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """From the first to the last stored night unless a range is given."""
+    reservations = read_table(spark, root, "reservations")
+    if start is None or end is None:
+        nights = reservations.agg(F.min("checkin"), F.date_sub(F.max("checkout"), 1)).first()
+        start, end = start or nights[0], end or nights[1]
+    return booking.revenue_per_available_room(read_table(spark, root, "rooms"), reservations,
+                                              start, end)
 
 
 def double_bookings(spark: SparkSession, root: str) -> DataFrame:

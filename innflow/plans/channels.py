@@ -64,3 +64,7 @@ def channel_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_job_status(spark: SparkSession, root: str) -> DataFrame:
     return channels.sync_job_status(read_table(spark, root, "sync_job_events"))
+
+
+def api_error_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    return channels.api_error_rate_daily(read_table(spark, root, "channel_calls"))

@@ -63,11 +63,10 @@ def _window(spark: SparkSession, root: str, as_of: dt.date, days: int) -> DataFr
     return stays.enrich_stays(stays.scan_reservations(res, as_of - dt.timedelta(days=days), as_of))
 
 
-def consolidated_report(spark: SparkSession, root: str, as_of: dt.date | None = None,
-                        history_days: int = 365) -> DataFrame:
+def consolidated_report(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """One nested document per property for the 31 check-in days up to ``as_of``:
     KPIs, room types, months, weekdays, tiers, retention, top guests, a
-    forecast (fitted on ``history_days`` of history), insights and alerts."""
+    forecast from all days up to then, insights and alerts."""
     as_of = as_of or latest_checkin(spark, root)
     # A dozen sections read the same month of stays: materialise it once in
     # the shared checkpoint folder instead of scanning the table per section.
@@ -78,7 +77,7 @@ def consolidated_report(spark: SparkSession, root: str, as_of: dt.date | None =
     retention = guests.guest_retention(value)
     insights = reports.key_insights(kpis, retention, stays.most_popular_room_type(occ))
     alerts = reports.management_alerts(kpis)
-    history = _window(spark, root, as_of, history_days)
+    history = analytics.all_stays(spark, root).where(F.col("checkin") <= F.lit(as_of))
     forecast = demand.forecast_demand(demand.fit_demand_model(
         demand.demand_features(stays.daily_demand(history))))
 
@@ -153,8 +152,7 @@ def discover_lake_tables(spark: SparkSession, root: str, lake_root: str | None =
     """Land reservations and marts into a lake folder, then infer and register
     every table found there."""
     lake_root = lake_root or run_dir(spark, "lake")
-    res = read_table(spark, root, "reservations")
-    lake.land_dataset(res, "reservations", "2023-01-01", "2025-12-31", f"{lake_root}/reservations")
+    land_reservations(spark, root, lake_root=f"{lake_root}/reservations")
     refresh_marts(spark, root, f"{lake_root}")
     return lake.discover_tables(spark, lake_root)
 
@@ -172,11 +170,7 @@ def refresh_marts(spark: SparkSession, root: str, marts_root: str | None = None)
     """Replace the occupancy, revenue and guest marts and report rows per mart
     and property, read back from what was written."""
     marts_root = marts_root or run_dir(spark, "marts")
-    s = analytics.all_stays(spark, root).persist()
-    try:
-        lake.write_marts(build_marts(s), marts_root)
-    finally:
-        s.unpersist()
+    lake.write_marts(build_marts(analytics.all_stays(spark, root)), marts_root)
     counts = [spark.read.parquet(f"{marts_root}/{m}").groupBy("property_id")
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(m).alias("mart"), "*")
               for m in MARTS]
@@ -221,7 +215,7 @@ def write_report_snapshots(spark: SparkSession, root: str, run_date: dt.date | N
     }
     for kind, df in kinds.items():
         lake.write_snapshot(df, kind, run_date, snapshot_root)
-    written = lake.count_snapshot_records(spark, snapshot_root, run_date)
+    written = lake.count_snapshot_records(spark, snapshot_root, run_date, list(kinds))
     return written.select("kind", F.lit(run_date).alias("run_date"), "records")
 
 

@@ -21,8 +21,12 @@ from innflow.streaming.runner import (compact, latest_per_key, run_until_caught_
                                       write_batch)
 
 
+# Files that one micro-batch takes unless told otherwise, so a backlog comes in parts.
+FILES_PER_BATCH = 1_000
+
+
 def _source(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, stream_path(spark, path), name, max_files)
+    return stream_table(spark, stream_path(spark, path), name, max_files or FILES_PER_BATCH)
 
 
 # ------------------------------------------------------------ webhooks
@@ -125,35 +129,40 @@ def daily_bookings(decoded: DataFrame) -> DataFrame:
         F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
 
 
-DAILY_KEYS = ("property_id", "day")
+MESSAGE_KEYS = ("message_id", "booking_key")
+
+
+def counted_once(decoded: DataFrame) -> DataFrame:
+    """One row per message, then one per reservation.  Where they disagree the
+    smallest value wins, so the order of arrival doesn't matter."""
+    rest = ("property_id", "day", "value")
+    messages = (decoded.groupBy("message_id").agg(F.min(F.struct("booking_key", *rest)).alias("m"))
+                .select("message_id", "m.*"))
+    return (messages.groupBy("booking_key").agg(F.min(F.struct("message_id", *rest)).alias("b"))
+            .select("booking_key", "b.*"))
 
 
 def count_daily_bookings(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files: int | None = None) -> None:
-    """Consume the BI queue: decode, drop redeliveries (same reservation counted
-    once, whenever it arrives) and keep per-day counts current."""
+    """Consume the BI queue: decode the messages and file them per micro-batch, then
+    fold redeliveries, so :func:`read_daily_bookings` counts each message once."""
     decoded = decode_reservation_events(_source(spark, source, "reservation_events", max_files))
-    counts = daily_bookings(decoded.dropDuplicates(["booking_key"]))
-    run_until_caught_up(counts, write_batch(out), checkpoint)
-    compact(spark, out, DAILY_KEYS)
+    run_until_caught_up(decoded.drop("sent_at"), write_batch(out), checkpoint, "append")
+    compact(spark, out, MESSAGE_KEYS)
 
 
 def read_daily_bookings(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, DAILY_KEYS)
+    return daily_bookings(counted_once(latest_per_key(spark, out, MESSAGE_KEYS)))
 
 
 # ---------------------------------------------------------- rate limits
 
 def rate_limit_counts(requests: DataFrame, limit: int = rules.RATE_LIMIT,
-                      window: str = rules.RATE_WINDOW, late_after: str | None = None) -> DataFrame:
+                      window: str = rules.RATE_WINDOW) -> DataFrame:
     """Requests per client and epoch-aligned window, kept when over ``limit``.
 
-    Without ``late_after`` every window stays open, so requests arriving
-    arbitrarily late still count; a long-running stream can pass a delay
-    (for example ``"1 day"``) to let Spark drop the state of older windows.
+    Every window stays open, so requests arriving arbitrarily late still count.
     """
-    if late_after:
-        requests = requests.withWatermark("received_at", late_after)
     return (requests.groupBy(F.window("received_at", window).alias("w"), "client")
             .agg(F.count(F.lit(1)).alias("requests"))
             .where(F.col("requests") > limit)
@@ -166,12 +175,10 @@ RATE_KEYS = ("client", "window_start")
 
 
 def watch_rate_limits(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      limit: int = rules.RATE_LIMIT, max_files: int | None = None,
-                      late_after: str | None = None) -> None:
+                      limit: int = rules.RATE_LIMIT, max_files: int | None = None) -> None:
     """Report clients over the request limit; nothing is blocked."""
     reqs = _source(spark, source, "request_log", max_files)
-    run_until_caught_up(rate_limit_counts(reqs, limit, late_after=late_after), write_batch(out),
-                        checkpoint)
+    run_until_caught_up(rate_limit_counts(reqs, limit), write_batch(out), checkpoint)
     compact(spark, out, RATE_KEYS)
 
 
@@ -249,13 +256,16 @@ WITH m AS (SELECT DISTINCT message_id, body FROM reservation_events WHERE json_v
 t AS (SELECT message_id, json_extract_string(body::JSON, '$.tipo') AS tipo,
              json_extract_string(body::JSON, '$.data') AS ds FROM m),
 d AS (SELECT message_id, ds::JSON AS dj FROM t WHERE tipo = 'nova_reserva' AND json_valid(ds)),
-k AS (
-  SELECT DISTINCT coalesce(json_extract_string(dj, '$.reserva_id'), 'message:' || message_id)
+v AS (
+  SELECT message_id, coalesce(json_extract_string(dj, '$.reserva_id'), 'message:' || message_id)
            AS booking_key,
          json_extract_string(dj, '$.property_id') AS property_id,
          TRY_CAST(json_extract_string(dj, '$.data_criacao') AS TIMESTAMPTZ)::DATE AS day,
          TRY_CAST(json_extract_string(dj, '$.valor_total') AS DECIMAL(18,2)) AS value
-  FROM d)
+  FROM d),
+o AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY booking_key,
+        property_id NULLS FIRST, day NULLS FIRST, value NULLS FIRST) = 1),
+k AS (SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY booking_key ORDER BY message_id) = 1)
 SELECT property_id, day, count(*) AS bookings, coalesce(sum(value), 0)::DECIMAL(28,2) AS revenue
 FROM k GROUP BY ALL
 """

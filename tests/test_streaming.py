@@ -76,7 +76,7 @@ def test_daily_bookings_count_each_reservation_once(spark, work):
     for _ in arrive(events, "sent_at", src):
         jobs.count_daily_bookings(spark, src, out, ckpt, max_files=1)
     got = jobs.read_daily_bookings(spark, out)
-    decoded = jobs.decode_reservation_events(events).dropDuplicates(["booking_key"])
+    decoded = jobs.counted_once(jobs.decode_reservation_events(events))
     expected = jobs.daily_bookings(decoded)
     key = ["property_id", "day"]
     assert rows(got.select(*expected.columns), key) == rows(expected, key)
