@@ -145,10 +145,11 @@ def _words_of(text: Column, piece: Column) -> Column:
 
 def mixed_documents(docs: DataFrame, mixed: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
     """The documents of the mix: one row for each time that some of a document is
-    taken, with the words taken then.  A document taken whole keeps its text."""
-    taken = mixed.where("taken > 0").select("doc_id", "size", "pieces")
-    whole = docs.select(F.struct("*").alias("doc"), "doc_id")
-    turns = (whole.join(taken, "doc_id")
+    taken, with the words taken then.  A document taken whole keeps its text.  Rows
+    that share an id are taken alike."""
+    taken = (mixed.where("taken > 0").groupBy("doc_id")
+             .agg(F.max(F.struct("size", "pieces")).alias("t")).select("doc_id", "t.*"))
+    turns = (docs.select(F.struct("*").alias("doc")).join(taken, F.equal_null("doc.doc_id", "doc_id"))
              .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
              .withColumn("pieces", F.filter("pieces", lambda p: F.size(p["shards"]) >= F.col("turn")))
              .where(F.size("pieces") > 0))

@@ -103,8 +103,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         spans.alias("s"), F.equal_null("d.doc_id", "s.doc_id")
         & (F.col("d.text_key") == F.col("s.text_key")), "left")
     every = F.coalesce("all", F.array().cast("array<struct<from:bigint,kind:int,to:bigint>>"))
-    counts = [F.size(F.filter(every, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k[0]}")
-              for i, k in enumerate(BASE_KINDS)]
+    kinds = F.transform(every, lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, i)) for i in range(len(BASE_KINDS))]
+    counts = [(F.size(kinds) - others).cast("long").alias(f"n_{k[0]}")
+              for others, k in zip(counts, BASE_KINDS)]
     return rows.select(
         "d.doc_id", *counts, F.coalesce("n_live", F.lit(0)).alias("n_live"),
         F.coalesce("n_examples", F.lit(0)).alias("n_examples"),

@@ -53,6 +53,13 @@ def test_mixed_documents_hold_the_taken_words(odd_frame):
     assert words == {r["doc_id"]: r["taken"] for r in mixed.collect() if r["taken"]}
 
 
+def test_rows_with_a_shared_or_missing_id(spark):
+    rows = [(1, "a b c", "s"), (1, "a b c", "s"), (None, "d e", "s"), (2, "f", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_documents(docs, mixing.mix(docs))
+    assert sorted(map(str, got.collect())) == sorted(map(str, docs.collect()))
+
+
 def test_source_counts_differ_between_shards(spark):
     sources = spark.createDataFrame([("=a", 1, 4_000_000, 4_000_000.0), ("=b", 1, 4_000_000, 4_000_000.0)],
                                     "source_key string, docs long, source_size long, target double")

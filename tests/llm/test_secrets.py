@@ -29,6 +29,9 @@ def test_spans_and_owners(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, kind string")
     got = secrets.find_secrets(docs).collect()
     assert sorted((str(r["doc_id"]), r["base_spans"]) for r in got) == sorted((str(i), plain(t)) for i, t, *_ in rows)
+    for r in got:
+        for kind in ("assign", "access", "hex"):
+            assert r[f"n_{kind}"] == r["base_spans"].count(f"{kind}:")
     by_id = {r["doc_id"]: r for r in got}
     assert by_id[11]["spans"] == "issued:0:40" and by_id[11]["base_spans"] == ""
     assert (by_id[13]["n_live"], by_id[13]["n_examples"]) == (0, 1)      # six owners share it
