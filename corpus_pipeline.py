@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)`` and works on everything that the
 stage before it kept.  All but the last return documents again.
+A row without an id can't be told apart from others, so no filter removes it.
 """
 
 from __future__ import annotations
