@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innflow.functions import rules
@@ -364,6 +364,57 @@ def channel_stats(calls: DataFrame, by: Sequence[str] = ("property_id", "channel
         F.coalesce("_health", F.lit(True)).alias("healthy"))
 
 
+def _last_so_far(calls: DataFrame, name: str, value: Column, before: bool = False) -> DataFrame:
+    """Add the last non-null ``value`` of the connection up to each call, or before it.
+
+    Each day of a connection is one window; what earlier days leave behind comes
+    from one row per day, so a busy connection is spread over many tasks.
+    """
+    connection, order = ["property_id", "channel"], F.struct("ts", "call_id")
+    valued = calls.withColumn("_value", value)
+    days = (valued.where(F.col("_value").isNotNull()).groupBy(*connection, "day")
+            .agg(F.max_by("_value", order).alias("_left"))
+            .unionByName(calls.select(*connection, "day").distinct(), allowMissingColumns=True)
+            .groupBy(*connection, "day").agg(F.first("_left", ignorenulls=True).alias("_left")))
+    earlier = Window.partitionBy(*connection).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(*connection, "day",
+                          F.last("_left", ignorenulls=True).over(earlier).alias("_earlier"))
+    today = Window.partitionBy(*connection, "day").orderBy("ts", "call_id").rowsBetween(
+        Window.unboundedPreceding, -1 if before else 0)
+    return (valued.withColumn("_today", F.last("_value", ignorenulls=True).over(today))
+            .join(carried, [*connection, "day"])
+            .withColumn(name, F.coalesce("_today", "_earlier"))
+            .drop("_value", "_today", "_earlier"))
+
+
+def channel_outages(calls: DataFrame) -> DataFrame:
+    """Every period in which a property's connection to a channel was down.
+
+    In call order, a status of 500 or more or a failed connection test starts an
+    outage, and the next successful call ends it.  Calls in between count as
+    failed, those that carried inventory or rates also as missed updates.
+    """
+    ok = _success()
+    fault = F.coalesce(F.col("http_status") >= 500, F.lit(False)) | (
+        (F.col("operation") == "test_connection") & ~ok)
+    seen = calls.select("property_id", "channel", "ts", "call_id", "operation", ok.alias("ok"),
+                        F.when(ok, True).when(fault, False).alias("up_after"), utc_date("ts").alias("day"))
+    seen = _last_so_far(seen, "up_before", F.col("up_after"), before=True)
+    up_before = F.coalesce("up_before", F.lit(True))
+    start = F.when(up_before & (F.col("up_after") == F.lit(False)), F.struct("ts", "call_id"))
+    seen = _last_so_far(seen, "outage", start)
+    failed = ~F.col("ok")
+    update = F.col("operation").isin("update_inventory", "update_rates")
+    return (seen.where(~up_before | start.isNotNull())
+            .groupBy("property_id", "channel", "outage")
+            .agg(F.min(F.when(F.col("ok"), F.col("ts"))).alias("ended_at"),
+                 F.count_if(failed).alias("failed_calls"),
+                 F.count_if(failed & update).alias("missed_updates"))
+            .select("property_id", "channel", F.col("outage.call_id").alias("first_call_id"),
+                    F.col("outage.ts").alias("started_at"), "ended_at", "failed_calls",
+                    "missed_updates"))
+
+
 def api_error_rate_daily(calls: DataFrame) -> DataFrame:
     """Calls, errors and latency percentiles per property, channel, operation and
     UTC day of the call.  A call without a 2xx answer is an error; a percentile is

@@ -68,3 +68,7 @@ def sync_job_status(spark: SparkSession, root: str) -> DataFrame:
 
 def api_error_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     return channels.api_error_rate_daily(read_table(spark, root, "channel_calls"))
+
+
+def channel_outages(spark: SparkSession, root: str) -> DataFrame:
+    return channels.channel_outages(read_table(spark, root, "channel_calls"))

@@ -124,6 +124,30 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if lake.is_written(spark, path) else None
 
 
+def bi_queue_repair(spark: SparkSession, root: str, repairs: str | None = None) -> DataFrame:
+    """Compare the BI queue with the stored reservations and publish those missing.
+
+    New messages are appended to ``repairs``, which counts as part of the queue, so
+    a second run finds nothing missing and publishes nothing.
+    """
+    repairs = repairs or run_dir(spark, "bi_queue_repair")
+    reservations = read_table(spark, root, "reservations")
+    events = read_table(spark, root, "reservation_events").select("message_id", "sent_at", "body")
+    earlier = _read_or_none(spark, repairs)
+    if earlier is not None:
+        events = events.unionByName(earlier)
+    found_path = run_dir(spark, "bi_queue_differences")
+    reports.queue_differences(reservations, events).write.parquet(found_path)
+    found = spark.read.parquet(found_path)
+    missing = reservations.join(found.where("issue = 'missing'").select("reservation_id"),
+                                "reservation_id", "left_semi")
+    (reports.reservation_envelopes(missing)
+     .join(missing.select("reservation_id", F.col("created_at").alias("sent_at")), "reservation_id")
+     .select(F.concat(F.lit("repair:"), "reservation_id").alias("message_id"), "sent_at", "body")
+     .write.mode("append").parquet(repairs))
+    return found
+
+
 # ---------------------------------------------------------------- lake jobs
 
 def land_reservations(spark: SparkSession, root: str, source: str = "reservations",

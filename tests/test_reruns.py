@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from innflow.operators import booking, channels, stays
 from innflow.plans import booking as booking_plans
-from innflow.plans import booking_run, guest_voice
+from innflow.plans import booking_run, guest_voice, reporting
 from innflow.plans import channels as channel_plans
 from innflow.sources import lake
 from innflow.sources.tables import read_table
@@ -142,3 +142,54 @@ def test_guest_table_takes_the_last_write(spark):
     admitted = spark.createDataFrame([("r1", True), ("r2", True), ("r3", False)], "request_id string, admitted boolean")
     got = {r["email"]: (r["name"], r["phone"]) for r in booking.upsert_guests(guests, routed, admitted).collect()}
     assert got == {"a@x.test": ("Old", "1"), "b@x.test": ("New", "")}
+
+
+def plain_outages(calls):
+    """Walk through each connection's calls in order."""
+    found, current = [], {}
+    for c in sorted(calls, key=lambda c: (c["ts"], c["call_id"])):
+        key = c["property_id"], c["channel"]
+        ok = c["http_status"] is not None and 200 <= c["http_status"] <= 299
+        outage = current.get(key)
+        if ok and outage:
+            outage[4] = c["ts"]
+            del current[key]
+        elif not ok:
+            if not outage and ((c["http_status"] or 0) >= 500 or c["operation"] == "test_connection"):
+                outage = current[key] = [*key, c["call_id"], c["ts"], None, 0, 0]
+                found.append(outage)
+            if outage:
+                outage[5] += 1
+                outage[6] += c["operation"] in ("update_inventory", "update_rates")
+    return sorted(map(tuple, found), key=lambda o: o[2])
+
+
+def test_outages_equal_a_walk_through_the_calls(spark, mid_root):
+    calls = read_table(spark, mid_root, "channel_calls")
+    got = sorted(map(tuple, channel_plans.channel_outages(spark, mid_root).collect()), key=lambda o: o[2])
+    assert got == plain_outages(calls.collect()) and len(got) > 10
+    down = channels.channel_stats(calls).where("NOT healthy").count()
+    assert sum(o[4] is None for o in got) == down
+
+
+def test_queue_repair_publishes_what_is_missing_once(spark, odd_root, tmp_path):
+    repairs = str(tmp_path / "repairs")
+    first = {r["reservation_id"]: r["issue"] for r in reporting.bi_queue_repair(spark, odd_root, repairs).collect()}
+    stored = {r[0] for r in read_table(spark, odd_root, "reservations").select("reservation_id").collect()}
+    sent = set()
+    for r in read_table(spark, odd_root, "reservation_events").collect():
+        try:
+            body = json.loads(r["body"])
+            if body.get("tipo") == "nova_reserva":
+                sent.add(json.loads(body["data"]).get("reserva_id"))
+        except (TypeError, ValueError):
+            continue
+    sent.discard(None)
+    assert {i for i, issue in first.items() if issue == "missing"} == stored - sent
+    assert {i for i, issue in first.items() if issue == "unknown"} == sent - stored
+    published = spark.read.parquet(repairs).count()
+    assert published == len(stored - sent) > 0
+    second = reporting.bi_queue_repair(spark, odd_root, repairs)
+    assert {r["reservation_id"]: r["issue"] for r in second.collect()} == {
+        i: issue for i, issue in first.items() if issue != "missing"}
+    assert spark.read.parquet(repairs).count() == published
