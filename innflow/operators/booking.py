@@ -434,6 +434,34 @@ def admit_bookings(routed: DataFrame, rooms: DataFrame, reservations: DataFrame)
                        booking_total(F.col("rate"), F.col("guests"), n)).alias("total")))
 
 
+def assign_missing_rooms(rooms: DataFrame, reservations: DataFrame) -> DataFrame:
+    """A free room of its type for every blocking stay stored without one.
+
+    Stays are served in order of booking, each taking the first room in which it
+    overlaps neither a stored stay nor one served before it.  Types compare in
+    lower case without padding.  Returns ``reservation_id, property_id, room_id,
+    reason``; without a room the reason is ``unknown_type`` or ``no_room``.
+    """
+    type_key = F.lower(F.trim("room_type")).alias("room_type")
+    roomless = (reservations.where(F.col("room_id").isNull() & is_blocking("status")
+                                   & (F.col("checkout") > F.col("checkin")))
+                .select(F.col("reservation_id").alias("request_id"), "property_id", type_key,
+                        F.col("created_at").alias("received_at"), F.col("checkin").alias("req_in"),
+                        F.col("checkout").alias("req_out")))
+    typed = rooms.withColumn("room_type", type_key)
+    free = probe_candidates(candidate_rooms(roomless, typed, exact_only=True),
+                            blocking_stays(reservations),
+                            keep=("room_type", "received_at", "req_in", "req_out")).where("NOT taken")
+    served = allocate_rooms(free.select(
+        "property_id", "room_type", "request_id", "received_at", "room_id",
+        F.unix_date("req_in").alias("lo"), F.unix_date("req_out").alias("hi")))
+    known = typed.select("property_id", "room_type", F.lit(True).alias("known")).distinct()
+    return (roomless.join(served, "request_id", "left").join(known, ["property_id", "room_type"], "left")
+            .select(F.col("request_id").alias("reservation_id"), "property_id", "room_id",
+                    F.when(F.col("room_id").isNotNull(), F.lit(None).cast("string"))
+                    .when(F.col("known"), "no_room").otherwise("unknown_type").alias("reason")))
+
+
 # ------------------------------------------------------------ guest table
 
 def upsert_guests(guests: DataFrame, routed: DataFrame, admitted: DataFrame) -> DataFrame:

@@ -193,3 +193,32 @@ def test_queue_repair_publishes_what_is_missing_once(spark, odd_root, tmp_path):
     assert {r["reservation_id"]: r["issue"] for r in second.collect()} == {
         i: issue for i, issue in first.items() if issue != "missing"}
     assert spark.read.parquet(repairs).count() == published
+
+
+def test_missing_rooms_equal_a_walk_through_the_stays(spark, odd_root, tmp_path):
+    stored = read_table(spark, odd_root, "reservations").collect()
+    rooms, stays_in = {}, {}
+    for r in read_table(spark, odd_root, "rooms").collect():
+        if r["room_type"] is not None:
+            rooms.setdefault((r["property_id"], r["room_type"].strip().lower()), []).append(r["room_id"])
+    holds = [r for r in stored if r["status"].strip().lower() in ("confirmada", "confirmed")]
+    for r in holds:
+        if r["room_id"] is not None:
+            stays_in.setdefault((r["property_id"], r["room_id"]), []).append((r["checkin"], r["checkout"]))
+    expected = {}
+    waiting = [r for r in holds if r["room_id"] is None and r["checkout"] > r["checkin"]]
+    for r in sorted(waiting, key=lambda r: (r["created_at"], r["reservation_id"])):
+        names = sorted(rooms.get((r["property_id"], r["room_type"].strip().lower()), []))
+        room = next((n for n in names if not any(
+            a < r["checkout"] and b > r["checkin"] for a, b in stays_in.get((r["property_id"], n), []))), None)
+        expected[r["reservation_id"]] = (room, None if room else "no_room" if names else "unknown_type")
+        if room:
+            stays_in.setdefault((r["property_id"], room), []).append((r["checkin"], r["checkout"]))
+    out = str(tmp_path / "assigned")
+    got = booking_run.assign_missing_rooms(spark, odd_root, out).collect()
+    assert {r["reservation_id"]: (r["room_id"], r["reason"]) for r in got} == expected
+    assert len(got) == len(expected) and any(room for room, _ in expected.values())
+    written = spark.read.parquet(f"{out}/reservations.parquet")
+    assert written.count() == len(stored)
+    again = booking.assign_missing_rooms(read_table(spark, odd_root, "rooms"), written)
+    assert again.where("room_id IS NOT NULL").count() == 0
