@@ -9,9 +9,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from innflow.operators import booking, channels, stays
+from innflow.operators import booking, channels, reports, stays
 from innflow.plans import booking as booking_plans
-from innflow.plans import booking_run, guest_voice, reporting
+from innflow.plans import analytics, booking_run, guest_voice, reporting
 from innflow.plans import channels as channel_plans
 from innflow.sources import lake
 from innflow.sources.tables import read_table
@@ -222,3 +222,24 @@ def test_missing_rooms_equal_a_walk_through_the_stays(spark, odd_root, tmp_path)
     assert written.count() == len(stored)
     again = booking.assign_missing_rooms(read_table(spark, odd_root, "rooms"), written)
     assert again.where("room_id IS NOT NULL").count() == 0
+
+
+def test_digest_text(spark):
+    kpis = spark.createDataFrame([("p", 2, 300, 183.56133757961783, 4, None)],
+                                 "property_id string, reservations long, revenue decimal(28,2), mean_revenue double, "
+                                 "nights long, mean_lead_days double")
+    insights = spark.createDataFrame([("p", 2, "second"), ("p", 1, "first")], "property_id string, line_no int, line string")
+    alerts = spark.createDataFrame([("p", "receita_baixa", "alta", "low", "act")],
+                                   "property_id string, alert_type string, priority string, message string, action string")
+    row = reports.manager_digests(insights, alerts, kpis).first()
+    assert row["alerts"] == 1 and row["body"].split("\n") == [
+        "Insights:", "first", "second", "Alertas:", "[ALTA] RECEITA BAIXA: low — act", "Métricas:",
+        "Reservations: 2", "Revenue: 300.00", "Mean Revenue: 183.56", "Nights: 4", "Mean Lead Days: -"]
+
+
+def test_report_forecast_equals_the_forecast(spark, small_root):
+    """A report up to the last check-in uses the same history as the forecast alone."""
+    report = reporting.consolidated_report(spark, small_root).select("property_id", F.inline("forecast"))
+    alone = analytics.forecast_demand(spark, small_root)
+    key = ["property_id", "day", "forecast", "lower", "upper"]
+    assert sorted(map(str, report.select(key).collect())) == sorted(map(str, alone.select(key).collect()))
