@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -225,7 +226,7 @@ def test_missing_rooms_equal_a_walk_through_the_stays(spark, odd_root, tmp_path)
 
 
 def test_digest_text(spark):
-    kpis = spark.createDataFrame([("p", 2, 300, 183.56133757961783, 4, None)],
+    kpis = spark.createDataFrame([("p", 2, Decimal("300.00"), 183.56133757961783, 4, None)],
                                  "property_id string, reservations long, revenue decimal(28,2), mean_revenue double, "
                                  "nights long, mean_lead_days double")
     insights = spark.createDataFrame([("p", 2, "second"), ("p", 1, "first")], "property_id string, line_no int, line string")
