@@ -1,5 +1,8 @@
 """Toxicity scores: logistic regression over hashed word n-grams and skip-grams.
 
+Words also count by their first letters, so that inflected forms too rare to
+learn one by one share a weight.
+
 Training is FTRL-proximal: every coordinate has its own learning rate, and an
 L1 penalty keeps weights at exactly zero until enough examples speak for them.
 What remains is a short list of weights, which is sent to every task; each
@@ -23,6 +26,7 @@ PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # ASCII letters to lower case, ASCII punctuation to spaces.
 FOLD = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 WORDS_AT_ONCE = 1 << 16
+STEM = 5      # bytes of a longer word that stand for all its forms
 WEIGHTS_SCHEMA = "feature long, weight double"
 
 
@@ -41,7 +45,7 @@ class Ftrl:
 
 
 def features(text: bytes, bits: int):
-    """Hashed words, word pairs and pairs with one word between, in blocks.
+    """Hashed words, stems, word pairs and pairs with one word between, in blocks.
 
     Feature 0 stands for the bias and is in the first block alone.
     """
@@ -51,10 +55,12 @@ def features(text: bytes, bits: int):
     for start in range(0, len(words), WORDS_AT_ONCE):
         part = words[start:start + WORDS_AT_ONCE + 2]
         h = np.fromiter(map(xxhash.xxh64_intdigest, part), np.uint64, len(part))
+        stems = {w[:STEM] + b"*" for w in part if len(w) > STEM}
+        stems = np.fromiter(map(xxhash.xxh64_intdigest, stems), np.uint64, len(stems))
         mixed = h * np.uint64(0x9E3779B97F4A7C15)
         pairs = (mixed[:-1] ^ h[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
         skips = (mixed[:-2] + h[2:]) * np.uint64(0x165667B19E3779F9)
-        yield (np.concatenate([h, pairs, skips]) >> shift).astype(np.int64)
+        yield (np.concatenate([h, stems, pairs, skips]) >> shift).astype(np.int64)
 
 
 def fit(examples: list[tuple[bytes, int]], settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:

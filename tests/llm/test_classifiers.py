@@ -44,6 +44,18 @@ def test_toxicity(made_up, odd_frame, no_docs):
     assert toxicity.score_texts(no_docs, weights).count() == 0
 
 
+def test_unseen_forms_of_a_word():
+    """Every example inflects its invented insult anew, and so does the text to score."""
+    plain = b"rain fell over the quiet town all day"
+    examples = [(plain + b" dunderclot%d" % i if i % 2 else plain + b" visitor%d" % i, i % 2)
+                for i in range(400)]
+    used, weights = toxicity.fit(examples, toxicity.Ftrl())
+    dense = np.zeros(1 << toxicity.Ftrl().bits)
+    dense[used] = weights
+    assert toxicity.score(plain + b" dunderclotting", dense, toxicity.Ftrl().bits) > 0.5
+    assert toxicity.score(plain + b" visitors", dense, toxicity.Ftrl().bits) < 0.5
+
+
 def test_quality(made_up, odd_frame, no_docs):
     model = compression_quality.train(made_up.where(~held_out(made_up["doc_id"])))
     assert accuracy(compression_quality.score_texts(made_up, model), made_up, "quality", 0.3) > 0.97
