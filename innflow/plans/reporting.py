@@ -68,9 +68,12 @@ def consolidated_report(spark: SparkSession, root: str, as_of: dt.date | None =
     KPIs, room types, months, weekdays, tiers, retention, top guests, a
     forecast from all days up to then, insights and alerts."""
     as_of = as_of or latest_checkin(spark, root)
-    # A dozen sections read the same month of stays: materialise it once in
-    # the shared checkpoint folder instead of scanning the table per section.
-    win = _window(spark, root, as_of, rules.REPORT_LOOKBACK_DAYS).checkpoint()
+    # A dozen sections read the same month of stays: it is stored once by column,
+    # so that each section reads only the columns it needs.
+    stays_path = run_dir(spark, "report_stays")
+    month = _window(spark, root, as_of, rules.REPORT_LOOKBACK_DAYS)
+    month.write.parquet(stays_path)
+    win = spark.read.schema(month.schema).parquet(stays_path)
     kpis = _kpis_all_properties(spark, root, win)
     value = guests.guest_value(win)
     occ = stays.occupancy_by_room_type(win)

@@ -7,11 +7,11 @@ ten messages with the greatest turns.  Full history stays in the message table.
 
 from __future__ import annotations
 
-import bisect
 import json
-import math
 import sys
 
+import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 # Executors run this module's state function; ship its code with the task.
@@ -21,53 +21,45 @@ STATE_SCHEMA = "messages long, last_activity_us long, turns string, context stri
 OUTPUT_SCHEMA = "session_id string, messages long, last_activity_us long, context string"
 
 
-def _seen(ranges: list[list[int]], turn: int) -> bool:
-    """Whether ``turn`` lies in one of the sorted, disjoint ``[lo, hi]`` ranges."""
-    i = bisect.bisect_right(ranges, [turn, math.inf]) - 1
-    return i >= 0 and ranges[i][0] <= turn <= ranges[i][1]
+def unseen(ranges: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """Which ``turns`` lie in none of the sorted, disjoint ``[lo, hi]`` rows."""
+    if not len(ranges):
+        return np.ones(len(turns), bool)
+    at = np.searchsorted(ranges[:, 0], turns, side="right") - 1
+    return (at < 0) | (turns > ranges[at, 1])
 
 
-def _add(ranges: list[list[int]], turn: int) -> list[list[int]]:
-    """Insert an unseen ``turn``, merging it with adjacent ranges (in place)."""
-    i = bisect.bisect_right(ranges, [turn, math.inf])
-    joins_left = i > 0 and ranges[i - 1][1] == turn - 1
-    joins_right = i < len(ranges) and ranges[i][0] == turn + 1
-    if joins_left and joins_right:
-        ranges[i - 1][1] = ranges[i][1]
-        del ranges[i]
-    elif joins_left:
-        ranges[i - 1][1] = turn
-    elif joins_right:
-        ranges[i][0] = turn
-    else:
-        ranges.insert(i, [turn, turn])
-    return ranges
+def with_turns(ranges: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """The ranges with distinct unseen ``turns`` added, adjacent ones merged."""
+    spans = np.concatenate([ranges, np.column_stack([turns, turns])])
+    if not len(spans):
+        return spans
+    spans = spans[spans[:, 0].argsort()]
+    gap = spans[1:, 0] > spans[:-1, 1] + 1
+    return np.column_stack([spans[np.append(True, gap), 0], spans[np.append(gap, True), 1]])
 
 
 def make_state_function(keep: int):
     """State function keeping the ``keep`` latest messages of each session."""
 
     def advance(key, batches, state):
-        import pandas as pd
-
-        if state.exists:
-            messages, last_us, turns, context = state.get
-            ranges, ctx = json.loads(turns), json.loads(context)
-        else:
-            messages, last_us, ranges, ctx = 0, None, [], []
+        messages, last_us, turns, context = state.get if state.exists else (0, None, "[]", "[]")
+        ranges = np.array(json.loads(turns), np.int64).reshape(-1, 2)
+        latest = json.loads(context)
         for pdf in batches:
-            for turn, role, text, ts_us in pdf[["turn", "role", "text", "ts_us"]].itertuples(
-                    index=False):
-                turn, ts_us = int(turn), int(ts_us)
-                if _seen(ranges, turn):
-                    continue
-                ranges = _add(ranges, turn)
-                messages += 1
-                last_us = ts_us if last_us is None else max(last_us, ts_us)
-                ctx.append({"turn": turn, "role": role, "text": text, "ts_us": ts_us})
-                ctx = sorted(ctx, key=lambda m: m["turn"])[-keep:]
-        state.update((messages, last_us, json.dumps(ranges), json.dumps(ctx)))
+            new = pdf[["turn", "role", "text", "ts_us"]].drop_duplicates("turn")
+            new = new[unseen(ranges, new["turn"].to_numpy())]
+            if new.empty:
+                continue
+            ranges = with_turns(ranges, new["turn"].to_numpy())
+            messages += len(new)
+            newest_us = int(new["ts_us"].max())
+            last_us = newest_us if last_us is None else max(last_us, newest_us)
+            latest += new.nlargest(keep, "turn").to_dict("records")
+            latest = sorted(latest, key=lambda m: m["turn"])[-keep:]
+        context = json.dumps(latest)
+        state.update((messages, last_us, json.dumps(ranges.tolist()), context))
         yield pd.DataFrame({"session_id": [key[0]], "messages": [messages],
-                            "last_activity_us": [last_us], "context": [json.dumps(ctx)]})
+                            "last_activity_us": [last_us], "context": [context]})
 
     return advance

@@ -31,11 +31,15 @@ def _source(spark: SparkSession, path: str, name: str, max_files: int | None) ->
 
 # ------------------------------------------------------------ webhooks
 
+VERSION_KEYS = ("channel", "reservation_id")
+VERSION_ORDER = ("version_ts", "event_id")
+
+
 def ingest_webhooks(spark: SparkSession, source: str, secrets: DataFrame, out: str,
                     checkpoint: str, max_files: int | None = None) -> None:
     """Verify, normalise and file every delivery: accepted versions (deduplicated
     within the batch) go to ``out/versions``, rejects with their reason to
-    ``out/quarantine``, both per micro-batch."""
+    ``out/quarantine``, both per micro-batch.  Older versions are then folded away."""
     checked = channels.intake(_source(spark, source, "webhooks", max_files), secrets)
     versions_out, quarantine_out = f"{out}/versions", f"{out}/quarantine"
 
@@ -43,12 +47,11 @@ def ingest_webhooks(spark: SparkSession, source: str, secrets: DataFrame, out: s
         df = df.persist()
         try:
             accepted = df.where(F.col("reject_reason").isNull())
-            per_key = (accepted.groupBy("channel", "reservation_id")
+            per_key = (accepted.groupBy(*VERSION_KEYS)
                        .agg(F.max_by(F.struct(*[c for c in channels.LEDGER_COLUMNS
-                                                if c not in ("channel", "reservation_id")],
-                                              "version_ts"),
-                                     F.struct("version_ts", "event_id")).alias("v"))
-                       .select("channel", "reservation_id", "v.*"))
+                                                if c not in VERSION_KEYS], "version_ts"),
+                                     F.struct(*VERSION_ORDER)).alias("v"))
+                       .select(*VERSION_KEYS, "v.*"))
             per_key.write.mode("overwrite").parquet(f"{versions_out}/batch_id={batch_id}")
             (df.where(F.col("reject_reason").isNotNull())
              .select("event_id", "channel", "property_id", "received_at", "reject_reason", "body")
@@ -57,12 +60,13 @@ def ingest_webhooks(spark: SparkSession, source: str, secrets: DataFrame, out: s
             df.unpersist()
 
     run_until_caught_up(checked, on_batch, checkpoint, output_mode="append")
+    compact(spark, versions_out, VERSION_KEYS, VERSION_ORDER)
 
 
 def read_ledger(spark: SparkSession, out: str) -> DataFrame:
     """The newest accepted version of every channel reservation written so far."""
-    versions = spark.read.parquet(f"{out}/versions").drop("batch_id")
-    return channels.latest_versions(versions)
+    return (latest_per_key(spark, f"{out}/versions", VERSION_KEYS, VERSION_ORDER)
+            .select(*channels.LEDGER_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Stateful results are written per micro-batch into ``<out>/batch_id=<n>`` and
 each batch folder is overwritten as a whole, so a batch replayed after a
 failure replaces its own output instead of adding to it.  Readers take the
-row of the latest batch per key.
+row of the latest batch per key, or the one greatest by the columns ``newest``
+where rows may arrive out of order.
 
 After a run catches up, :func:`compact` folds the latest row per key into a
 snapshot ``<out>/_compacted/through=<n>``; readers then read the newest
@@ -71,7 +72,8 @@ def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return ids
 
 
-def _latest_with_batch(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+def _latest_with_batch(spark: SparkSession, out: str, keys: Sequence[str],
+                       newest: Sequence[str]) -> DataFrame:
     snapshots = _committed_ids(spark, f"{out}/{SNAPSHOTS}", "through=")
     rows = spark.read.parquet(out)
     if snapshots:
@@ -83,16 +85,18 @@ def _latest_with_batch(spark: SparkSession, out: str, keys: Sequence[str]) -> Da
                                                                         .dataType))))
     cols = [c for c in rows.columns if c not in (*keys, "batch_id")]
     return (rows.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols, "batch_id"), "batch_id").alias("_r"))
+            .agg(F.max_by(F.struct(*cols, "batch_id"), F.struct(*newest, "batch_id")).alias("_r"))
             .select(*keys, "_r.*"))
 
 
-def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """Rows of the newest batch per key from a folder written by :func:`write_batch`."""
-    return _latest_with_batch(spark, out, keys).drop("batch_id")
+def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str],
+                   newest: Sequence[str] = ()) -> DataFrame:
+    """The latest row per key from a folder written by :func:`write_batch`."""
+    return _latest_with_batch(spark, out, keys, newest).drop("batch_id")
 
 
-def compact(spark: SparkSession, out: str, keys: Sequence[str]) -> None:
+def compact(spark: SparkSession, out: str, keys: Sequence[str],
+            newest: Sequence[str] = ()) -> None:
     """Fold the latest row per key, through the newest committed batch, into a
     snapshot that later reads start from.  Run it between stream runs; a
     snapshot cut short leaves no marker and is ignored."""
@@ -103,5 +107,5 @@ def compact(spark: SparkSession, out: str, keys: Sequence[str]) -> None:
     done = _committed_ids(spark, f"{out}/{SNAPSHOTS}", "through=")
     if done and max(done) >= through:
         return
-    (_latest_with_batch(spark, out, keys).where(F.col("batch_id") <= through)
+    (_latest_with_batch(spark, out, keys, newest).where(F.col("batch_id") <= through)
      .write.mode("overwrite").parquet(f"{out}/{SNAPSHOTS}/through={through}"))

@@ -115,25 +115,37 @@ def test_webhook_ingest_equals_batch_ledger(spark, work):
 
 
 def test_seen_turn_ranges_match_a_set():
-    import random
+    import numpy as np
 
-    from innflow.streaming.chat_state import _add, _seen
+    from innflow.streaming.chat_state import unseen, with_turns
     for seed in range(50):
-        rnd = random.Random(seed)
-        ranges, seen = [], set()
-        for _ in range(80):
-            turn = rnd.randint(0, 50)
-            assert _seen(ranges, turn) == (turn in seen)
-            if turn not in seen:
-                _add(ranges, turn)
-                seen.add(turn)
+        rnd = np.random.default_rng(seed)
+        ranges, seen = np.empty((0, 2), np.int64), set()
+        for _ in range(12):
+            turns = np.unique(rnd.integers(0, 60, rnd.integers(0, 9)))
+            rnd.shuffle(turns)
+            new = turns[unseen(ranges, turns)]
+            assert set(new.tolist()) == set(turns.tolist()) - seen
+            ranges = with_turns(ranges, new)
+            seen |= set(new.tolist())
         merged = []
         for t in sorted(seen):
             if merged and merged[-1][1] == t - 1:
                 merged[-1][1] = t
             else:
                 merged.append([t, t])
-        assert ranges == merged
+        assert ranges.tolist() == merged
+
+
+def test_compaction_keeps_the_newest_version_however_late_it_came(spark):
+    from innflow.streaming import runner
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    write = runner.write_batch(out)
+    for batch_id, rows_in in enumerate([[("a", 5), ("b", 1)], [("a", 3)], [("b", 2), ("a", 4)]]):
+        write(spark.createDataFrame(rows_in, "k string, version long"), batch_id)
+        runner.compact(spark, out, ["k"], ["version"])
+    got = runner.latest_per_key(spark, out, ["k"], ["version"]).collect()
+    assert sorted(map(tuple, got)) == [("a", 5), ("b", 2)]
 
 
 def test_compaction_keeps_latest_rows_and_skips_unfinished_snapshots(spark):
