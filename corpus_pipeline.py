@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token counts and digests of the mixed documents."""
-    return bpe.encode_round_trip(docs, queries.vocabulary())
+    """The token ids of the mixed documents, very long texts in several rows."""
+    return bpe.encode_texts(docs, queries.vocabulary())
 
 
 STAGES = [

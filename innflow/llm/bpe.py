@@ -34,6 +34,7 @@ RUNS = [regex.compile(p) for p in (r"\p{L}+", r"\p{N}+", r"[^\s\p{L}\p{N}]+", r"
 SPLIT_LOOKAHEAD = 4       # characters after a word's end that can still move it
 BLOCK_CHARS = 1 << 16     # text read at a time
 CACHED_WORDS = 1_000_000  # words whose ids a task remembers
+PART_IDS = 1 << 16        # most ids in one row
 
 
 def _byte_letters() -> dict[str, int]:
@@ -205,6 +206,39 @@ def blocks(text: str) -> Iterator[str]:
     return (text[i:i + BLOCK_CHARS] for i in range(0, len(text), BLOCK_CHARS))
 
 
+def in_parts(ids: Iterable[list[int]], size: int) -> Iterator[list[int]]:
+    """The same ids in lists of ``size`` and a last one with the rest; one empty list if there are none."""
+    held: list[int] = []
+    for found in ids:
+        held += found
+        while len(held) > size:
+            yield held[:size]
+            held = held[size:]
+    yield held
+
+
+def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id",
+                 text_col: str = "text", part_ids: int = PART_IDS) -> DataFrame:
+    """The token ids of each whole text: its id, ``text_sha256, part, ids``.
+
+    A text with more than ``part_ids`` ids has several rows, numbered from 0 and
+    one after another; null and empty texts have one row without ids.  Texts that
+    share an id are told apart by their digest.  ``definition`` is the text of
+    the vocabulary's JSON file, so executors need no file of their own.
+    """
+    def work(rows):
+        bpe = load(definition)
+        for doc_id, data in rows:
+            digest = hashlib.sha256(data).hexdigest()
+            ids = bpe.encode(blocks(data.decode("utf-8", "replace")))
+            for part, found in enumerate(in_parts(ids, part_ids)):
+                yield doc_id, digest, part, found
+
+    return map_texts(docs, id_col, text_col,
+                     f"{id_field(docs, id_col)},text_sha256 string,part int,ids array<int>", work,
+                     batch_rows=100)
+
+
 def encode_round_trip(docs: DataFrame, definition: str, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Encode each whole text, decode the ids again, and return digests of both.

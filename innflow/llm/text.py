@@ -38,11 +38,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def map_texts(df: DataFrame, id_col: str, text_col: str, schema: str,
-              work: Callable[[Iterator[tuple[object, bytes]]], Iterator[tuple]]) -> DataFrame:
+              work: Callable[[Iterator[tuple[object, bytes]]], Iterator[tuple]],
+              batch_rows: int = 1000) -> DataFrame:
     """Run ``work`` over ``(id, UTF-8 bytes)`` pairs of each partition.
 
     Null texts arrive as empty bytes.  Rows go through in Arrow batches, and
-    results leave in batches of a thousand, so memory holds one batch only.
+    results leave in batches of ``batch_rows``, so memory holds one batch only.
     """
     fields = pa.schema([_arrow_field(part) for part in schema.split(",")])
 
@@ -55,7 +56,7 @@ def map_texts(df: DataFrame, id_col: str, text_col: str, schema: str,
         rows: list[tuple] = []
         for row in work(pairs()):
             rows.append(row)
-            if len(rows) >= 1000:
+            if len(rows) >= batch_rows:
                 yield _to_batch(rows, fields)
                 rows = []
         if rows:
@@ -71,7 +72,8 @@ def id_field(df: DataFrame, id_col: str) -> str:
 
 
 _ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(),
-                "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}
+                "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(),
+                "array<int>": pa.list_(pa.int32())}
 
 
 def _arrow_field(part: str) -> pa.Field:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from innflow.llm import bpe, queries
 
 LIBRARY = Tokenizer.from_str(queries.vocabulary())
@@ -58,3 +59,25 @@ def test_every_document(odd_frame, odd_docs, no_docs):
     got = bpe.encode_round_trip(odd_frame, queries.vocabulary()).collect()
     assert sorted(map(tuple, got)) == sorted(expected)
     assert bpe.encode_round_trip(no_docs, queries.vocabulary()).count() == 0
+
+
+def test_token_ids_of_every_document(odd_frame, odd_docs, no_docs):
+    """Whole ids in numbered parts, also of rows that share an id."""
+    docs = [*odd_docs, (500, "another text", *odd_docs[-1][2:])]
+    frame = odd_frame.unionByName(odd_frame.sparkSession.createDataFrame(docs[-1:], odd_frame.schema))
+    texts = {}
+    for doc_id, digest, part, ids in bpe.encode_texts(frame, queries.vocabulary(), part_ids=1000).collect():
+        assert len(ids) <= 1000
+        texts.setdefault((doc_id, digest), {}).setdefault(part, []).append(ids)
+    assert len(texts) == len({(r[0], r[1]) for r in docs}) and max(map(len, texts.values())) > 30
+    for doc_id, text, *_ in docs:
+        parts = texts[doc_id, hashlib.sha256((text or "").encode()).hexdigest()]
+        ids = [i for part in sorted(parts) for i in parts[part][0]]
+        assert ids == LIBRARY.encode(text or "", add_special_tokens=False).ids
+    assert bpe.encode_texts(no_docs, queries.vocabulary()).count() == 0
+
+
+def test_pipeline_ends_with_token_ids(odd_frame, odd_docs):
+    name, last = corpus_pipeline.STAGES[-1]
+    rows = last(odd_frame.sparkSession, odd_frame, "").where("doc_id < 60").collect()
+    assert {r["doc_id"]: "".join(OWN.decode([r["ids"]])) for r in rows} == {r[0]: r[1] for r in odd_docs[:60]}
