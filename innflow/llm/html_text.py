@@ -1,10 +1,12 @@
 """Main text of web pages: what is left once a site's template is removed.
 
-Every element subtree outside running text is hashed and counted per host.
-Subtrees that recur on many pages of a host (menus, footers, banners, notices)
-belong to its template and are deleted.  What the site doesn't repeat but its
-markup declares to be no content goes too, and where a page marks its article,
-only text inside it is taken.
+Every text block is known by the hash of the element subtree that holds it, and
+these are counted per host.  Subtrees that recur beside different main texts on
+many pages of a host (menus, footers, notices)
+belong to its template and are deleted; copied articles and pages fetched again
+count once, so they keep their text.  What the site doesn't repeat but its markup
+declares to be no content goes too, and where a page marks its article, only text
+inside it is taken.
 """
 
 from __future__ import annotations
@@ -20,14 +22,16 @@ from pyspark.sql import functions as F
 
 from innflow.llm.text import stored
 
-MIN_PAGES = 5          # pages of a host that share a subtree before it is template
+MIN_PAGES = 5          # pages of a host that share a subtree before it is template ...
+MIN_SHARE = 0.25       # ... and their share of all its pages
+WHOLE_PAGE = 0         # stands for a page among its subtrees
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr br".split())
-# Elements that hold running text: copied paragraphs are content, not template.
-RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table thead tbody tr td "
-                    "th figure figcaption".split())
+# Parts of an article that mean little alone: they go or stay with what holds them.
+PARTS = frozenset("article p ul ol dl blockquote pre table figure h1 h2 h3 h4 h5 h6 li dt dd "
+                  "caption thead tbody tfoot tr td th figcaption".split())
 # Elements that never hold a page's main text.
 NO_CONTENT = frozenset("head title script style noscript template svg iframe object canvas nav "
                        "header footer aside form button select textarea dialog menu".split())
@@ -40,8 +44,9 @@ NO_CONTENT_NAMES = regex.compile(
     r"sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", regex.IGNORECASE)
 ARTICLE, MAIN, BODY = 2, 1, 0
 
-PARSED_SCHEMA = ("page_id {kind}, url string, page_key long, subtrees array<long>, "
-                 "blocks array<struct<text:string,subtrees:array<long>>>")
+PARSED_SCHEMA = ("page_id {kind}, url string, page_key long, "
+                 "subtrees array<struct<subtree:long,rest:long,main:boolean>>, "
+                 "blocks array<struct<text:string,subtree:long>>")
 
 
 class _Element:
@@ -50,14 +55,15 @@ class _Element:
     def __init__(self, tag: str, names: str, parent: _Element | None, content: bool, region: int):
         self.tag, self.content, self.region = tag, content, region
         self.hash = xxhash.xxh64(f"{tag} {names}".encode())
-        # Inside an article, running text is never template, nor is the article itself.
-        shielded = region == ARTICLE and (tag in RUNNING or tag == "article")
-        whole = tag in ("html", "body", "main") or tag in INLINE
-        self.owner = None if shielded or whole else []
+        part = region == ARTICLE and tag in PARTS
+        whole = tag in ("", "html", "body", "main") or tag in INLINE
+        self.owner = None if part or whole else []
 
 
 class Page(HTMLParser):
-    """Text blocks of one page, each with the subtrees that hold it."""
+    """Text blocks of one page, each with the smallest subtree that holds it.
+
+    A larger subtree can't recur without the smaller ones in it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -69,12 +75,12 @@ class Page(HTMLParser):
         words = " ".join("".join(self.text).split())
         self.text = []
         if words:
-            holders = [e for e in self.stack if e.owner is not None]
             top = self.stack[-1]
             self.blocks.append({"text": words, "region": top.region, "content": top.content,
-                                "subtrees": []})
-            for e in holders:
-                e.owner.append(len(self.blocks) - 1)
+                                "subtree": None})
+            holder = next((e for e in reversed(self.stack) if e.owner is not None), None)
+            if holder:
+                holder.owner.append(len(self.blocks) - 1)
 
     def _close(self, depth: int) -> None:
         """End the elements from ``depth`` on; a subtree's hash is then complete."""
@@ -85,7 +91,7 @@ class Page(HTMLParser):
             number = element.hash.intdigest()
             self.stack[-1].hash.update(number.to_bytes(8, "little"))
             for i in element.owner or ():
-                self.blocks[i]["subtrees"].append(number - (1 << 63))
+                self.blocks[i]["subtree"] = number - (1 << 63)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -139,46 +145,76 @@ def allowed(blocks: list[dict]) -> list[dict]:
     the main part, else in the body."""
     content = [b for b in blocks if b["content"]]
     region = max((b["region"] for b in content), default=BODY)
-    return [{"text": b["text"], "subtrees": b["subtrees"]} for b in content if b["region"] == region]
+    return [{"text": b["text"], "subtree": b["subtree"]} for b in content if b["region"] == region]
+
+
+def surroundings(blocks: list[dict], main: list[dict]) -> list[dict]:
+    """Each subtree of a page, a hash of the possible main text outside it, and
+    whether some is inside."""
+    inside = dict.fromkeys((b["subtree"] for b in blocks if b["subtree"] is not None), 0)
+    held = {b["subtree"] for b in main}
+    total = 0
+    for b in main:
+        number = xxhash.xxh64_intdigest(b["text"].encode("utf-8", "replace"))
+        total += number
+        if b["subtree"] is not None:
+            inside[b["subtree"]] += number
+    inside[WHOLE_PAGE] = 0
+    return [{"subtree": s, "rest": (total - n) % (1 << 64) - (1 << 63), "main": s in held or s == WHOLE_PAGE}
+            for s, n in inside.items()]
 
 
 def parse(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
     """Every page's subtrees, and those of its text blocks that its markup allows
-    as main text.  ``page_key`` stands for its URL and HTML, so pages need no
-    unique id."""
+    as main text.  ``page_key`` stands for its URL, or its HTML if it has none, so
+    pages need no unique id."""
     kind = pages.schema[id_col].dataType.simpleString()
     schema = PARSED_SCHEMA.format(kind=kind)
-    numbers = pa.list_(pa.int64())
-    blocks_type = pa.list_(pa.struct([("text", pa.string()), ("subtrees", numbers)]))
+    subtrees_type = pa.list_(pa.struct([("subtree", pa.int64()), ("rest", pa.int64()), ("main", pa.bool_())]))
+    blocks_type = pa.list_(pa.struct([("text", pa.string()), ("subtree", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 pages = [Page().read(html.as_py() or "") for html in part.column(3)]
-                subtrees = [{s for b in page for s in b["subtrees"]} for page in pages]
+                main = [allowed(page) for page in pages]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], pa.array(map(list, subtrees), numbers),
-                     pa.array([allowed(page) for page in pages], blocks_type)],
+                    [*part.columns[:3], pa.array(map(surroundings, pages, main), subtrees_type),
+                     pa.array(main, blocks_type)],
                     ["page_id", "url", "page_key", "subtrees", "blocks"])
 
     return pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
-                        F.xxhash64(url_col, html_col).alias("page_key"),
+                        F.xxhash64(url_col, F.when(F.col(url_col).isNull(), F.col(html_col))).alias("page_key"),
                         F.col(html_col).alias("html")).mapInArrow(run, schema)
 
 
-def template_parts(parsed: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``page_key, template``: each page's subtrees that recur on its host."""
-    held = stored(parsed.select(host_of("url").alias("host"), "page_key",
-                                F.explode("subtrees").alias("subtree")).distinct(), "page-subtrees")
-    common = (held.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-              .where(F.col("pages") >= min_pages))
-    return (held.join(common, ["host", "subtree"])
-            .groupBy("page_key").agg(F.collect_list("subtree").alias("template")))
+def template_parts(parsed: DataFrame, min_pages: int = MIN_PAGES,
+                   min_share: float = MIN_SHARE) -> DataFrame:
+    """``page_key, template``: each page's subtrees that recur on its host.
+
+    Pages with one URL count once, and so do pages whose main text outside the
+    subtree is the same: they are copies.  Subtrees that never hold possible main
+    text have nothing to delete and are left out.
+    """
+    subtree = ["site", "subtree"]
+    held = stored(parsed.select(F.xxhash64(host_of("url")).alias("site"), "page_key",
+                                F.inline("subtrees")), "page-subtrees")
+    often = (held.groupBy(*subtree).agg(F.count(F.lit(1)).alias("n"), F.bool_or("main").alias("main"))
+             .where(F.col("main") & (F.col("n") >= min_pages)))
+    by_url = stored(held.join(often, subtree, "left_semi").groupBy(*subtree, "page_key")
+                    .agg(F.min("rest").alias("rest")), "page-recurring")
+    counts = by_url.groupBy(*subtree).agg(F.count_distinct("rest").alias("pages"))
+    sites = counts.where(F.col("subtree") == WHOLE_PAGE).select("site", F.col("pages").alias("all_pages"))
+    common = (counts.where(F.col("subtree") != WHOLE_PAGE).join(sites, "site")
+              .where((F.col("pages") >= min_pages) & (F.col("pages") >= F.col("all_pages") * min_share)))
+    return stored(by_url.join(common, subtree, "left_semi")
+                  .groupBy("page_key").agg(F.collect_list("subtree").alias("template")), "page-template")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
-              html_col: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
+              html_col: str = "html", min_pages: int = MIN_PAGES,
+              min_share: float = MIN_SHARE) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page.
 
     White space within a block becomes one space, blocks are joined by line
@@ -186,9 +222,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     text; pages without a host count as one site.
     """
     parsed = parse(pages, id_col, url_col, html_col)
-    marked = parsed.drop("subtrees").join(template_parts(parsed, min_pages), "page_key", "left")
-    template = F.coalesce("template", F.array().cast("array<long>"))
-    own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], template))
+    marked = parsed.drop("subtrees").join(template_parts(parsed, min_pages, min_share), "page_key", "left")
+    own = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["subtree"]), F.lit(False)))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
     return (marked.select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -31,3 +31,23 @@ def test_odd_pages(spark):
                         (4, "http://c/", "<p>" + "long " * 50_000, "", "")])
     assert got == {1: "", 2: "", None: "just text &am", 3: "a\nb", 4: " ".join(["long"] * 50_000)}
     assert texts(spark, []) == {}
+
+
+def test_copied_and_refetched_articles_keep_wrapped_text(spark):
+    """One article in a div under 8 addresses and one page fetched 8 times, beside other pages."""
+    copied = "<article><div><p>Told once</p><p>and again</p></div></article>"
+    rows = [(i, f"http://a.test/c{i}", PAGE.format(i=i, body=copied), "", "") for i in range(8)]
+    rows += [(10 + i, "http://a.test/live", PAGE.format(i=i, body=f"<div><p>Score</p></div><p>{i} to 0</p>"), "", "")
+             for i in range(8)]
+    rows += [(20 + i, f"http://a.test/{i}", PAGE.format(i=i, body=f"<p>Only {i}</p>"), "", "") for i in range(8)]
+    got = texts(spark, rows)
+    assert all(got[i] == "Told once\nand again" for i in range(8))
+    assert all(got[10 + i] == f"Score\n{i} to 0" for i in range(8))
+    assert all(got[20 + i] == f"Only {i}" for i in range(8))
+
+
+def test_a_quote_on_few_of_many_pages_stays(spark):
+    rows = [(i, f"http://a.test/{i}", f"<div>Own {i}</div>" + "<div>To be or not</div>" * (i < 6), "", "")
+            for i in range(100)]
+    got = texts(spark, rows)
+    assert all(got[i] == f"Own {i}\nTo be or not" for i in range(6))
