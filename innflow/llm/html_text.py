@@ -2,7 +2,7 @@
 
 Every text block is known by the hash of the element subtree that holds it, and
 these are counted per host.  Subtrees that recur beside different main texts on
-many pages of a host (menus, footers, notices)
+many pages of a host (menus, footers, notices, a subscribe line in each article)
 belong to its template and are deleted; copied articles and pages fetched again
 count once, so they keep their text.  What the site doesn't repeat but its markup
 declares to be no content goes too, and where a page marks its article, only text
@@ -30,8 +30,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr br".split())
 # Parts of an article that mean little alone: they go or stay with what holds them.
-PARTS = frozenset("article p ul ol dl blockquote pre table figure h1 h2 h3 h4 h5 h6 li dt dd "
-                  "caption thead tbody tfoot tr td th figcaption".split())
+PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd caption thead tbody tfoot tr td th figcaption".split())
 # Elements that never hold a page's main text.
 NO_CONTENT = frozenset("head title script style noscript template svg iframe object canvas nav "
                        "header footer aside form button select textarea dialog menu".split())

@@ -51,3 +51,11 @@ def test_a_quote_on_few_of_many_pages_stays(spark):
             for i in range(100)]
     got = texts(spark, rows)
     assert all(got[i] == f"Own {i}\nTo be or not" for i in range(6))
+
+
+def test_template_inside_articles_goes(spark):
+    """A line, a list and a table in every article; cells and headings that recur alone stay."""
+    body = ("<article><h2>Price</h2><p>Own {i}</p><table><tr><td>Size</td><td>{i}</td></tr></table>"
+            "<p>Subscribe now</p><ul><li>Share</li><li>Print</li></ul><table><tr><td>Call us</td></tr></table></article>")
+    rows = [(i, f"http://a.test/{i}", PAGE.format(i=i, body=body.format(i=i)), "", "") for i in range(8)]
+    assert texts(spark, rows) == {i: f"Price\nOwn {i}\nSize\n{i}" for i in range(8)}
