@@ -57,10 +57,10 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by its URL: host rules first, then the list of
-    URLs that the crawl reached under several spellings."""
+    """Allow or block every page by its URL: host rules first, then all but one of
+    the spellings under which the crawl reached a page."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
-    return url_filter.judge(pages, URL_RULES, url_filter.repeated_urls(pages))
+    return url_filter.judge(pages, URL_RULES, url_filter.other_spellings(pages, URL_RULES))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -40,13 +40,6 @@ def canonical(url: Column) -> Column:
                     F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
-def repeated_urls(pages: DataFrame, url_col: str = "url") -> DataFrame:
-    """Canonical URLs that a crawl reached under several spellings: mirrors and traps."""
-    named = pages.where(F.col(url_col).contains("://")).select(F.col(url_col).alias("url")).distinct()
-    return (named.groupBy(canonical(F.col("url")).alias("url")).agg(F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("url"))
-
-
 def _block_and_bits(key: str, blocks: int) -> tuple[Column, Column]:
     chance = F.xxhash64(key, F.lit(1))
     bits = F.lit(0).cast("long")
@@ -78,8 +71,9 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], blocked: Data
 
     ``rules`` are ``(host, path start, verdict)``; a rule fits its host and all
     subdomains, and the longest that fits decides.  Where none fits, a page is
-    blocked if ``blocked`` (column ``url``) lists its canonical URL.  Pages with
-    a null URL or none at all are allowed; equal URLs get equal verdicts.
+    blocked if ``blocked`` (column ``url``) lists its canonical URL, which stands
+    for every spelling, or its URL as it is.  Pages with a null URL or none at all
+    are allowed; equal URLs get equal verdicts.
     """
     spark = pages.sparkSession
     by_rule = spark.createDataFrame(
@@ -98,7 +92,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], blocked: Data
                               if lengths else F.array().cast("array<string>"))
     rule_keys = F.flatten(F.transform(hosts, lambda h: F.transform(
         starts, lambda p: F.concat(F.lit("rule "), h, p))))
-    keys = F.array_append(rule_keys, F.concat(F.lit("url "), canonical(F.col("url"))))
+    url_keys = F.array(F.concat(F.lit("url "), canonical(F.col("url"))), F.concat(F.lit("url "), "url"))
+    keys = F.concat(rule_keys, url_keys)
     tried = urls.select("url", F.explode(keys).alias("key"))
     hits = (possible(tried, listed).join(listed, "key").groupBy("url")
             .agg(F.max(F.struct(F.coalesce(F.length("rule"), F.lit(0)).alias("long"), "rule", "verdict"))
@@ -109,3 +104,19 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], blocked: Data
     return (rows.alias("p").join(hits.alias("h"), "url", "left")
             .select("page_id", host.alias("host"), path.alias("path"), "h.rule",
                     F.coalesce("h.verdict", F.lit("allow")).alias("verdict")))
+
+
+def other_spellings(pages: DataFrame, rules: Sequence[tuple[str, str, str]],
+                    url_col: str = "url") -> DataFrame:
+    """URLs of pages that a crawl also reached under another spelling, which stays.
+
+    Of the spellings of a page that the rules don't block, one stays: first those
+    that a rule allows, then the shortest, then the first in order.
+    """
+    urls = pages.where(F.col(url_col).contains("://")).select(F.col(url_col).alias("url")).distinct()
+    open_urls = (judge(urls, rules, urls.limit(0), "url").where("verdict = 'allow'")
+                 .select(F.col("page_id").alias("url"), "rule", canonical(F.col("page_id")).alias("page")))
+    order = F.struct(F.col("rule").isNull().alias("no_rule"), F.length("url").alias("length"), "url")
+    first = open_urls.groupBy("page").agg(F.min(order).alias("first"))
+    return (open_urls.where("rule IS NULL").join(first, "page")
+            .where(F.col("url") != F.col("first.url")).select("url"))

@@ -22,8 +22,7 @@ def plain(url):
 def test_verdicts(spark):
     pages = spark.createDataFrame([(i, u, "z", "z") for i, u in enumerate(URLS)],
                                   "page_id long, url string, rule string, key string")
-    repeated = url_filter.repeated_urls(pages)
-    assert {r["url"] for r in repeated.collect()} == {"m.test/p?a=1&b=2", "example.org/es", "a.b.org"}
+    repeated = spark.createDataFrame([("m.test/p?a=1&b=2",), ("example.org/es",), ("a.b.org",)], "url string")
     got = url_filter.judge(pages, URL_RULES, repeated).orderBy("page_id").collect()
     for row, url in zip(got, URLS, strict=True):
         host, path, rule, verdict = plain(url)
@@ -33,6 +32,16 @@ def test_verdicts(spark):
     assert url_filter.judge(pages, (), repeated.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def test_one_spelling_of_each_page_stays(spark):
+    pages = spark.createDataFrame(list(enumerate(URLS)), "page_id long, url string")
+    others = url_filter.other_spellings(pages, URL_RULES)
+    expected = {"https://a.b.org", "http://m.test/p?utm_source=a&b=2&a=1"}
+    assert {r["url"] for r in others.collect()} == expected
+    verdicts = {URLS[r["page_id"]]: r["verdict"] for r in url_filter.judge(pages, URL_RULES, others).collect()}
+    assert {u for u, v in verdicts.items() if v == "block" and plain(u)[3] is None} == expected
+    assert verdicts["https://a.b.org/"] == verdicts["https://www.m.test/p/?a=1&b=2#top"] == "allow"
+
+
 def test_filter_passes_every_listed_key_and_few_others(spark):
     keys = spark.range(40_000).selectExpr("concat('k', id) AS key")
     listed = keys.limit(20_000)
