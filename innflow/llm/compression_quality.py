@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +42,18 @@ def pieces(text: bytes, size: int) -> Iterable[bytes]:
     return (text[i:i + size] for i in range(0, len(text), size))
 
 
+def drawn(text: bytes, settings: Settings) -> list[bytes]:
+    """A text's pieces, or as many as ``text_bytes`` allows, drawn by hash from all of it."""
+    parts, most = list(pieces(text, settings.piece)), settings.text_bytes // settings.piece
+    if len(parts) <= most:
+        return parts
+    order = sorted(range(len(parts)), key=lambda i: xxhash.xxh64_intdigest(parts[i], i))
+    return [parts[i] for i in sorted(order[:most])]
+
+
 def build_dictionary(texts: list[bytes], settings: Settings) -> bytes:
     """A trained dictionary, or the texts themselves if they are too few to train on."""
-    parts = [p for t in texts for p in pieces(t[:settings.text_bytes], settings.piece)]
+    parts = [p for t in texts for p in drawn(t, settings)]
     size = min(settings.dictionary_bytes, max(1_024, sum(map(len, parts)) // 8))
     try:
         return zstandard.train_dictionary(size, parts, k=256, d=8, level=settings.level).as_bytes()

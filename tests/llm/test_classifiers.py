@@ -64,6 +64,15 @@ def test_quality(made_up, odd_frame, no_docs):
     assert compression_quality.score_texts(no_docs, model).count() == 0
 
 
+def test_dictionaries_learn_from_all_of_a_long_text():
+    settings = compression_quality.Settings()
+    text = b"".join(b"%08d" % i for i in range(50_000))
+    starts = [int(p[:8]) for p in compression_quality.drawn(text, settings)]
+    assert len(starts) == 16 and starts == sorted(starts)
+    assert starts[0] < 20_000 and starts[-1] > 30_000
+    assert b"".join(compression_quality.drawn(text[:16_000], settings)) == text[:16_000]
+
+
 def test_nothing_to_learn_from(no_docs, odd_frame, made_up):
     none = toxicity.train(no_docs, label_col="label")
     assert {r["score"] for r in toxicity.score_texts(odd_frame, none).collect()} == {0.5}
