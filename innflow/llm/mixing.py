@@ -117,7 +117,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_col: str = "do
     sizes = stored(docs.select(
         F.col(id_col).alias("doc_id"), source.alias("source"),
         F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("source_key"),
-        word_count(F.col(text_col)).alias("size")), "mix-sizes")
+        word_count(F.col(text_col)).alias("size"),
+        F.monotonically_increasing_id().alias("row")), "mix-sizes")
     sources = stored(targets(sizes, weights, repeats), "mix-targets")
 
     end = F.col("start") + F.col("size")
@@ -131,7 +132,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_col: str = "do
     piece = F.struct((F.col("from") - F.col("start")).alias("first"), "words", "shards")
     # The planner can't tell that a row of a source becomes many slots, so it is told not to broadcast.
     return (held.join(filled.hint("merge"), ["source_key", "block"], "left")
-            .groupBy("doc_id", "source_key", "start", "size", "source_size", "target")
+            .groupBy("row", "doc_id", "source_key", "start", "size", "source_size", "target")
             .agg(F.coalesce(F.sum(F.when(F.col("shards").isNotNull(),
                                          F.col("words") * F.size("shards"))), F.lit(0)).alias("taken"),
                  F.sort_array(F.collect_list(F.when(F.col("shards").isNotNull(), piece))).alias("pieces"))

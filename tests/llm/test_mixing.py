@@ -60,6 +60,12 @@ def test_rows_with_a_shared_or_missing_id(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_repeated_rows_without_words_stay_apart(spark):
+    rows = [(1, "", "s"), (1, "", "s"), (2, None, "s"), (2, None, "s"), (3, "a b", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r["doc_id"] for r in mixing.mix(docs).collect()) == [1, 1, 2, 2, 3]
+
+
 def test_source_counts_differ_between_shards(spark):
     sources = spark.createDataFrame([("=a", 1, 4_000_000, 4_000_000.0), ("=b", 1, 4_000_000, 4_000_000.0)],
                                     "source_key string, docs long, source_size long, target double")
