@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innflow.llm import (bpe, compression_quality, exact_dedup, html_text, mixing, quality_rules,
-                         secrets, simhash, toxicity, url_filter)
+from innflow.llm import (bpe, compression_quality, exact_dedup, fill_in_middle, html_text, mixing,
+                         quality_rules, secrets, set_sketch, simhash, toxicity, url_filter)
 from innflow.llm.labels import held_out
 from innflow.sources.tables import read_table
 
@@ -99,3 +99,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     weights = toxicity.train(labelled(docs, spark, root, "toxic"))
     return _scored(toxicity.score_texts(docs, weights), TOXIC_FROM)
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document was cut for filling in its middle, with digests of the
+    example and of the text restored from it."""
+    made = fill_in_middle.transform(read_table(spark, root, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def similar_text_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of documents that share at least 85% of their word triples."""
+    classes = set_sketch.near_duplicates(read_table(spark, root, "documents"))
+    return classes.withColumn("kept", F.equal_null("doc_id", "component_id"))

@@ -73,7 +73,7 @@ def id_field(df: DataFrame, id_col: str) -> str:
 
 _ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(),
                 "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(),
-                "array<int>": pa.list_(pa.int32())}
+                "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
 
 
 def _arrow_field(part: str) -> pa.Field:
