@@ -72,6 +72,12 @@ def strict_date(text: str | Column) -> Column:
     return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def variant_text(value: str | Column, path: str) -> Column:
+    """A JSON string inside a parsed value; null for anything that isn't a string."""
+    found = F.try_variant_get(col(value), path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(col(value), path, "string"))
+
+
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     return reduce(lambda a, b: a | b, [text.contains(w) for w in words])
 

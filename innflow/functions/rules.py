@@ -1,6 +1,6 @@
 """Default business rules: thresholds, lexicons and fixed texts.
 
-The values are one hostel's house rules and stay in Portuguese where they are
+The values are one property's own and stay in Portuguese where they are
 data.  Operators take them as parameter defaults,
 so a property group can pass its own.
 """
@@ -137,3 +137,7 @@ REPORT_LOOKBACK_DAYS = 30
 # List price of each extra service; those sold per day count as one unit.
 EXTRA_PRICES = {"cafe_manha": 8, "kayak": 15, "bicicleta": 10, "bike": 10, "lavanderia": 5,
                 "tour_cenotes": 45, "tour_lancha": 35}
+
+# What the sales channels call the room types.
+CHANNEL_ROOM_TYPES = {"dormitory bed": "dormitorio", "private room": "privado_duplo",
+                      "family room": "familiar"}

@@ -138,3 +138,8 @@ def score_demand_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def extras_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return stays.extras_revenue_by_month(read_table(spark, root, "reservations"))
+
+
+def demand_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far the demand forecast would have been off, had it been made every month."""
+    return demand.demand_backtest(daily_demand(spark, root))

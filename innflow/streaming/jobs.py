@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from innflow.functions import rules
-from innflow.functions.columns import with_evaluated_once
+from innflow.functions.columns import variant_text, with_evaluated_once
 from innflow.operators import channels, reports
 from innflow.sources.tables import stream_table
 from innflow.streaming import chat_state
@@ -112,7 +112,7 @@ def decode_reservation_events(events: DataFrame) -> DataFrame:
     parsed = with_evaluated_once(events.select("message_id", "sent_at", "body"), "_v",
                                  F.try_parse_json("body"))
     body = F.col("_v")
-    data = F.try_parse_json(F.try_variant_get(body, "$.data", "string"))
+    data = F.try_parse_json(variant_text(body, "$.data"))
     decoded = with_evaluated_once(parsed, "d", data).select(
         "message_id", "sent_at", F.try_variant_get(body, "$.tipo", "string").alias("tipo"), "d")
     d = F.col("d")

@@ -6,11 +6,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from innflow.operators import channels
+from innflow.operators import channels, reports
 from innflow.sources.tables import read_table
 from innflow.streaming import jobs
 
@@ -170,3 +172,18 @@ def test_compaction_keeps_latest_rows_and_skips_unfinished_snapshots(spark):
     assert {tuple(r) for r in runner.latest_per_key(spark, out, ["k"]).collect()} == expected
     assert {tuple(r) for r in spark.read.parquet(f"{out}/_compacted/through=2")
             .select("k", "v").collect()} == expected
+
+
+def test_queue_messages_whose_data_is_no_string_count_for_nothing(spark):
+    """Made-up messages: one as the publisher writes it, the others with other data."""
+    fields = '{"reserva_id":"x","property_id":"p","data_criacao":"2024-05-01T10:00:00Z","valor_total":"10.00"}'
+    as_text = fields.replace('"', '\\"')
+    bodies = [f'{{"tipo":"nova_reserva","data":"{as_text}"}}', f'{{"tipo":"nova_reserva","data":{fields}}}',
+              '{"tipo":"nova_reserva","data":7}', '{"tipo":"nova_reserva"}', '{"tipo":', None]
+    events = spark.createDataFrame([(str(i), datetime(2024, 5, 1), b) for i, b in enumerate(bodies)],
+                                   "message_id string, sent_at timestamp, body string")
+    assert [r["message_id"] for r in jobs.decode_reservation_events(events).collect()] == ["0"]
+    stay = spark.createDataFrame([("x", "p", date(2024, 5, 1), date(2024, 5, 2), Decimal("10"))],
+                                 "reservation_id string, property_id string, checkin date, checkout date, total decimal(18,2)")
+    issues = reports.queue_differences(stay, events.where("message_id <> '0'")).collect()
+    assert [r["issue"] for r in issues] == ["missing"]
