@@ -711,7 +711,7 @@ _BOOKING_FIELDS_SQL = NORMALIZE_BOOKING_WEBHOOKS_SQL[
     NORMALIZE_BOOKING_WEBHOOKS_SQL.rindex("SELECT event_id,") + len("SELECT event_id,"):
     NORMALIZE_BOOKING_WEBHOOKS_SQL.rindex("FROM g")]
 
-CHANNEL_LEDGER_SQL = "WITH" + _PADDED_KEYS_SQL + f""",
+_ACCEPTED_SQL = "WITH" + _PADDED_KEYS_SQL + f""",
 ok AS (
   SELECT w.*, w.body::JSON AS j FROM webhooks w JOIN pads p USING (channel)
   WHERE w.signature = sha256(p.opad || unhex(sha256(p.ipad || encode(w.body))))
@@ -723,7 +723,14 @@ n AS (
   SELECT channel, property_id, event_id,
          TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS version_ts,
          {_HOSTELWORLD_FIELDS_SQL}
-  FROM ok WHERE channel = 'hostelworld' AND json_type(j, '$.booking.guest') = 'OBJECT'),
+  FROM ok WHERE channel = 'hostelworld' AND json_type(j, '$.booking.guest') = 'OBJECT')"""
+
+# Every accepted webhook, repeated log lines once.
+ACCEPTED_VERSIONS_SQL = _ACCEPTED_SQL + """
+SELECT DISTINCT * FROM n WHERE reservation_id IS NOT NULL
+"""
+
+CHANNEL_LEDGER_SQL = _ACCEPTED_SQL + """,
 r AS (
   SELECT *, row_number() OVER (PARTITION BY channel, reservation_id
                                ORDER BY version_ts DESC NULLS LAST, event_id DESC) AS rn
@@ -734,7 +741,7 @@ SELECT channel, reservation_id, property_id, status, guest_name, guest_email, ch
 FROM r WHERE rn = 1
 """
 
-_CANONICAL_STATUS_SQL = """CASE lower(trim(status)) WHEN 'confirmada' THEN 'confirmed'
+CANONICAL_STATUS_SQL = """CASE lower(trim(status)) WHEN 'confirmada' THEN 'confirmed'
        WHEN 'cancelada' THEN 'cancelled' ELSE lower(trim(status)) END"""
 
 _UNIFIED_WITH_COMMISSION_SQL = "WITH l AS (" + CHANNEL_LEDGER_SQL + f"""),
@@ -748,7 +755,7 @@ u AS (
          guests, total, currency, status, commission
   FROM l)
 SELECT channel, reservation_id, property_id, guest_email, checkin, checkout, room_type, guests,
-       total, currency, {_CANONICAL_STATUS_SQL} AS status, commission
+       total, currency, {CANONICAL_STATUS_SQL} AS status, commission
 FROM u"""
 
 UNIFY_RESERVATIONS_SQL = "WITH x AS (" + _UNIFIED_WITH_COMMISSION_SQL + """)

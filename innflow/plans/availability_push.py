@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +13,10 @@ from innflow.sources import lake
 from innflow.sources.tables import read_table
 
 
-def _runs(spark: SparkSession, out: str) -> list[int]:
-    return sorted(int(name.removeprefix("run=")) for name in lake.list_tables(spark, out)
-                  if name.startswith("run="))
-
-
-def _sending_runs(spark: SparkSession, out: str) -> list[int]:
-    """Numbers of the finished runs that had something to send."""
-    return [n for n in _runs(spark, out) if lake.is_written(spark, f"{out}/run={n}/sent")]
-
-
 def sent_payloads(spark: SparkSession, out: str) -> DataFrame | None:
     """Payloads of all finished runs, each with its ``run``; None if there are none."""
-    parts = [spark.read.parquet(f"{out}/run={n}/outbox").withColumn("run", F.lit(n))
-             for n in _sending_runs(spark, out)]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+    runs = lake.run_numbers(spark, out, "sent")
+    return lake.read_runs(spark, out, "outbox", runs) if runs else None
 
 
 def availability_push_run(spark: SparkSession, root: str, start: str = HISTORY_START,
@@ -56,11 +43,11 @@ def availability_push_run(spark: SparkSession, root: str, start: str = HISTORY_S
     availability.nightly_availability(rooms, bookings, start, end).write.parquet(f"{work}/nights")
     nights = spark.read.parquet(f"{work}/nights")
 
-    run = f"{out}/run={max(_runs(spark, out), default=0) + 1}"
+    run = f"{out}/run={max(lake.run_numbers(spark, out), default=0) + 1}"
     availability.bookings_of_unknown_types(rooms, bookings).write.parquet(f"{run}/unknown_types")
     availability.without_price(nights).write.parquet(f"{run}/quarantine")
 
-    before = _sending_runs(spark, out)
+    before = lake.run_numbers(spark, out, "sent")
     known = spark.read.parquet(f"{out}/run={before[-1]}/sent") if before else None
     priced = nights.where("price <> 0").select(*availability.NIGHT, "available", "price")
     changed = availability.changed_nights(priced, known)
