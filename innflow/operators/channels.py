@@ -182,17 +182,19 @@ LEDGER_COLUMNS = ("channel", "reservation_id", "property_id", "status", "guest_n
                   "currency", "commission", "payment_method", "bed_type", "event_id")
 
 
-def latest_versions(accepted: DataFrame) -> DataFrame:
-    """Newest accepted version per (channel, reservation_id) by (version time, event_id).
+def latest_versions(accepted: DataFrame, *more: str) -> DataFrame:
+    """Newest accepted version per (channel, reservation_id) by (version time, event_id),
+    with ``more`` of its columns than the ledger has.
 
     A partial/final ``max_by`` aggregate: redeliveries and repeated log lines
     collapse, and a version arriving late cannot displace a newer one.
     """
-    payload = F.struct(*[c for c in LEDGER_COLUMNS if c not in ("channel", "reservation_id")])
+    columns = [*LEDGER_COLUMNS, *more]
+    payload = F.struct(*[c for c in columns if c not in ("channel", "reservation_id")])
     return (accepted.groupBy("channel", "reservation_id")
             .agg(F.max_by(payload, F.struct("version_ts", "event_id")).alias("v"))
             .select("channel", "reservation_id", "v.*")
-            .select(*LEDGER_COLUMNS))
+            .select(*columns))
 
 
 def channel_ledger(webhooks: DataFrame, secrets: DataFrame) -> DataFrame:
@@ -331,6 +333,50 @@ def build_rate_feed(updates: DataFrame) -> DataFrame:
     return _per_channel(rt, booking_payload, hostelworld_payload)
 
 
+# ------------------------------------------------------------ rate parity
+
+def sent_prices(updates: DataFrame) -> DataFrame:
+    """Every night's price in the accepted updates, with what puts them in order."""
+    accepted = validate_channel_updates(updates).where(F.col("reject_reason").isNull())
+    single = F.array(F.struct("date", "price", "currency"))
+    prices = accepted.select("property_id", "room_id", "received_at", "update_id", F.posexplode(
+        F.when(F.col("kind") == "inventory", single).otherwise(F.col("rates"))).alias("position", "sent"))
+    return (prices.where("sent.date IS NOT NULL AND sent.price IS NOT NULL")
+            .select("property_id", "room_id", F.col("sent.date").alias("night"), "received_at", F.struct(
+                F.col("sent.price").alias("rate"), _currency(F.col("sent.currency")).alias("currency"),
+                "update_id", "position").alias("sent")))
+
+
+def rate_parity(bookings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each night of the channels' bookings against the price last sent before they were made.
+
+    ``bookings`` are latest versions with their ``created_at``.  Prices and booked nights of
+    one room and night form one stream in time order, in which every booked night takes
+    the price before it.  A busy room has a stream for each of its nights, so its rows are
+    spread over tasks, and no pairs of bookings and prices are made.
+    """
+    length = F.datediff("checkout", "checkin")
+    nights = (bookings.where((F.col("checkout") > F.col("checkin")) & ~F.equal_null("status", F.lit("cancelled")))
+              .select("property_id", "room_id",
+                      F.explode(F.sequence("checkin", F.date_sub("checkout", 1))).alias("night"),
+                      F.col("created_at").alias("received_at"),
+                      F.struct("channel", "reservation_id", "currency",
+                               (F.col("total").cast("double") / length).alias("rate")).alias("booked")))
+    stream = sent_prices(updates).unionByName(nights, allowMissingColumns=True)
+    # At the same moment prices come first; a booking without a time comes before them all.
+    order = [F.col("received_at").asc_nulls_first(), F.col("booked").isNotNull(),
+             "sent.update_id", "sent.position"]
+    before = Window.partitionBy("property_id", "room_id", "night").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    rows = stream.withColumn("sent", F.last("sent", ignorenulls=True).over(before)).where("booked IS NOT NULL")
+    comparable = (F.upper("booked.currency") == F.upper("sent.currency")) & (F.col("sent.rate") != 0)
+    gap = 100 * (F.col("booked.rate") - F.col("sent.rate").cast("double")) / F.col("sent.rate").cast("double")
+    return rows.select(
+        "booked.channel", "booked.reservation_id", "night", "property_id", "room_id", "booked.currency",
+        F.col("booked.rate").alias("booked_rate"), F.col("sent.rate").alias("sent_rate"),
+        F.col("sent.currency").alias("sent_currency"), "sent.update_id", F.when(comparable, gap).alias("gap_pct"))
+
+
 # ------------------------------------------------------------------ calls
 
 def _success() -> Column:
@@ -801,3 +847,30 @@ FROM r WHERE reason IS NOT NULL GROUP BY ALL
 QUEUE_TOTALS_SQL = "WITH s AS (" + SYNC_JOB_STATUS_SQL + """)
 SELECT queue, status, count(*) AS jobs FROM s GROUP BY ALL
 """
+
+# A plain search for every booked night among all prices sent for it.
+RATE_PARITY_SQL = "WITH v AS (" + ACCEPTED_VERSIONS_SQL + "), a AS (" + VALIDATE_CHANNEL_UPDATES_SQL + f"""),
+b AS (SELECT * FROM v
+      QUALIFY row_number() OVER (PARTITION BY channel, reservation_id
+                                 ORDER BY version_ts DESC NULLS LAST, event_id DESC) = 1),
+n AS (SELECT channel, reservation_id, d::DATE AS night, property_id, room_id, currency, created_at,
+             total::DOUBLE / (checkout - checkin) AS booked_rate
+      FROM b, generate_series(checkin, checkout - 1, INTERVAL 1 DAY) s(d)
+      WHERE status IS DISTINCT FROM 'cancelled' AND checkout > checkin),
+u AS (SELECT c.* FROM channel_updates c JOIN a USING (update_id) WHERE a.reject_reason IS NULL),
+p AS (SELECT property_id, room_id, received_at, update_id, 0 AS i, date AS night, price, currency
+      FROM u WHERE kind = 'inventory'
+      UNION ALL
+      SELECT property_id, room_id, received_at, update_id, i, rates[i].date, rates[i].price, rates[i].currency
+      FROM u, range(1, len(rates) + 1) r(i) WHERE kind = 'rates'),
+m AS (SELECT channel, reservation_id, night,
+             arg_max(struct_pack(price := p.price, currency := coalesce(p.currency, '{rules.DEFAULT_CURRENCY}'),
+                                 update_id := p.update_id), (p.received_at, p.update_id, p.i)) AS sent
+      FROM n JOIN p USING (property_id, room_id, night)
+      WHERE p.received_at <= n.created_at AND p.price IS NOT NULL GROUP BY ALL)
+SELECT channel, reservation_id, night, property_id, room_id, currency, booked_rate,
+       sent.price AS sent_rate, sent.currency AS sent_currency, sent.update_id AS update_id,
+       CASE WHEN upper(currency) = upper(sent.currency) AND sent.price <> 0
+            THEN 100 * (booked_rate - sent.price::DOUBLE) / sent.price::DOUBLE END AS gap_pct
+FROM n LEFT JOIN m USING (channel, reservation_id, night)
+"""

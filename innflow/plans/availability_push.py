@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innflow.operators import availability
+from innflow.operators import availability, hidden_demand
 from innflow.plans.booking import HISTORY_END, HISTORY_START
 from innflow.plans.channels import unify_reservations
 from innflow.session import run_dir
@@ -57,3 +57,11 @@ def availability_push_run(spark: SparkSession, root: str, start: str = HISTORY_S
             changed = changed.unionByName(known.join(changed, list(availability.NIGHT), "left_anti"))
         changed.write.parquet(f"{run}/sent")
     return nights
+
+
+def unconstrained_demand(spark: SparkSession, root: str, start: str = HISTORY_START,
+                         end: str = HISTORY_END) -> DataFrame:
+    """Mean demand per room type, season and weekday as if no night had been full."""
+    bookings = availability.holding_bookings(unify_reservations(spark, root), start, end)
+    nights = availability.nightly_availability(read_table(spark, root, "rooms"), bookings, start, end)
+    return hidden_demand.unconstrained_demand(nights)

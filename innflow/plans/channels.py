@@ -72,3 +72,10 @@ def api_error_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_outages(spark: SparkSession, root: str) -> DataFrame:
     return channels.channel_outages(read_table(spark, root, "channel_calls"))
+
+
+def channel_rate_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Do the channels sell at the price they were sent?  One row per booked night."""
+    accepted = channels.intake(*_hooks(spark, root)).where("reject_reason IS NULL")
+    return channels.rate_parity(channels.latest_versions(accepted, "created_at"),
+                                read_table(spark, root, "channel_updates"))
