@@ -27,19 +27,24 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), f"{SPACE}+", "")
 
 
+def digest_of(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
 def digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, n_chars, digest``: the SHA-256 of each normalised text."""
+    """``row, doc_id, n_chars, digest``: the SHA-256 of each normalised text.  The rows are
+    numbered, because ids may repeat."""
     return docs.select(
-        F.col(id_col).alias("doc_id"),
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
         F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("n_chars"),
-        F.sha2(normalised(F.col(text_col)), 256).alias("digest"))
+        digest_of(normalised(F.col(text_col))).alias("digest"))
 
 
 def groups(rows: DataFrame) -> DataFrame:
     """One row per digest: its size and the row to keep, longest text first, then
     smallest id.  Partial aggregation folds a hot group before the shuffle."""
     best = F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").isNull().alias("no_id"),
-                    "doc_id")
+                    "doc_id", "new", "row")
     return rows.groupBy("digest").agg(F.count(F.lit(1)).alias("size"), F.min(best).alias("best"))
 
 
@@ -82,11 +87,14 @@ def screen(batch: DataFrame, filters: DataFrame, n_buckets: int) -> DataFrame:
 def unequal_copies(docs: DataFrame, rows: DataFrame, repeated: DataFrame,
                    id_col: str, text_col: str) -> DataFrame:
     """Digests shared by texts that differ in some byte.  Only texts of repeated
-    digests are compared, and each task sends on its least and greatest alone."""
-    members = rows.join(repeated.select("digest"), "digest").select("doc_id", "digest")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return (texts.join(members, "doc_id")
-            .select("digest", normalised(F.col("text")).alias("text"))
+    digests are compared, and each task sends on its least and greatest alone.
+
+    Ids find those texts without hashing all of them again; as an id may carry
+    several texts, each must also have the digest that it was found for."""
+    members = rows.join(repeated.select("digest"), "digest").select("doc_id", "digest").distinct()
+    texts = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("text"))
+    return (texts.join(members, F.equal_null(texts["doc_id"], members["doc_id"]))
+            .where(digest_of(F.col("text")) == F.col("digest"))
             .groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
             .where("least <> most").select("digest"))
 
@@ -97,12 +105,12 @@ def find_copies(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_id",
 
     Returns a row for every input row: ``doc_id, keep_id, group_size, kept,
     text_sha256``.  Null and empty texts are equal to each other.  Of a group
-    the longest original text stays, then the smallest id; rows repeated under
-    one id are copies of each other and share ``kept``.  Texts whose digests
-    agree though their bytes differ stay apart, each on its own.
+    the longest original text stays, then the smallest id; of rows repeated under
+    one id exactly one is ``kept``.  An id may carry several texts, which are told
+    apart.  Texts whose digests agree though their bytes differ stay apart, each on its own.
     """
-    old = stored(digests(snapshot, id_col, text_col), "dedup-snapshot")
-    new = stored(digests(batch, id_col, text_col), "dedup-batch")
+    old = stored(digests(snapshot, id_col, text_col).withColumn("new", F.lit(False)), "dedup-snapshot")
+    new = stored(digests(batch, id_col, text_col).withColumn("new", F.lit(True)), "dedup-batch")
     old_groups = stored(groups(old), "dedup-snapshot-groups")
     new_groups = stored(groups(new), "dedup-batch-groups")
 
@@ -126,5 +134,23 @@ def find_copies(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_id",
     return (rows.join(final, "digest")
             .select("doc_id", keep.alias("keep_id"),
                     F.when(F.col("apart"), 1).otherwise(F.col("size")).cast("long").alias("group_size"),
-                    F.equal_null("doc_id", keep).alias("kept"),
+                    (F.col("apart").isNotNull() | (F.struct("new", "row") == F.struct("best.new", "best.row")))
+                    .alias("kept"),
                     F.col("digest").alias("text_sha256")))
+
+
+def without_copies(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """The documents that :func:`find_copies` keeps, each once, with all their columns.
+
+    Rows are found by id.  Where an id repeats, equal texts under it stay once and
+    different ones all stay.  Rows without an id can't be told apart and stay."""
+    ids = groups.groupBy(F.col("doc_id").alias(id_col)).agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    ids = stored(ids.where(~F.col("kept") | (F.col("rows") > 1)), "dedup-ids")
+    rest = docs.join(ids.where(~F.col("kept")).select(id_col), id_col, "left_anti")
+    repeated = ids.where("kept").where(F.col(id_col).isNotNull()).select(id_col)
+    if repeated.isEmpty():
+        return rest
+    once = rest.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return rest.join(repeated, id_col, "left_anti").unionByName(once)

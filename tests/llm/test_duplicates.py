@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from innflow.llm import exact_dedup, fuse_filter, simhash
 from innflow.llm.components import components
@@ -81,20 +82,37 @@ def test_exact_copies(odd_frame, odd_docs, published):
     for text, rows in groups.items():
         keep = min(rows)[1]
         digest = hashlib.sha256(text.encode()).hexdigest()
-        expected += [(i, keep, len(rows), i == keep, digest) for _, i in rows]
+        expected += [(i, keep, len(rows), n == 0, digest) for n, (_, i) in enumerate(sorted(rows))]
     got = exact_dedup.find_copies(odd_frame.where(published), odd_frame.where(f"NOT ({published})"),
                                   digests_per_filter=20)
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
-def test_equal_digests_of_different_texts_stay_apart(spark):
+def test_equal_digests_of_different_texts_stay_apart(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b"), (2, "ab"), (3, "ac")], "doc_id long, text string")
+    # A made-up hash that gives all three texts one digest.
+    monkeypatch.setattr(exact_dedup, "digest_of", lambda text: F.lit("d"))
     rows = spark.createDataFrame([(1, "d"), (2, "d"), (3, "d")], "doc_id long, digest string")
     repeated = rows.select("digest").distinct()
     assert exact_dedup.unequal_copies(docs, rows, repeated, "doc_id", "text").count() == 1
     assert exact_dedup.unequal_copies(docs.where("doc_id < 3"), rows, repeated, "doc_id", "text").count() == 0
 
 
+def test_one_id_with_two_texts_and_rows_loaded_twice(spark):
+    """Copies are found although an id repeats, and exactly one row of them stays."""
+    rows = [(1, "aaa", "x"), (1, "bbb", "x"), (2, "aaa", "y"), (3, "a a a", "z"), (4, "c", "z"), (4, "c", "z"),
+            (None, "d", "z"), (5, "e", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    groups = exact_dedup.find_copies(docs.where("doc_id % 2 = 0"), docs.where("doc_id % 2 = 1 OR doc_id IS NULL"))
+    got = sorted((r["doc_id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in groups.collect())
+    assert got == [(0, 0, 1, True), (1, 1, 1, True), (1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True),
+                   (4, 4, 2, False), (4, 4, 2, True), (5, 5, 1, True)]
+    left = exact_dedup.without_copies(docs, groups)
+    assert left.columns == docs.columns
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, [
+        (1, "aaa", "x"), (1, "bbb", "x"), (3, "a a a", "z"), (4, "c", "z"), (None, "d", "z"), (5, "e", "z")]))
+
+
 def test_fuse_filter_holds_all_its_keys():
     rng = np.random.default_rng(1)
     others = rng.integers(0, 2**63, 100_000).astype(np.uint64)
