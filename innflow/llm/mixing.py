@@ -4,9 +4,9 @@ The words of a source's documents form one stream, cut into blocks of fixed
 length.  A source's target gives the number of its output slots.  Each slot
 draws an output shard, so the source counts of a shard are multinomial while
 every source's total stays exact; a pseudorandom permutation of the source's
-block numbers says which block fills the slot, and blocks are joined by number.
-A source that needs more slots than it has blocks starts the permutation again,
-up to the allowed number of repeats.
+block numbers, their order by hash, says which block fills the slot, and blocks are
+joined by number.  A source that needs more slots than it has blocks starts the
+permutation again, up to the allowed number of repeats.
 """
 
 from __future__ import annotations
@@ -21,9 +21,7 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 8_192
 MOST_REPEATS = 3
 DOCS_PER_RUN = 10_000       # documents whose sizes one window adds up
-SLOTS_PER_RUN = 10_000      # slots made from one row
-# Primes above any block number: each is a step that visits every block once.
-STEPS = (4_294_967_291, 4_294_967_279, 4_294_967_231, 4_294_967_197)
+BLOCKS_PER_RUN = 10_000     # blocks numbered from one row, and ranked in one window
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
@@ -87,19 +85,31 @@ def _draws(sources: DataFrame, seed: int, repeats: int) -> DataFrame:
               .withColumn("slots", slots)
               .withColumn("shards", F.ceil(F.sum("slots").over(W.partitionBy()) / SHARD_SLOTS))
               .where("slots > 0"))
-    runs = shaped.withColumn("first", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOTS_PER_RUN).cast("long"))))
-    runs = runs.repartition(default_parallelism(sources.sparkSession), "source_key", "first")
-    drawn = runs.withColumn("slot", F.explode(F.sequence(
-        "first", F.least(F.col("first") + SLOTS_PER_RUN, F.col("slots")) - 1)))
-    steps = F.array(*map(F.lit, STEPS))
-    chance = F.xxhash64("source_key", F.lit(seed))
-    step = F.pmod(steps[F.pmod(chance, F.lit(len(STEPS))).cast("int")], F.col("blocks"))
-    block = F.pmod(F.pmod(F.col("slot"), F.col("blocks")) * step + F.pmod(chance, F.col("blocks")),
-                   F.col("blocks"))
-    return drawn.select(
-        "source_key", "slot", block.alias("block"),
-        F.pmod(F.xxhash64("source_key", "slot", F.lit(seed)), F.col("shards")).alias("shard"))
+    # A block of rank r fills the slots r, r + blocks, r + 2 * blocks and so on.
+    slot = F.explode(F.sequence(F.col("rank"), F.col("slots") - 1, F.col("blocks")))
+    return (_permuted(shaped, seed).where("rank < slots").withColumn("slot", slot)
+            .select("source_key", "slot", "block",
+                    F.pmod(F.xxhash64("source_key", "slot", F.lit(seed)), F.col("shards")).alias("shard")))
+
+
+def _permuted(sources: DataFrame, seed: int) -> DataFrame:
+    """A row for each of a source's ``blocks``, with its ``rank`` in the order of their hashes.
+
+    Blocks are ranked within buckets of hashes, and the sizes of the buckets before
+    it are added, so a source of any size is spread over many tasks."""
+    firsts = sources.withColumn("first", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col("blocks") - 1, F.lit(BLOCKS_PER_RUN).cast("long"))))
+    firsts = firsts.repartition(default_parallelism(sources.sparkSession), "source_key", "first")
+    chance = F.xxhash64("source_key", "block", F.lit(seed))
+    blocks = (firsts.withColumn("block", F.explode(F.sequence(
+        "first", F.least(F.col("first") + BLOCKS_PER_RUN, F.col("blocks")) - 1))).drop("first")
+        .withColumn("bucket", F.pmod(chance, F.ceil(F.col("blocks") / BLOCKS_PER_RUN))))
+    before = (blocks.groupBy("source_key", "bucket").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.sum("n").over(W.partitionBy("source_key").orderBy("bucket")) - F.col("n")))
+    within = W.partitionBy("source_key", "bucket").orderBy(chance, "block")
+    return (blocks.withColumn("inner", F.row_number().over(within) - 1)
+            .join(before.drop("n"), ["source_key", "bucket"])
+            .withColumn("rank", F.col("before") + F.col("inner")).drop("bucket", "before", "inner"))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_col: str = "doc_id",
@@ -109,7 +119,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_col: str = "do
 
     Returns ``doc_id, size, source_size, target, taken, pieces``: sizes in
     words, and for each block that holds some of the document its first word
-    there, the number of words and the shards that the block went to.  Null
+    there, the number of words, where these lie in the source's stream and the
+    shards that the block went to.  Null
     texts have no words and give none; a null source is a source of its own;
     repeated rows count as documents of their own.  Reruns draw alike.
     """
@@ -129,7 +140,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_col: str = "do
             .withColumn("words", F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - F.col("from")))
     filled = (_draws(sources, seed, repeats).groupBy("source_key", "block")
               .agg(F.sort_array(F.collect_list("shard")).alias("shards")))
-    piece = F.struct((F.col("from") - F.col("start")).alias("first"), "words", "shards")
+    piece = F.struct((F.col("from") - F.col("start")).alias("first"), "words", F.col("from").alias("at"), "shards")
     # The planner can't tell that a row of a source becomes many slots, so it is told not to broadcast.
     return (held.join(filled.hint("merge"), ["source_key", "block"], "left")
             .groupBy("row", "doc_id", "source_key", "start", "size", "source_size", "target")
@@ -144,6 +155,29 @@ def _words_of(text: Column, piece: Column) -> Column:
     return F.array_join(F.slice(text, (piece["first"] + 1).cast("int"), piece["words"].cast("int")), "")
 
 
+def packed_blocks(docs: DataFrame, mixed: DataFrame, source_col: str = "source") -> DataFrame:
+    """The mix as training examples: ``shard, source, block, turn, text``.
+
+    A row for each time that a block goes to a shard, with the words of all documents
+    in the block, in their order; ``turn`` counts how often it was taken before.  Ids must be
+    unique.  The last block of a source may be shorter than the others."""
+    taken = mixed.where("taken > 0").select("doc_id", "pieces")
+    words = F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1))
+    cut = (docs.select("doc_id", F.col(source_col).alias("source"), F.explode(F.array(words)).alias("parts"))
+           .join(taken, "doc_id")
+           .select("source", F.explode(F.transform("pieces", lambda p: F.struct(
+               p["at"].alias("at"), p["shards"].alias("shards"), F.array_join(F.slice(
+                   "parts", (p["first"] + 1).cast("int"), p["words"].cast("int")), " ").alias("text"))))
+               .alias("piece")))
+    text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("piece.at", "piece.text"))),
+                                    lambda p: p["text"]), " ")
+    return (cut.where(F.size("piece.shards") > 0)
+            .groupBy("source", F.floor(F.col("piece.at") / BLOCK_WORDS).alias("block"))
+            .agg(text.alias("text"), F.any_value("piece.shards").alias("shards"))
+            .select("source", "block", "text", F.posexplode("shards").alias("turn", "shard"))
+            .select("shard", "source", "block", "turn", "text"))
+
+
 def mixed_documents(docs: DataFrame, mixed: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
     """The documents of the mix: one row for each time that some of a document is
     taken, with the words taken then.  A document taken whole keeps its text.  Rows

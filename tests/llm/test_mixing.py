@@ -76,6 +76,33 @@ def test_source_counts_differ_between_shards(spark):
     assert all(abs(c - 31_250 / 8) < 6 * (31_250 / 8) ** 0.5 for c in counts)
 
 
+def test_blocks_are_taken_in_no_regular_step(spark):
+    sources = spark.createDataFrame([("=a", 25_000), ("=b", 10), ("=c", 1)], "source_key string, blocks long")
+    orders = {}
+    for r in mixing._permuted(sources, 1).collect():
+        orders.setdefault(r["source_key"], {})[r["rank"]] = r["block"]
+    for key, n in (("=a", 25_000), ("=b", 10), ("=c", 1)):
+        assert sorted(orders[key]) == sorted(orders[key].values()) == list(range(n))
+    steps = [orders["=a"][i + 1] - orders["=a"][i] for i in range(24_999)]
+    assert len(set(steps)) > 15_000
+
+
+def test_packed_blocks_hold_the_mix(odd_frame):
+    docs = odd_frame.where("doc_id <> 500")
+    mixed = mixing.mix(docs)
+    blocks = mixing.packed_blocks(docs, mixed).collect()
+    words = defaultdict(int)
+    for r in blocks:
+        assert len(r["text"].split(" ")) <= mixing.BLOCK_WORDS
+        words[r["source"]] += len(r["text"].split(" "))
+    source = {r["doc_id"]: r["source"] for r in docs.collect()}
+    taken = defaultdict(int)
+    for r in mixed.where("taken > 0").collect():
+        taken[source[r["doc_id"]]] += r["taken"]
+    assert words == taken
+    assert len({(r["source"], r["block"], r["turn"]) for r in blocks}) == len(blocks)
+
+
 def test_no_documents(no_docs):
     mixed = mixing.mix(no_docs)
     assert mixed.count() == 0 and mixing.mixed_documents(no_docs, mixed).count() == 0
