@@ -28,11 +28,10 @@ MODEL_SCHEMA = "good binary, bad binary, slope double, offset double"
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_examples`` bounds the labelled rows to learn from, ``text_bytes`` what a
-    dictionary takes of each; every text is scored whole."""
+    """``max_examples`` bounds the labelled rows to learn from; each of them is learnt
+    from and every text is scored whole."""
 
     max_examples: int = 8_000
-    text_bytes: int = 16_384
     dictionary_bytes: int = 262_144
     piece: int = 1_024
     level: int = 3
@@ -42,23 +41,16 @@ def pieces(text: bytes, size: int) -> Iterable[bytes]:
     return (text[i:i + size] for i in range(0, len(text), size))
 
 
-def drawn(text: bytes, settings: Settings) -> list[bytes]:
-    """A text's pieces, or as many as ``text_bytes`` allows, drawn by hash from all of it."""
-    parts, most = list(pieces(text, settings.piece)), settings.text_bytes // settings.piece
-    if len(parts) <= most:
-        return parts
-    order = sorted(range(len(parts)), key=lambda i: xxhash.xxh64_intdigest(parts[i], i))
-    return [parts[i] for i in sorted(order[:most])]
-
-
 def build_dictionary(texts: list[bytes], settings: Settings) -> bytes:
-    """A trained dictionary, or the texts themselves if they are too few to train on."""
-    parts = [p for t in texts for p in drawn(t, settings)]
+    """A dictionary trained on whole texts.  If they are too few to train on, it is
+    their pieces as they are, drawn by hash up to the size of a dictionary."""
+    parts = [p for t in texts for p in pieces(t, settings.piece)]
     size = min(settings.dictionary_bytes, max(1_024, sum(map(len, parts)) // 8))
     try:
         return zstandard.train_dictionary(size, parts, k=256, d=8, level=settings.level).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b"".join(parts)[:settings.dictionary_bytes]
+        drawn = sorted(parts, key=xxhash.xxh64_intdigest)
+        return b"".join(drawn[:settings.dictionary_bytes // settings.piece])
 
 
 class Scorer:

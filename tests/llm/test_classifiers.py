@@ -65,12 +65,15 @@ def test_quality(made_up, odd_frame, no_docs):
 
 
 def test_dictionaries_learn_from_all_of_a_long_text():
-    settings = compression_quality.Settings()
-    text = b"".join(b"%08d" % i for i in range(50_000))
-    starts = [int(p[:8]) for p in compression_quality.drawn(text, settings)]
-    assert len(starts) == 16 and starts == sorted(starts)
-    assert starts[0] < 20_000 and starts[-1] > 30_000
-    assert b"".join(compression_quality.drawn(text[:16_000], settings)) == text[:16_000]
+    """Sentences that only the end of a long text holds are known to its dictionary."""
+    rng = random.Random(3)
+    early, late = ([" ".join("".join(rng.choices(letters, k=6)) for _ in range(12)) for _ in range(40)]
+                   for letters in ("abcdefgh", "qrstuvwx"))
+    text = " ".join(rng.choices(early, k=2_000) + rng.choices(late, k=2_000)).encode()
+    settings = compression_quality.Settings(dictionary_bytes=16_384)
+    known, other = (compression_quality.build_dictionary([t], settings) for t in (text, text[:len(text) // 2]))
+    scorer = compression_quality.Scorer(known, other, settings)
+    assert scorer.difference(" ".join(late[:5]).encode()) > 0.2
 
 
 def test_nothing_to_learn_from(no_docs, odd_frame, made_up):
