@@ -25,8 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    groups = exact_dedup.find_copies(*queries.in_two_parts(docs))
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return exact_dedup.without_copies(docs, exact_dedup.find_copies(*queries.in_two_parts(docs)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
