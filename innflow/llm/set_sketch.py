@@ -7,14 +7,14 @@ about as often as the sets do.  Sets whose registers agree on a whole band meet
 bucket.  The registers of a pair that meets, together with both set sizes, say how
 likely a link is; pairs that may have one are checked on their full sets.
 
-Groups of copies are never paired out.  Equal sets are one node.  Then each node is tried
-against the most similar first node of its buckets, which joins nearly all of a
-group into one class, and only nodes of different classes are compared further.
+Groups of copies are never paired out.  Equal sets are one node.  Then each node is
+tried against the closest one of another class, again and again, which soon joins a
+group into one class; only nodes still in different classes are compared further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from innflow.llm.text import default_parallelism, id_field, map_texts, stored
 BANDS, BAND = 40, 8              # a link at 0.85 is missed once in 300,000 times
 BASE, RATE = 1.1, 20.0           # scale of the registers: sets of up to some million shingles
 LEAF = 2048                      # nodes that one search holds
+FEW = 2                          # rounds of tries end once fewer than one in so many makes a link
 DOUBT = 14.0                     # log-likelihood by which a link must be out of the question
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LANES = np.random.default_rng(42).integers(0, 1 << 32, BANDS * BAND, np.uint32) | np.uint32(1)
@@ -78,7 +79,7 @@ def may_link(n_a: np.ndarray, n_b: np.ndarray, more: np.ndarray, fewer: np.ndarr
     def chance(share):
         return -np.log1p(-np.clip(share, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
 
-    tried = np.linspace(0, 1, 41)
+    tried = np.linspace(0, 1, 21)
     tried = np.sort(np.append(tried, similarity))
     share = (n_a / (n_a + n_b))[:, None]
     up, down = chance(share - (1 - share) * tried), chance(1 - share - share * tried)
@@ -93,39 +94,22 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """``a, b, estimate`` of the pairs that may be linked."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = _registers(batch["registers_a"]), _registers(batch["registers_b"])
-                possible, estimate = may_link(
-                    batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), (a > b).sum(axis=1),
-                    (a < b).sum(axis=1), a.shape[1], similarity)
-                found = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(estimate)],
-                                                   ["a", "b", "estimate"])
-                yield found.filter(pa.array(possible))
-
-    for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                        F.col("registers").alias(f"registers_{side}")), side)
-    fitting = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6
-    return pairs.where(fitting).mapInArrow(run, "a long, b long, estimate double")
-
-
-def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, shingle: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets are similar enough."""
+def _full_sets(wanted: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """``node, shingles`` of the wanted nodes."""
     def work(rows):
         for _, text in rows:
             hashes = shingle_set(text, shingle)
-            yield xxhash.xxh3_128_digest(hashes.tobytes()), hashes.view(np.int64)
+            yield xxhash.xxh3_128_digest(hashes.tobytes()), np.sort(hashes.view(np.int64))
 
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
     # An id may carry several texts, so the digest says which of them a node stands for.
-    texts = docs.join(used.select("least").distinct(), F.equal_null("doc_id", "least"), "left_semi")
+    texts = docs.join(wanted.select("least").distinct(), F.equal_null("doc_id", "least"), "left_semi")
     sets = map_texts(texts, "doc_id", "text", "digest binary,shingles array<long>", work, batch_rows=100)
-    sets = stored(used.select("node", "digest").join(sets, "digest")
-                  .groupBy("node").agg(F.any_value("shingles").alias("shingles")), "sketch-sets")
+    return (wanted.select("node", "digest").join(sets, "digest")
+            .groupBy("node").agg(F.any_value("shingles").alias("shingles")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full sets are similar enough."""
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -133,59 +117,148 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, s
             .where(100 * F.col("both").cast("long") >= percent * F.col("all").cast("long")).select("a", "b"))
 
 
-def _across_classes(met: DataFrame, roots: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` that may be linked, share a bucket and are of different classes.
-
-    In each bucket the largest class only answers; all other nodes also ask.  Buckets
-    with many nodes are dealt out in parts, and the asking nodes visit each part."""
-    rows = (met.select("key", "node").join(roots, "node", "left")
+def _classed(met: DataFrame, edges: DataFrame | None) -> DataFrame:
+    """``key, node, root``: the class of every node in the buckets."""
+    if edges is None:
+        return met.select("key", "node", F.col("node").alias("root"))
+    return (met.select("key", "node").join(components(edges), "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
+
+
+def _mixed(rows: DataFrame) -> DataFrame:
+    """``key, node, root, largest`` of the buckets that hold several classes."""
     largest = (rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("key").agg(F.count(F.lit(1)).alias("classes"), F.sum("n").alias("n"),
+               .groupBy("key").agg(F.count(F.lit(1)).alias("classes"),
                                    F.max_by("root", F.struct("n", "root")).alias("largest"))
                .where("classes > 1"))
-    parts = F.ceil(F.col("n") / LEAF).cast("int")
-    rows = rows.join(largest, "key").withColumn("parts", parts)
-    answering = rows.select("key", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"),
-                            F.lit(False).alias("asks"), "node", "root")
-    asking = (rows.where("root <> largest")
-              .select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                      F.lit(True).alias("asks"), "node", "root"))
-    rows = answering.union(asking).join(nodes.select("node", "n_shingles", "registers"), "node")
+    return rows.join(largest.drop("classes"), "key")
+
+
+Group = list[np.ndarray | list]
+
+
+def _ask(rows: DataFrame, details: DataFrame, schema: str,
+         answer: Callable[[Group, Group], list[np.ndarray]]) -> DataFrame:
+    """Let the nodes marked as ``asks`` visit all nodes of their buckets.
+
+    ``rows`` has ``key, node, root, asks``, and ``details`` what a search needs to know of each
+    node.  Buckets with many nodes are dealt out in parts, which every asking node
+    visits; a task holds one part, and the asking nodes stream past it."""
+    parts = (rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / LEAF).cast("int").alias("parts"),
+                                     F.max("asks").alias("asked")).where("asked").drop("asked"))
+    rows = rows.join(parts, "key")
+    held_in = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    dealt = (rows.select("key", held_in.alias("part"), F.lit(False).alias("asks"), "node", "root")
+             .union(rows.where("asks").select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)),
+                                              F.lit(True), "node", "root"))
+             .join(details, "node"))
+    names = ["node", "root", *(c for c in details.columns if c != "node")]
+    fields = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, held = None, []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, part, asks, node, root, size = (batch[c].to_numpy(zero_copy_only=False) for c in (
-                "key", "part", "asks", "node", "root", "n_shingles"))
-            registers = _registers(batch["registers"])
+            key, part, asks = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "part", "asks"))
+            values = [_values(batch[c]) for c in names]
             new = (np.diff(key) != 0) | (np.diff(part) != 0) | (asks[1:] != asks[:-1])
             starts = np.append(0, np.flatnonzero(new) + 1)
             for start, end in zip(starts, np.append(starts[1:], len(key))):
-                here = (key[start], part[start])
-                if here != place:
-                    place, held = here, []
-                if not asks[start]:
-                    held.append((node[start:end], root[start:end], size[start:end], registers[start:end]))
-                    continue
-                held = [tuple(map(np.concatenate, zip(*held)))]
-                nodes_, roots_, sizes, sketches_ = held[0]
-                for i in range(start, end):
-                    other = np.flatnonzero((roots_ != root[i]) & (np.minimum(sizes, size[i]) >=
-                                                                  similarity * np.maximum(sizes, size[i]) - 1e-6))
-                    if len(other):
-                        theirs = sketches_[other]
-                        possible, _ = may_link(np.full(len(other), size[i]), sizes[other],
-                                               (registers[i] > theirs).sum(axis=1),
-                                               (registers[i] < theirs).sum(axis=1), theirs.shape[1], similarity)
-                        near = nodes_[other[possible]]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.maximum(near, node[i])), pa.array(np.minimum(near, node[i]))], ["a", "b"])
-
-    return (rows.repartition(default_parallelism(rows.sparkSession), "key", "part")
-            .sortWithinPartitions("key", "part", "asks").mapInArrow(run, "a long, b long").distinct())
+                if (key[start], part[start]) != place:
+                    place, held = (key[start], part[start]), None
+                group = [v[start:end] for v in values]
+                if asks[start]:
+                    found = answer(held, group)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], fields)
+                else:
+                    held = group if held is None else [
+                        h + g if isinstance(h, list) else np.concatenate([h, g]) for h, g in zip(held, group)]
+
+    return (dealt.repartition(default_parallelism(rows.sparkSession), "key", "part")
+            .sortWithinPartitions("key", "part", "asks").mapInArrow(run, schema))
+
+
+def _values(column: pa.Array) -> np.ndarray | list:
+    """Numbers as an array, registers as a matrix and sets as a list of arrays."""
+    if pa.types.is_binary(column.type):
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    if pa.types.is_list(column.type):
+        return [x.values.to_numpy() for x in column]
+    return column.to_numpy()
+
+
+def _count(flags: np.ndarray) -> np.ndarray:
+    """How many flags of each row are set, eight at a time."""
+    return np.bitwise_count(np.packbits(flags, axis=1).view(np.uint64)).sum(axis=1, dtype=np.int64)
+
+
+def _partners(held: Group, asking: Group, i: int, similarity: float,
+              closest: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the held nodes of other classes that the ``i``-th asking node may be
+    linked with, and in how many registers each agrees with it.  If only the
+    ``closest`` is wanted and may be linked, the others are left out."""
+    size, own = asking[2][i], asking[3][i]
+    fits = np.minimum(held[2], size) >= similarity * np.maximum(held[2], size) - 1e-6
+    at = np.flatnonzero(fits & (held[1] != asking[1][i]))
+    agree = _count(held[3][at] == own)
+    # Fewer equal registers than this are as unlikely for a link as ``DOUBT`` allows.
+    spread = np.sqrt(2 * DOUBT * similarity * (1 - similarity) * len(own))
+    near = np.flatnonzero(agree >= similarity * len(own) - spread)
+    at, agree = at[near], agree[near]
+
+    def possible(part: np.ndarray) -> np.ndarray:
+        more = _count(own > held[3][at[part]])
+        return part[may_link(np.full(len(part), size), held[2][at[part]], more,
+                             len(own) - agree[part] - more, len(own), similarity)[0]]
+
+    chosen = np.arange(len(at))
+    if len(at):
+        best = possible(np.array([agree.argmax()])) if closest else chosen[:0]
+        chosen = best if len(best) else possible(chosen)
+    return at[chosen], agree[chosen]
+
+
+def _closest(rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``a, b`` for each node ``a`` that may be linked with one of another class: the
+    ``b`` in its buckets with the most equal registers.  Of the largest class in a bucket no node asks."""
+    def answer(held: Group, asking: Group) -> list[np.ndarray]:
+        found = []
+        for i, node in enumerate(asking[0]):
+            at, agree = _partners(held, asking, i, similarity, closest=True)
+            if len(at):
+                best = int(agree.argmax())
+                found.append((node, held[0][at[best]], agree[best]))
+        return list(np.array(found, np.int64).reshape(-1, 3).T)
+
+    rows = _mixed(rows).select("key", "node", "root", (F.col("root") != F.col("largest")).alias("asks"))
+    return (_ask(rows, nodes.select("node", "n_shingles", "registers"), "a long, b long, agree long", answer)
+            .groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b")))
+
+
+def _all_links(rows: DataFrame, nodes: DataFrame, sets: DataFrame, asking: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` of the asking nodes with other classes, checked on the full sets
+    inside the search; one for each class in a bucket is enough."""
+    def answer(held: Group, asking: Group) -> list[np.ndarray]:
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i, node in enumerate(asking[0]):
+            at, _ = _partners(held, asking, i, percent / 100)
+            if len(at):
+                own, theirs = asking[4][i], [held[4][j] for j in at]
+                joined = np.concatenate(theirs)
+                same = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+                sizes = np.fromiter(map(len, theirs), np.int64, len(theirs))
+                both = np.add.reduceat(same, np.cumsum(sizes) - sizes, dtype=np.int64)
+                at = at[100 * both >= percent * (len(own) + sizes - both)]
+                at = at[np.unique(held[1][at], return_index=True)[1]]
+                a.append(np.full(len(at), node))
+                b.append(held[0][at])
+        return [np.concatenate(a), np.concatenate(b)]
+
+    marked = (_mixed(rows).join(asking.select(F.col("a").alias("node"), F.lit(True).alias("asks")), "node", "left")
+              .select("key", "node", "root", F.coalesce("asks", F.lit(False)).alias("asks")))
+    details = nodes.select("node", "n_shingles", "registers").join(sets, "node")
+    return _ask(marked, details, "a long, b long", answer)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -208,17 +281,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = [F.xxhash64(F.lit(i), F.substring("registers", BAND * i + 1, BAND)) for i in range(BANDS)]
     buckets = nodes.select("node", F.explode(F.array(*keys)).alias("key"))
     shared = buckets.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    met = stored(buckets.join(shared.where("first < last").drop("last"), "key"), "sketch-buckets")
-
-    firsts = met.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    closest = (_estimated(firsts, nodes, percent / 100)
-               .groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
-    closest = stored(closest, "sketch-closest")
-    edges = stored(_linked(closest, nodes, docs, percent, shingle), "sketch-links")
-    others = _across_classes(met, components(edges), nodes, percent / 100).join(closest, ["a", "b"], "left_anti")
-    more = _linked(stored(others, "sketch-others"), nodes, docs, percent, shingle)
-
-    rooted = (nodes.select("digest", "node", "least").join(components(edges.union(more)), "node", "left")
+    met = stored(buckets.join(shared.where("first < last").select("key"), "key"), "sketch-buckets")
+    sets = stored(_full_sets(met.select("node").distinct().join(nodes, "node"), docs, shingle), "sketch-sets")
+
+    edges, worth_it = None, True
+    while worth_it:
+        tried = stored(_closest(_classed(met, edges), nodes, percent / 100), "sketch-tries")
+        new = stored(_linked(tried, sets, percent), "sketch-links")
+        edges = new if edges is None else edges.union(new)
+        worth_it = new.count() * FEW > tried.count()
+    # Any link left over has an end that was tried in the last round.
+    more = _all_links(_classed(met, edges), nodes, sets, tried, percent)
+    edges = edges.union(stored(more, "sketch-more-links"))
+
+    rooted = (nodes.select("digest", "node", "least").join(components(edges), "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     classes = rooted.join(least, "root").select("digest", "component_id")
