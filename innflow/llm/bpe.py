@@ -33,7 +33,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 RUNS = [regex.compile(p) for p in (r"\p{L}+", r"\p{N}+", r"[^\s\p{L}\p{N}]+", r"\s+")]
 SPLIT_LOOKAHEAD = 4       # characters after a word's end that can still move it
 BLOCK_CHARS = 1 << 16     # text read at a time
-CACHED_WORDS = 1_000_000  # words whose ids a task remembers
+CACHED_WORDS = 300_000    # words whose ids a Python worker remembers
 PART_IDS = 1 << 16        # most ids in one row
 
 
