@@ -33,7 +33,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 RUNS = [regex.compile(p) for p in (r"\p{L}+", r"\p{N}+", r"[^\s\p{L}\p{N}]+", r"\s+")]
 SPLIT_LOOKAHEAD = 4       # characters after a word's end that can still move it
 BLOCK_CHARS = 1 << 16     # text read at a time
-CACHED_WORDS = 300_000    # words whose ids a Python worker remembers
+CACHED_WORDS = 1_000_000  # words whose ids a Python worker remembers
 PART_IDS = 1 << 16        # most ids in one row
 
 
@@ -47,7 +47,7 @@ def _byte_letters() -> dict[str, int]:
 class ByteBpe:
     """A byte-level BPE vocabulary in the tokenizers library's JSON layout."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         spec = json.loads(definition)
         vocab = spec["model"]["vocab"]
         letters = _byte_letters()
@@ -66,6 +66,7 @@ class ByteBpe:
                         if self.specials else None)
         self.hold = SPLIT_LOOKAHEAD + max(map(len, self.specials), default=0)
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.cached_words = cached_words
 
     def _sufficient_lookahead(self) -> int:
         """Most bytes right of a token boundary that decide whether it stays.
@@ -127,7 +128,7 @@ class ByteBpe:
         out, rest = self._stable(word.encode())
         ids = (*out, *self.merge(rest))
         if len(word) <= 40:
-            if len(self.cache) >= CACHED_WORDS:
+            if len(self.cache) >= self.cached_words:
                 self.cache.clear()
             self.cache[word] = ids
         return ids
@@ -198,8 +199,8 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def load(definition: str) -> ByteBpe:
-    return ByteBpe(definition)
+def load(definition: str, cached_words: int = CACHED_WORDS) -> ByteBpe:
+    return ByteBpe(definition, cached_words)
 
 
 def blocks(text: str) -> Iterator[str]:
@@ -218,16 +219,17 @@ def in_parts(ids: Iterable[list[int]], size: int) -> Iterator[list[int]]:
 
 
 def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id",
-                 text_col: str = "text", part_ids: int = PART_IDS) -> DataFrame:
+                 text_col: str = "text", part_ids: int = PART_IDS, cached_words: int = 300_000) -> DataFrame:
     """The token ids of each whole text: its id, ``text_sha256, part, ids``.
 
     A text with more than ``part_ids`` ids has several rows, numbered from 0 and
     one after another; null and empty texts have one row without ids.  Texts that
-    share an id are told apart by their digest.  ``definition`` is the text of
+    share an id are told apart by their digest.  Workers hold lists of ids here, so they
+    remember fewer words (``cached_words``) than for digests alone.  ``definition`` is the text of
     the vocabulary's JSON file, so executors need no file of their own.
     """
     def work(rows):
-        bpe = load(definition)
+        bpe = load(definition, cached_words)
         for doc_id, data in rows:
             digest = hashlib.sha256(data).hexdigest()
             ids = bpe.encode(blocks(data.decode("utf-8", "replace")))
