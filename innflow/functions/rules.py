@@ -10,6 +10,9 @@ from __future__ import annotations
 # Reservation statuses that hold a room (compared lower-cased and trimmed).
 BLOCKING_STATUSES = ("confirmada", "confirmed")
 
+# Statuses of stays that took place or will.
+STAY_STATUSES = (*BLOCKING_STATUSES, "checked_in")
+
 # Extra charge per guest above two, per night.
 EXTRA_GUEST_FEE = 15
 FREE_GUESTS = 2

@@ -277,3 +277,49 @@ SELECT a.email, o.guest_email IS NULL AS cold_start,
 FROM a LEFT JOIN o ON a.email = o.guest_email
 """
 
+
+def return_curve(stays: DataFrame) -> DataFrame:
+    """Per property, the share of guests back within so many days of a checkout.
+
+    A Kaplan-Meier estimate: guests who haven't returned by the property's latest
+    check-in count as waiting until then, not as lost.  Stays are first folded to one
+    row per guest and day, so a busy guest holds no more rows than the calendar has days.
+    """
+    guest = ["property_id", "guest_email"]
+    taken = stays.where((F.col("checkout") > F.col("checkin"))
+                        & F.lower(F.trim("status")).isin(*rules.STAY_STATUSES))
+    arrival, departure = (F.struct(F.col(c).alias("day"), F.lit(c == "checkin").alias("arrives"))
+                          for c in ("checkin", "checkout"))
+    days = (taken.select(*guest, F.inline(F.array(arrival, departure))).groupBy(*guest, "day")
+            .agg(F.bool_or("arrives").alias("arrives"), F.count_if(~F.col("arrives")).alias("left")))
+    # Latest day first: the last arrival met so far is the next one after this day.
+    later = Window.partitionBy(*guest).orderBy(F.col("day").desc())
+    waits = days.withColumn("next", F.min(F.when(F.col("arrives"), F.col("day"))).over(later))
+    ends = taken.groupBy("property_id").agg(F.max("checkin").alias("as_of"))
+    counts = (waits.where("left > 0").join(ends, "property_id").where("day <= as_of")
+              .groupBy("property_id", F.datediff(F.coalesce("next", "as_of"), "day").alias("days"))
+              .agg(F.sum("left").alias("waiting"),
+                   F.coalesce(F.sum(F.when(F.col("next").isNotNull(), F.col("left"))), F.lit(0))
+                   .alias("returned")))
+    longest = Window.partitionBy("property_id").orderBy(F.col("days").desc())
+    shortest = Window.partitionBy("property_id").orderBy("days")
+    back = counts.withColumn("at_risk", F.sum("waiting").over(longest)).where("returned > 0")
+    away = F.product(1 - F.col("returned") / F.col("at_risk")).over(shortest)
+    return back.select("property_id", "days", "at_risk", "returned", (100 * (1 - away)).alias("returned_pct"))
+
+
+RETURN_CURVE_SQL = """
+WITH s AS (SELECT reservation_id, property_id, guest_email, checkin, checkout FROM reservations
+           WHERE checkout > checkin AND lower(trim(status)) IN ('confirmada', 'confirmed', 'checked_in')),
+e AS (SELECT property_id, max(checkin) AS as_of FROM s GROUP BY ALL),
+w AS (SELECT s.property_id, s.checkout, e.as_of,
+             (SELECT min(n.checkin) FROM s n WHERE n.property_id = s.property_id
+              AND n.guest_email = s.guest_email AND n.checkin >= s.checkout) AS back
+      FROM s JOIN e USING (property_id) WHERE s.checkout <= e.as_of),
+d AS (SELECT property_id, coalesce(back, as_of) - checkout AS days, count(*) AS n, count(back) AS returned
+      FROM w GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY property_id ORDER BY days DESC) AS at_risk FROM d)
+SELECT property_id, days, at_risk::BIGINT AS at_risk, returned,
+       100 * (1 - product(1 - returned / at_risk) OVER (PARTITION BY property_id ORDER BY days)) AS returned_pct
+FROM r WHERE returned > 0
+"""

@@ -13,8 +13,10 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from innflow.functions import rules
 from innflow.functions.columns import month_key, string_array, utc_date, with_evaluated_once
@@ -137,6 +139,46 @@ def complaint_topics(negatives: DataFrame, topics=rules.COMPLAINT_TOPICS, k: int
             .select(*by, "rank", "topic", "points"))
 
 
+PRIOR_WORDS = 500      # weight of the general use of words against a property's own
+
+
+@F.pandas_udf(StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    return text.str.normalize("NFC")
+
+
+def _distinct_words(text: Column) -> Column:
+    """Lower-cased words with composed accents, each once.  Only texts with characters
+    that composing can change leave the JVM."""
+    lower = F.lower(text)
+    composed = F.coalesce(_composed(F.when(lower.rlike(r"[^\x{0}-\x{2FF}]"), lower)), lower, F.lit(""))
+    return F.array_distinct(F.regexp_extract_all(composed, F.lit(r"\p{L}+"), 0))
+
+
+def bad_review_words(scored: DataFrame, prior: float = PRIOR_WORDS) -> DataFrame:
+    """Words that set a property's NEGATIVE reviews apart from its others.
+
+    The score is the weighted log-odds ratio with an informative prior: every word
+    starts from its use over all properties, so rare words need more evidence, and
+    words that are common everywhere don't stand out.  A word counts once per review.
+    """
+    words = scored.select("property_id", (F.col("label") == "NEGATIVE").alias("is_bad"),
+                          F.explode(_distinct_words(F.col("text"))).alias("word"))
+    counts = words.groupBy("property_id", "word").agg(
+        F.count_if("is_bad").alias("bad"), F.count_if(~F.col("is_bad")).alias("other"))
+    used = counts.groupBy("word").agg(F.sum(F.col("bad") + F.col("other")).alias("uses"))
+    totals = counts.groupBy("property_id").agg(F.sum("bad").alias("all_bad"), F.sum("other").alias("all_other"))
+    all_uses = counts.select(F.sum(F.col("bad") + F.col("other"))).scalar()
+    a = F.lit(float(prior)) * F.col("uses") / all_uses
+
+    def log_odds(n: str, total: str) -> Column:
+        rest = F.col(total) + F.lit(float(prior)) - F.col(n) - F.col("a")
+        return F.ln((F.col(n) + F.col("a")) / F.when(rest > 0, rest))
+
+    spread = F.sqrt(1 / (F.col("bad") + F.col("a")) + 1 / (F.col("other") + F.col("a")))
+    return (counts.where("bad > 0").join(used.withColumn("a", a), "word").join(totals, "property_id")
+            .select("property_id", "word", "bad", "other",
+                    ((log_odds("bad", "all_bad") - log_odds("other", "all_other")) / spread).alias("score")))
 
 
 # ------------------------------------------------ reference SQL (DuckDB)
@@ -215,3 +257,18 @@ r AS (
   FROM a)
 SELECT property_id, rank::INTEGER AS rank, topic, points FROM r WHERE rank <= 5
 """
+
+BAD_REVIEW_WORDS_SQL = "WITH s AS (" + SCORE_SENTIMENT_SQL + f"""),
+w AS (SELECT property_id, label = 'NEGATIVE' AS is_bad, unnest(list_distinct(
+               regexp_extract_all(nfc_normalize(lower(coalesce(text, ''))), '\\p{{L}}+'))) AS word
+      FROM s),
+c AS (SELECT property_id, word, count(*) FILTER (WHERE is_bad) AS bad,
+             count(*) FILTER (WHERE NOT is_bad) AS other FROM w GROUP BY ALL),
+t AS (SELECT *, sum(bad) OVER (PARTITION BY property_id) AS b, sum(other) OVER (PARTITION BY property_id) AS o,
+             {PRIOR_WORDS} * sum(bad + other) OVER (PARTITION BY word) / sum(bad + other) OVER () AS a FROM c)
+SELECT property_id, word, bad, other,
+       CASE WHEN b + {PRIOR_WORDS} - bad - a > 0 AND o + {PRIOR_WORDS} - other - a > 0
+            THEN (ln((bad + a) / (b + {PRIOR_WORDS} - bad - a)) - ln((other + a) / (o + {PRIOR_WORDS} - other - a)))
+                 / sqrt(1 / (bad + a) + 1 / (other + a)) END AS score
+FROM t WHERE bad > 0
+"""

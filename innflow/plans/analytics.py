@@ -143,3 +143,8 @@ def extras_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
 def demand_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How far the demand forecast would have been off, had it been made every month."""
     return demand.demand_backtest(daily_demand(spark, root))
+
+
+def guest_return_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How many guests are back after so many days?"""
+    return guests.return_curve(read_table(spark, root, "reservations"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innflow.operators import channels
+from innflow.operators import channels, latency, people
 from innflow.sources.tables import read_table
 
 
@@ -79,3 +80,21 @@ def channel_rate_parity(spark: SparkSession, root: str) -> DataFrame:
     accepted = channels.intake(*_hooks(spark, root)).where("reject_reason IS NULL")
     return channels.rate_parity(channels.latest_versions(accepted, "created_at"),
                                 read_table(spark, root, "channel_updates"))
+
+
+def channel_latency_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Since when has a channel's API been slower or faster than it used to be?"""
+    return latency.latency_shifts(read_table(spark, root, "channel_calls"))
+
+
+def link_guest_records(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per person from the guest table, direct and channel bookings."""
+    accepted = channels.intake(*_hooks(spark, root)).where("reject_reason IS NULL")
+    sold = channels.latest_versions(accepted, "guest_phone", "created_at")
+    booked = [F.col("guest_email").alias("email"), F.col("guest_name").alias("name"),
+              F.col("guest_phone").alias("phone"), F.col("created_at").cast("timestamp").alias("seen_at"),
+              F.lit(1).alias("bookings")]
+    known = read_table(spark, root, "guests").select(
+        "email", "name", "phone", F.col("updated_at").alias("seen_at"), F.lit(0).alias("bookings"))
+    return people.guest_persons(known.unionByName(read_table(spark, root, "reservations").select(*booked))
+                                .unionByName(sold.select(*booked)))

@@ -29,6 +29,11 @@ def complaint_topics(spark: SparkSession, root: str) -> DataFrame:
     return reviews.complaint_topics(strong_negative_reviews(spark, root))
 
 
+def bad_review_words(spark: SparkSession, root: str) -> DataFrame:
+    """What do guests write in bad reviews that others don't?"""
+    return reviews.bad_review_words(score_sentiment(spark, root))
+
+
 def chat_context(spark: SparkSession, root: str) -> DataFrame:
     return chat.chat_context(read_table(spark, root, "chat_messages"))
 
