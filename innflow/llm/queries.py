@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from innflow.llm import (bpe, compression_quality, exact_dedup, fill_in_middle, html_text, mixing,
                          quality_rules, secrets, set_sketch, simhash, toxicity, url_filter)
-from innflow.llm.labels import held_out
+from innflow.llm.labels import held_out, sample
 from innflow.sources.tables import read_table
 
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -17,11 +17,13 @@ URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 
 
-def labelled(docs: DataFrame, spark: SparkSession, root: str, label: str) -> DataFrame:
-    """``doc_id, text`` and a label for the rows that a model may learn from."""
+def labelled(docs: DataFrame, spark: SparkSession, root: str, label: str,
+             most: int = toxicity.Ftrl().max_examples) -> DataFrame:
+    """``doc_id, text`` and a label for about ``most`` of the rows that a model may learn
+    from.  Labels are drawn first: so few fit into every task, and no text is shuffled."""
     labels = read_table(spark, root, "labels").select("doc_id", label).where(
         F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(sample(labels, "doc_id", most)), "doc_id")
 
 
 def _scored(scores: DataFrame, threshold: float) -> DataFrame:
@@ -66,7 +68,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is of good quality."""
     docs = read_table(spark, root, "documents")
-    model = compression_quality.train(labelled(docs, spark, root, "quality"))
+    model = compression_quality.train(labelled(docs, spark, root, "quality",
+                                                compression_quality.Settings().max_examples))
     return _scored(compression_quality.score_texts(docs, model), GOOD_FROM)
 
 

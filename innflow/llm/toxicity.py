@@ -63,11 +63,14 @@ def features(text: bytes, bits: int):
         yield (np.concatenate([h, stems, pairs, skips]) >> shift).astype(np.int64)
 
 
-def fit(examples: list[tuple[bytes, int]], settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
-    """Features with a weight other than zero, and these weights."""
+def feature_ids(text: bytes, bits: int) -> np.ndarray:
+    return np.unique(np.concatenate(list(features(text, bits)))).astype(np.int32)
+
+
+def fit(rows: list[tuple[np.ndarray, int]], settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
+    """Features with a weight other than zero, and these weights, from the
+    :func:`feature_ids` and label of each example."""
     s = settings
-    rows = [(np.unique(np.concatenate(list(features(text, s.bits)))).astype(np.int32), label)
-            for text, label in examples]
     z, n = np.zeros(1 << s.bits), np.zeros(1 << s.bits)
 
     def weights(z, n):
@@ -97,23 +100,30 @@ def score(text: bytes, dense: np.ndarray, bits: int) -> float:
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", settings: Ftrl = Ftrl()) -> pd.DataFrame:
-    """Fit on labelled texts, in one task over the bounded sample.
+    """Fit on labelled texts: their features are computed where they lie, and one
+    task learns from those of the bounded sample.
 
     Rows without a label are left out; a null text counts as empty.  Returns
     the weights that aren't zero: none if there are no examples.
     """
-    def run(batches):
-        held = pd.concat(list(batches) or [pd.DataFrame({"id": [], "text": [], "label": []})])
-        held = held.sort_values(["id", "text"], kind="stable")
-        texts = [bytes(t) if t is not None else b"" for t in held["text"]]
-        used, weights = fit(list(zip(texts, held["label"])), settings)
+    def read(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                found = [feature_ids(bytes(t) if t is not None else b"", settings.bits) for t in part["text"]]
+                yield part.drop(columns="text").assign(features=found)
+
+    def learn(batches):
+        held = pd.concat(list(batches) or [pd.DataFrame({"id": [], "digest": [], "label": [], "features": []})])
+        held = held.sort_values(["id", "digest"], kind="stable")
+        used, weights = fit(list(zip(held["features"], held["label"])), settings)
         yield pd.DataFrame({"feature": used, "weight": weights})
 
     rows = sample(labelled.where(F.col(label_col).isNotNull()), id_col, settings.max_examples)
-    rows = rows.select(F.col(id_col).cast("string").alias("id"),
-                       F.col(text_col).cast("binary").alias("text"),
-                       F.col(label_col).cast("int").alias("label"))
-    return rows.repartition(1).mapInPandas(run, WEIGHTS_SCHEMA).toPandas()
+    rows = rows.select(F.col(id_col).cast("string").alias("id"), F.xxhash64(text_col).alias("digest"),
+                       F.col(label_col).cast("int").alias("label"), F.col(text_col).cast("binary").alias("text"))
+    examples = rows.mapInPandas(read, "id string, digest long, label int, features array<int>")
+    return examples.repartition(1).mapInPandas(learn, WEIGHTS_SCHEMA).toPandas()
 
 
 def score_texts(docs: DataFrame, weights: pd.DataFrame, id_col: str = "doc_id",

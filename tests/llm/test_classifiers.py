@@ -49,7 +49,7 @@ def test_unseen_forms_of_a_word():
     plain = b"rain fell over the quiet town all day"
     examples = [(plain + b" dunderclot%d" % i if i % 2 else plain + b" visitor%d" % i, i % 2)
                 for i in range(400)]
-    used, weights = toxicity.fit(examples, toxicity.Ftrl())
+    used, weights = toxicity.fit([(toxicity.feature_ids(t, toxicity.Ftrl().bits), y) for t, y in examples], toxicity.Ftrl())
     dense = np.zeros(1 << toxicity.Ftrl().bits)
     dense[used] = weights
     assert toxicity.score(plain + b" dunderclotting", dense, toxicity.Ftrl().bits) > 0.5
