@@ -650,26 +650,30 @@ FROM g
 
 # ------------------------------------------------- saved channel responses
 
-def read_channel_bookings(responses: DataFrame, start, end) -> DataFrame:
-    """Bookings listed in saved booking-list responses, as canonical channel
-    reservation fields, with check-in in ``[start, end]``.
+def listed_bookings(responses: DataFrame) -> DataFrame:
+    """Every booking in saved booking-list responses: the response's own columns, the
+    canonical reservation fields, ``parsed`` and ``has_guest``.
 
-    ``responses`` has ``channel``, ``property_id`` and ``body`` (the response
-    JSON with a ``bookings`` list of hostelworld-shaped bookings).  A missing
-    or null list contributes no rows.
+    ``body`` is the response JSON with a ``bookings`` list of hostelworld-shaped
+    bookings.  A missing or null list contributes no rows.
     """
+    own = [c for c in responses.columns if c not in ("channel", "body")]
     listed = responses.select(
-        "channel", "property_id",
-        F.explode(F.from_json("body", "bookings array<string>")["bookings"]).alias("booking"))
+        "channel", *own, F.explode(F.from_json("body", "bookings array<string>")["bookings"]).alias("booking"))
     as_webhooks = listed.select(
-        F.lit(None).cast("long").alias("event_id"), F.lit("hostelworld").alias("channel"),
-        F.col("channel").alias("source_channel"), "property_id",
+        F.lit("hostelworld").alias("channel"), F.col("channel").alias("source_channel"), *own,
         F.lit(None).cast("timestamp").alias("received_at"),
         F.concat(F.lit('{"booking":'), F.col("booking"), F.lit("}")).alias("body"))
-    n = normalize_webhooks(as_webhooks)
+    return (normalize_webhooks(as_webhooks).drop("channel", "received_at", "body", "version_ts")
+            .withColumnRenamed("source_channel", "channel"))
+
+
+def read_channel_bookings(responses: DataFrame, start, end) -> DataFrame:
+    """Bookings listed in saved booking-list responses, as canonical channel
+    reservation fields, with check-in in ``[start, end]``."""
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    return (n.where(F.col("parsed") & F.col("checkin").between(lo, hi))
-            .select(F.col("source_channel").alias("channel"), "property_id", *CANONICAL))
+    return (listed_bookings(responses).where(F.col("parsed") & F.col("checkin").between(lo, hi))
+            .select("channel", "property_id", *CANONICAL))
 
 
 def read_channel_room_types(responses: DataFrame) -> DataFrame:
@@ -720,7 +724,7 @@ def _status_sql(path: str, known: Sequence[str]) -> str:
 
 
 # Canonical fields of hostelworld bodies, as DuckDB expressions over ``j``.
-_HOSTELWORLD_FIELDS_SQL = f"""
+HOSTELWORLD_FIELDS_SQL = f"""
   json_extract_string(j, '$.booking.bookingId') AS reservation_id,
   concat_ws(' ', json_extract_string(j, '$.booking.guest.firstName'),
                  json_extract_string(j, '$.booking.guest.lastName')) AS guest_name,
@@ -748,7 +752,7 @@ NORMALIZE_HOSTELWORLD_WEBHOOKS_SQL = f"""
 WITH w AS (SELECT event_id, body::JSON AS j FROM webhooks
            WHERE channel = 'hostelworld' AND json_valid(body)),
 g AS (SELECT * FROM w WHERE json_type(j, '$.booking.guest') = 'OBJECT')
-SELECT event_id, {_HOSTELWORLD_FIELDS_SQL}
+SELECT event_id, {HOSTELWORLD_FIELDS_SQL}
 FROM g
 """
 
@@ -757,7 +761,7 @@ _BOOKING_FIELDS_SQL = NORMALIZE_BOOKING_WEBHOOKS_SQL[
     NORMALIZE_BOOKING_WEBHOOKS_SQL.rindex("SELECT event_id,") + len("SELECT event_id,"):
     NORMALIZE_BOOKING_WEBHOOKS_SQL.rindex("FROM g")]
 
-_ACCEPTED_SQL = "WITH" + _PADDED_KEYS_SQL + f""",
+ACCEPTED_SQL = "WITH" + _PADDED_KEYS_SQL + f""",
 ok AS (
   SELECT w.*, w.body::JSON AS j FROM webhooks w JOIN pads p USING (channel)
   WHERE w.signature = sha256(p.opad || unhex(sha256(p.ipad || encode(w.body))))
@@ -768,15 +772,15 @@ n AS (
   UNION ALL
   SELECT channel, property_id, event_id,
          TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS version_ts,
-         {_HOSTELWORLD_FIELDS_SQL}
+         {HOSTELWORLD_FIELDS_SQL}
   FROM ok WHERE channel = 'hostelworld' AND json_type(j, '$.booking.guest') = 'OBJECT')"""
 
 # Every accepted webhook, repeated log lines once.
-ACCEPTED_VERSIONS_SQL = _ACCEPTED_SQL + """
+ACCEPTED_VERSIONS_SQL = ACCEPTED_SQL + """
 SELECT DISTINCT * FROM n WHERE reservation_id IS NOT NULL
 """
 
-CHANNEL_LEDGER_SQL = _ACCEPTED_SQL + """,
+CHANNEL_LEDGER_SQL = ACCEPTED_SQL + """,
 r AS (
   SELECT *, row_number() OVER (PARTITION BY channel, reservation_id
                                ORDER BY version_ts DESC NULLS LAST, event_id DESC) AS rn

@@ -23,6 +23,9 @@ SCHEMAS = {
     "webhooks": "event_id bigint, channel string, property_id string, "
                 "received_at timestamp, signature string, body string",
     "channel_secrets": "channel string, secret string, rotated_at timestamp",
+    "channel_responses": "response_id bigint, channel string, property_id string, "
+                         "operation string, fetched_at timestamp, date_from date, "
+                         "date_to date, body string",
     "channel_updates": "update_id bigint, kind string, property_id string, "
                        "received_at timestamp, room_id string, date date, available int, "
                        "price decimal(18,2), currency string, date_from date, date_to date, "

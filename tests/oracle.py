@@ -9,6 +9,7 @@ import math
 import duckdb
 
 TABLES = ("rooms", "reservations", "guests", "request_log", "webhooks", "channel_secrets",
+          "channel_responses",
           "channel_updates", "channel_calls", "sync_job_events", "reviews", "chat_messages",
           "reservation_events")
 
