@@ -35,6 +35,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ---------------------------------------------------------------- routing
 
+def with_request_body(log: DataFrame) -> DataFrame:
+    """Adds ``_e``, the parsed event, and ``_b``, the parsed request in it: the envelope's
+    ``body``, or the event itself where there is none."""
+    event = F.col("_e")
+    inner = F.try_variant_get(event, "$.body", "string")
+    body = F.when(event.isNull(), F.lit(None)).when(inner.isNull(), event).otherwise(
+        F.try_parse_json(inner))
+    # Each parse runs once per row, however many later filters read its fields.
+    return with_evaluated_once(
+        with_evaluated_once(log, "_e", F.try_parse_json("event")), "_b", body)
+
+
 def route_requests(log: DataFrame) -> DataFrame:
     """Typed rows from the raw request log.
 
@@ -44,13 +56,7 @@ def route_requests(log: DataFrame) -> DataFrame:
     ``unknown`` for anything else and ``error`` for unparsable requests.
     """
     base = log.select("request_id", "client", "received_at", "property_id", "event")
-    event = F.col("_e")
-    inner = F.try_variant_get(event, "$.body", "string")
-    body = F.when(event.isNull(), F.lit(None)).when(inner.isNull(), event).otherwise(
-        F.try_parse_json(inner))
-    # Each parse runs once per row, however many later filters read its fields.
-    parsed = with_evaluated_once(
-        with_evaluated_once(base, "_e", F.try_parse_json("event")), "_b", body)
+    parsed = with_request_body(base)
     b = F.col("_b")
 
     def text(path):
