@@ -59,3 +59,26 @@ def test_template_inside_articles_goes(spark):
             "<p>Subscribe now</p><ul><li>Share</li><li>Print</li></ul><table><tr><td>Call us</td></tr></table></article>")
     rows = [(i, f"http://a.test/{i}", PAGE.format(i=i, body=body.format(i=i)), "", "") for i in range(8)]
     assert texts(spark, rows) == {i: f"Price\nOwn {i}\nSize\n{i}" for i in range(8)}
+
+
+def test_menus_and_adverts_go_by_their_shape_alone(spark):
+    """No two pages share the words around their article, and no markup rule helps."""
+    page = ("<div class='x1'><a href='/'>Go {i}</a></div><div class='x2'>Buy {i}!</div>{body}"
+            "<div class='x3'><ul><li>Old {i}</li></ul></div>")
+    wrapped = "<div class='x4'><section class='x5'><p>Alone on page {i}, told at length</p></section></div>"
+    bare = "<p>Alone on page {i}, told at length</p><p>And more {i}</p>"
+    rows = [(i, f"http://a.test/{i}", page.format(i=i, body=(wrapped if i % 2 else bare).format(i=i)), "", "")
+            for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, host string")
+    for markup in (True, False):
+        got = {r["page_id"]: r["text"] for r in html_text.main_text(pages, markup=markup).collect()}
+        assert got == {i: f"Alone on page {i}, told at length" + ("" if i % 2 else f"\nAnd more {i}")
+                       for i in range(20)}
+
+
+def test_short_articles_of_one_shape_keep_their_parts(spark):
+    """Less text than the advert, and split in two parts that every page has."""
+    body = ("<article><div class='lead'>Hi {i}</div><div class='rest'>Bye {i}</div></article>"
+            "<div class='advert'>Buy number {i} today, or regret it for long</div>")
+    rows = [(i, f"http://a.test/{i}", body.format(i=i), "", "") for i in range(10)]
+    assert texts(spark, rows) == {i: f"Hi {i}\nBye {i}" for i in range(10)}
