@@ -215,25 +215,28 @@ def parse(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFra
                         F.col(html_col).alias("html")).mapInArrow(run, schema)
 
 
+def site_of(url: str) -> F.Column:
+    return F.xxhash64(host_of(url))
+
+
 def template_parts(parsed: DataFrame, min_pages: int = MIN_PAGES,
                    min_share: float = MIN_SHARE) -> DataFrame:
-    """``page_key, template``: each page's subtrees and shapes that recur on its host.
+    """``site, template``: the subtrees and shapes that recur on each host.
 
     Pages with one URL count once, and so do pages whose main text outside the
-    subtree is the same: they are copies.
+    subtree is the same: they are copies.  As each recurs on a share of the host's
+    pages, a host's list is no longer than a few pages' subtrees, however large the host.
     """
     subtree = ["site", "subtree"]
-    held = stored(parsed.select(F.xxhash64(host_of("url")).alias("site"), "page_key",
-                                F.inline("subtrees")), "page-subtrees")
-    often = (held.groupBy(*subtree).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
-    by_url = stored(held.join(often, subtree, "left_semi").groupBy(*subtree, "page_key")
-                    .agg(F.min("rest").alias("rest")), "page-recurring")
-    counts = by_url.groupBy(*subtree).agg(F.count_distinct("rest").alias("pages"))
+    held = stored(parsed.select(site_of("url").alias("site"), "page_key", F.inline("subtrees")), "page-subtrees")
+    often = held.groupBy(*subtree).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    by_url = held.join(often, subtree, "left_semi").groupBy(*subtree, "page_key").agg(F.min("rest").alias("rest"))
+    counts = stored(by_url.groupBy(*subtree).agg(F.count_distinct("rest").alias("pages"))
+                    .where(F.col("pages") >= min_pages), "page-recurring")
     sites = counts.where(F.col("subtree") == WHOLE_PAGE).select("site", F.col("pages").alias("all_pages"))
-    common = (counts.where(F.col("subtree") != WHOLE_PAGE).join(sites, "site")
-              .where((F.col("pages") >= min_pages) & (F.col("pages") >= F.col("all_pages") * min_share)))
-    return stored(by_url.join(common, subtree, "left_semi")
-                  .groupBy("page_key").agg(F.collect_list("subtree").alias("template")), "page-template")
+    return stored(counts.where(F.col("subtree") != WHOLE_PAGE).join(sites, "site")
+                  .where(F.col("pages") >= F.col("all_pages") * min_share)
+                  .groupBy("site").agg(F.collect_list("subtree").alias("template")), "page-template")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -246,7 +249,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     text; pages without a host count as one site.  Without ``markup``, recurrence alone decides.
     """
     parsed = parse(pages, id_col, url_col, html_col)
-    marked = parsed.drop("subtrees").join(template_parts(parsed, min_pages, min_share), "page_key", "left")
+    marked = (parsed.drop("subtrees").withColumn("site", site_of("url"))
+              .join(template_parts(parsed, min_pages, min_share), "site", "left"))
 
     def recurs(key):
         return F.coalesce(F.array_contains("template", key), F.lit(False))
