@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from innflow.operators import people
 from innflow.operators.people import guest_persons
 from innflow.plans import channels
 
@@ -76,6 +77,23 @@ def test_agency_clients_stay_apart(spark):
     assert guest_persons(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_stores_little_more_than_the_records(spark, monkeypatch):
+    """Guests with one email and name, but another phone number each time."""
+    rows = [(f"guest{i}@mail.test", f"{a}{b} {c}{d}", f"11 9{i:04d}{k:04d}", DAY, 1) for i, (a, b, c, d) in
+            enumerate(combinations(SYLLABLES, 4)) if i < 400 for k in range(5)]
+    written = []
+
+    def counted(df, job, store=people.stored):
+        written.append((out := store(df, job)).count())
+        return out
+
+    monkeypatch.setattr(people, "stored", counted)
+    found = guest_persons(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(p["emails"] for p in found) == sorted([f"guest{i}@mail.test"] for i in range(400))
+    assert all(p["bookings"] == len(p["phones"]) == 5 for p in found)
+    assert sum(written) <= 2 * len(rows)
+
+
 @pytest.mark.parametrize("copy", ["small_root", "mid_root"])
 def test_sample_tables(spark, copy, request):
     """Every known email is in a profile, and no profile holds many."""
