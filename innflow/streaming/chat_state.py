Chat session state: spend less Python time on each session

Symptom: chat_session_state spent nine tenths of its CPU time in Python, on a few messages per session.
Evidence: the state function removed repeats, picked the greatest turns and made records with pandas, which took 2.1 ms a session however few messages it had; 9,067 CPU seconds a GB, 8,330 of them in Python.
Fix: it takes the columns as arrays, finds repeated turns and the latest messages there, and makes records only of the messages it keeps. State and results are the same, also for repeated turns and missing texts.
Effect: at 1 GB of input CPU 1325 -> 851 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6763 -> 3960 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 1242 -> 841 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -47,15 +47,20 @@ def make_state_function(keep: int):
         ranges = np.array(json.loads(turns), np.int64).reshape(-1, 2)
         latest = json.loads(context)
         for pdf in batches:
-            new = pdf[["turn", "role", "text", "ts_us"]].drop_duplicates("turn")
-            new = new[unseen(ranges, new["turn"].to_numpy())]
-            if new.empty:
+            # Most sessions have a few messages per batch, for which pandas costs far more than the work.
+            turn, role, text, ts_us = (pdf[c].to_numpy() for c in ("turn", "role", "text", "ts_us"))
+            distinct, at = np.unique(turn, return_index=True)
+            new = unseen(ranges, distinct)
+            distinct, at = distinct[new], at[new]
+            if not len(at):
                 continue
-            ranges = with_turns(ranges, new["turn"].to_numpy())
-            messages += len(new)
-            newest_us = int(new["ts_us"].max())
+            ranges = with_turns(ranges, distinct)
+            messages += len(at)
+            newest_us = int(np.nanmax(ts_us[at]))
             last_us = newest_us if last_us is None else max(last_us, newest_us)
-            latest += new.nlargest(keep, "turn").to_dict("records")
+            at = at[np.argsort(-distinct)[:keep]]          # greatest turns first, null ones last
+            latest += [dict(zip(("turn", "role", "text", "ts_us"), m)) for m in zip(
+                turn[at].tolist(), role[at].tolist(), text[at].tolist(), ts_us[at].tolist())]
             latest = sorted(latest, key=lambda m: m["turn"])[-keep:]
         context = json.dumps(latest)
         state.update((messages, last_us, json.dumps(ranges.tolist()), context))

@@ -116,6 +116,33 @@ def test_webhook_ingest_equals_batch_ledger(spark, work):
     assert rows(got.select(*expected.columns), key) == rows(expected, key)
 
 
+def test_chat_state_with_repeated_turns_and_missing_texts():
+    """Chat turns made up for the test, in two chunks of one batch and one of the next."""
+    import json
+    from types import SimpleNamespace
+
+    import pandas as pd
+
+    from innflow.streaming.chat_state import make_state_function
+    state = SimpleNamespace(exists=False, get=None)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    advance = make_state_function(2)
+
+    def chunk(*messages):
+        return pd.DataFrame([("s", *m) for m in messages], columns=["session_id", "turn", "role", "text", "ts_us"])
+
+    def result(*chunks):
+        row = next(advance(("s",), iter(chunks), state)).iloc[0]
+        return row["messages"], row["last_activity_us"], [tuple(m.values()) for m in json.loads(row["context"])]
+
+    assert result(chunk((3, "user", "c", 30), (1, "user", None, 50), (3, "user", "again", 90)),
+                  chunk((1, "user", "again", 90), (2, "assistant", "", 20))) \
+        == (3, 50, [(2, "assistant", "", 20), (3, "user", "c", 30)])
+    assert result(chunk((2, "assistant", "again", 99))) == (3, 50, [(2, "assistant", "", 20), (3, "user", "c", 30)])
+    assert result(chunk((9, "user", None, 40))) == (4, 50, [(3, "user", "c", 30), (9, "user", None, 40)])
+    assert state.get[2] == "[[1, 3], [9, 9]]"
+
+
 def test_seen_turn_ranges_match_a_set():
     import numpy as np
 
