@@ -80,10 +80,12 @@ def holders(name: str, peopled: DataFrame) -> DataFrame:
 def due_holders(held: DataFrame, before) -> DataFrame:
     """Of all tables' ``holders``, those with persons last seen before ``before``, 00:00 UTC;
     these persons are in ``due``."""
-    one = held.withColumn("person", F.explode("people"))
+    one, end = held.withColumn("person", F.explode("people")), midnight(F.lit(before).cast("date"))
     due = (one.groupBy("person").agg(F.max("seen_at").alias("last"))
-           .where(F.col("last") < midnight(F.lit(before).cast("date"))).select("person"))
-    return (one.join(due, "person").groupBy("table_name", "people")
+           .where(F.col("last") < end).select("person"))
+    # Nobody in rows seen since then is due, so only the others are looked up.
+    old = one.where(F.col("seen_at").isNull() | (F.col("seen_at") < end))
+    return (old.join(due, "person").groupBy("table_name", "people")
             .agg(F.collect_set("person").alias("due"), F.first("rows").alias("rows")))
 
 

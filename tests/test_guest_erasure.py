@@ -58,6 +58,25 @@ def test_lapsed_guests_leave_every_table(spark, tmp_path, folder):
     assert {(r["rows"], r["people"]) for r in again.collect()} == {(0, 0)}
 
 
+def test_people_are_due_by_their_last_known_time(spark):
+    """Guests made up for the test: some rows have no time, no people or several people."""
+    old, new = "2024-01-01 00:00:00", "2025-03-01 00:00:00"
+    rows = [("guests", ["old@x.test"], old), ("guests", ["back@x.test"], old), ("guests", ["never@x.test"], None),
+            ("guests", [], old), ("webhooks", ["old@x.test"], None), ("webhooks", ["old@x.test"], None),
+            ("webhooks", ["back@x.test", "old@x.test"], old), ("webhooks", ["back@x.test"], new), ("webhooks", [], new)]
+    table = (spark.createDataFrame(rows, "table_name string, people array<string>, seen_at string")
+             .withColumn("seen_at", F.to_timestamp(F.concat("seen_at", F.lit("+00:00")))))
+    held = [erasure.holders(name, table.where(F.col("table_name") == name).drop("table_name"))
+            for name in ("guests", "webhooks")]
+    due = erasure.due_holders(held[0].unionByName(held[1]), "2025-03-01")
+    assert sorted((r["table_name"], r["people"], r["due"], r["rows"]) for r in due.collect()) == [
+        ("guests", ["old@x.test"], ["old@x.test"], 1),
+        ("webhooks", ["back@x.test", "old@x.test"], ["old@x.test"], 1),
+        ("webhooks", ["old@x.test"], ["old@x.test"], 2)]
+    plan = due._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnull(seen_at" in plan                        # recent rows are left out before the join
+
+
 def test_only_the_due_person_in_a_list_is_blanked():
     """Guests made up for the test; one list names two, a request keeps its body as text."""
     def booking(email):
